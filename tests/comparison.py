@@ -1,6 +1,9 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same input tables."""
 
+import importlib
+import importlib.util
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -20,6 +23,14 @@ SPARK_TYPES = {
 }
 
 
+def statement_of(job: Callable) -> str | None:
+    """The SQL that stands beside a job under the job's name, if there is any."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), job.__name__.upper(), None)
+    return None
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each input table in the folder."""
     connection = duckdb.connect()

@@ -19,6 +19,11 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def array_of(names: Iterable[str], element_type: str) -> Column:
+    """The named columns as one array, which has its type even if there are none."""
+    return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<{element_type}>)")
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or dict as one literal. ``F.lit`` would make a call into the JVM and a plan node for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -3,6 +3,7 @@
 ``from_csv`` cannot serve here: it does not tell how many fields a line has, and its trimming also eats tabs.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.text import null_if_in
 
-# Each match is a comma and the field after it; group 1 is the field without its quotes. All repetition is
-# possessive, so matching takes linear time and constant stack whatever the length of a field.
-_QUOTED_TEXT = r'(?<=")(?:[^"]++|"")*+'
-_PADDED_FIELD = rf',(?: *+")?+({_QUOTED_TEXT}|[^,]*+)[^,]*+'
-_TRIMMED_FIELD = rf', *+"?+({_QUOTED_TEXT}|(?: *+[^, ]++)*+)[^,]*+'
+# All repetition is possessive, so matching takes linear time and constant stack whatever the length of a field.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
+# Each match is a comma and the field after it; group 1 is the field without its quotes.
+_PADDED_FIELD = rf',(?: *+")?+((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+'
+_TRIMMED_FIELD = rf', *+"?+((?<="){_QUOTED_TEXT}|(?: *+[^, ]++)*+)[^,]*+'
 
 
 def split_fields(line: Column | str, *, trim: bool, null_marks: Sequence[str] = ()) -> Column:
@@ -24,9 +26,26 @@ def split_fields(line: Column | str, *, trim: bool, null_marks: Sequence[str] =
     line. A doubled quote means one, and a backslash is plain text. ``trim`` drops the spaces around unquoted fields.
     Fields that then equal one of ``null_marks``, quoted or not, are null.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TRIMMED_FIELD if trim else _PADDED_FIELD))
 
-    def value(field: Column) -> Column:
-        return F.replace(null_if_in(field, null_marks) if null_marks else field, F.lit('""'), F.lit('"'))
+    def unquoted(field: Column) -> Column:
+        return F.replace(null_if_in(field, null_marks), F.lit('""'), F.lit('"'))
+
+    def plain(field: Column) -> Column:
+        return null_if_in(F.trim(field) if trim else field, null_marks)
+
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TRIMMED_FIELD if trim else _PADDED_FIELD))
+    has_quotes = F.contains(line, F.lit('"'))
+    return F.when(has_quotes, F.transform(matched, unquoted)).otherwise(F.transform(F.split(line, ","), plain))
 
-    return F.transform(fields, value)
+
+def plainly_fits(line: Column | str, integer_fields: Sequence[bool], null_marks: Sequence[str]) -> Column:
+    """A quick test that a line has one field per entry, with an integer or a null mark wherever the entry is true.
+
+    It creates no fields, which makes it ten times as fast as splitting. It never passes a line that does not fit, but
+    fails a few that do, such as those with integers of over 18 digits.
+    """
+    value = "|".join(["[+-]?[0-9]{1,18}+", *map(re.escape, null_marks)])
+    integer = rf' *+(?:"(?:{value})"|{value}) *+'
+    text = rf'(?: *+"{_QUOTED_TEXT})?+[^,]*+'
+    fields = ",".join(integer if is_integer else text for is_integer in integer_fields)
+    return F.regexp_like(line, F.lit(rf"\A{fields}\z"))

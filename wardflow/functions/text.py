@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,14 +25,14 @@ def strip(text: Column | str) -> Column:
 
 def null_if_in(text: Column, marks: Sequence[str]) -> Column:
     """Null where the text is exactly one of ``marks``; case and padding matter."""
-    if len(marks) == 1:
-        return F.nullif(text, F.lit(marks[0]))
+    if len(marks) <= 2:
+        return reduce(F.nullif, map(F.lit, marks), text)
     return F.when(~text.isin(*marks), text)
 
 
 def tidy(text: Column, marks: Sequence[str] = (PLACEHOLDER,)) -> Column:
     """Null for one of ``marks`` or for blank text, else the stripped text. A padded mark is ordinary text."""
-    return F.nullif(strip(null_if_in(text, marks) if marks else text), F.lit(""))
+    return F.nullif(strip(null_if_in(text, marks)), F.lit(""))
 
 
 def clean_category(text: Column, default: str, marks: Sequence[str] = ("", PLACEHOLDER)) -> Column:

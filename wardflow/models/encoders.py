@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.columns import constant, quoted
+from wardflow.functions.columns import array_of, constant
 from wardflow.operators.cleaning import columns_of
 from wardflow.operators.features import engineer, predictors
 from wardflow.operators.frames import small_table, union_all
@@ -24,6 +24,9 @@ from wardflow.sources.storage import Storage
 # The category that stands for null among the engineered features.
 MISSING_CATEGORY = "Missing"
 
+# What a vector of codes holds for a category that the encoder has never seen.
+UNSEEN_CODE = -1.0
+
 
 @dataclass(frozen=True)
 class FeatureEncoder:
@@ -75,7 +78,7 @@ class FeatureEncoder:
         """``keep``, and the one-hot vector as its ``width``, its non-zero ``positions`` and their ``entries``."""
         parts = self.encode(rows).select(
             *keep,
-            _doubles(self.numbers).alias("numbers"),
+            array_of(self.numbers, "double").alias("numbers"),
             self.vocabulary.indicator_positions(len(self.numbers)).alias("indicators"),
         )
         return parts.selectExpr(
@@ -89,7 +92,8 @@ class FeatureEncoder:
         """``keep``, and the Spark ML vector ``features``."""
         if self.one_hot:
             return self.sparse(rows, keep).select(*keep, _sparse_vector().alias("features"))
-        dense = array_to_vector(_doubles([*self.numbers, *self.vocabulary.columns]))
+        values = array_of([*self.numbers, *self.vocabulary.columns], "double")
+        dense = array_to_vector(F.transform(values, lambda value: F.coalesce(value, F.lit(UNSEEN_CODE))))
         return self.encode(rows).select(*keep, dense.alias("features"))
 
     def feature_names(self) -> DataFrame:
@@ -131,10 +135,6 @@ def _learn(rows: DataFrame) -> tuple[dict[str, float], Vocabulary]:
     return {name: found.get(name, 0.0) for name in numbers}, vocabulary
 
 
-def _doubles(columns: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS array<double>)")
-
-
 def _sparse_vector() -> Column:
     """Spark has no function from arrays to a sparse vector, but it reads one from JSON without leaving the JVM."""
     parts = F.expr("named_struct('vector', named_struct('type', 0, 'size', width, 'indices', positions, 'values', entries))")

@@ -29,9 +29,6 @@ FOREST_TREES = 200
 # The deepest tree that Spark grows, which stands in for "no limit".
 DEEPEST = 30
 
-# A forest is grown in groves of this many trees, each a Spark ML forest with its own seed.
-GROVE_TREES = 25
-
 # Candidate cut points per feature.
 BINS = 64
 
@@ -42,14 +39,21 @@ MAX_FEATURES = 1_000_000
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_BYTES = 256 * 1024 * 1024
 
+MAX_PARALLEL_FITS = 16
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``label`` and ``features``, laid out for the hundreds of passes that a learner makes over them."""
+    """Rows of ``label`` and ``features``, laid out for the hundreds of passes that a learner makes over them.
+
+    ``parallel_fits`` is the number of fits it takes to keep the cluster busy. Each caches its own copy of the rows,
+    and on large data one is enough.
+    """
 
     rows: DataFrame
     classes: ClassCounts
     partitions: int
+    parallel_fits: int
 
     @classmethod
     def prepare(cls, vectors: DataFrame, width: int) -> "TrainingSet":
@@ -63,16 +67,15 @@ class TrainingSet:
         binned_bytes = classes.rows * (4 * width + 1024)
         partitions = max(min(classes.rows // MIN_PARTITION_ROWS, cores), math.ceil(binned_bytes / MAX_PARTITION_BYTES))
         arranged = vectors.where("label IN (0, 1)").repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
-        return cls(materialize(arranged), classes, partitions)
+        return cls(materialize(arranged), classes, partitions, min(math.ceil(1.5 * cores / partitions), MAX_PARALLEL_FITS))
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    @property
-    def parallel_fits(self) -> int:
-        """How many fits it takes to keep the cluster busy. Each caches its own copy, so on large data this is 1."""
-        return min(math.ceil(2 * self.spark.sparkContext.defaultParallelism / self.partitions), 16)
+    def share_among(self, fits: int) -> "TrainingSet":
+        """The same rows for one of several ``fits`` that run at the same time, with its share of the cluster."""
+        return replace(self, parallel_fits=max(1, self.parallel_fits // fits))
 
     def where(self, condition: Column) -> "TrainingSet":
         rows = self.rows.where(condition)
@@ -134,10 +137,12 @@ def fit_forest(
 ) -> PipelineModel:
     """A class-balanced random forest: bootstrap samples, and the square root of the features at each split.
 
+    Where the rows alone cannot occupy the cluster, the trees are shared out among groves that grow at the same time.
     Unlimited trees grow with the data. A ``min_leaf_share`` of the total weight bounds their leaves by its inverse.
     """
     rows = training.balanced()
-    sizes = [min(GROVE_TREES, trees - grown) for grown in range(0, trees, GROVE_TREES)]
+    grove_trees = math.ceil(trees / training.parallel_fits)
+    sizes = [min(grove_trees, trees - grown) for grown in range(0, trees, grove_trees)]
     learners = [
         RandomForestRegressor(
             numTrees=size,

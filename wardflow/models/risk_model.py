@@ -17,6 +17,9 @@ from wardflow.sources.warehouse import MODELS, Warehouse
 
 Learner = Callable[[TrainingSet], PipelineModel]
 
+# What is kept beside the score of a row of a holdout.
+SCORED_COLUMNS = (ROW_ID, LABEL, "split")
+
 
 def labelled(model_ready: DataFrame) -> DataFrame:
     """The rows with their ``label``, stored once because fitting a model reads them several times."""

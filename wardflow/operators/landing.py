@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from wardflow.functions.columns import constant, quoted
-from wardflow.functions.delimited import split_fields
+from wardflow.functions.delimited import plainly_fits, split_fields
 from wardflow.functions.numbers import parse_integer
 from wardflow.functions.text import normalized_name, null_if_in
 from wardflow.operators.cleaning import narrowest_type, require_usable_names
@@ -86,6 +86,12 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(*origin, "reason", "field_count", "column_name", "line_text")
 
 
+def find_bad_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The :func:`bad_lines` among ``lines``. Only the few that do not plainly fit are taken apart."""
+    fits = plainly_fits("line_text", [field.dataType == LongType() for field in schema], LANDING_NULLS)
+    return bad_lines(check_lines(lines.where(~fits), schema))
+
+
 def complete_records(lines: DataFrame, names: Sequence[str], null_marks: Sequence[str] = LANDING_NULLS) -> DataFrame:
     """The lines that have exactly one field per name, as text columns. Their values are not checked."""
     return bind_fields(split_lines(lines, null_marks).where(F.size("fields") == len(names)), text_schema(names))

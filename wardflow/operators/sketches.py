@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import column, quoted
-from wardflow.operators.frames import cells, per_column
+from wardflow.operators.frames import cells, column_list, per_column, union_all
 
 # The rank of an estimated quantile is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 10_000
@@ -31,13 +31,13 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values are hashed first, because the sketch takes only a few types and would skip empty text.
     """
-
-    def sketch(value):
-        return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), REGISTER_BITS)
-
-    sketches = per_column(df, columns, non_null_count=F.count, sketch=sketch)
-    estimate = F.least(F.hll_sketch_estimate("sketch"), "non_null_count")
-    return sketches.select("column_name", "non_null_count", estimate.alias("distinct_estimate"))
+    hashes = df.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns)))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", REGISTER_BITS))
+    return (
+        union_all([cells(hashes, columns), column_list(df.sparkSession, columns)])
+        .groupBy("column_name")
+        .agg(F.count("value").alias("non_null_count"), F.least(estimate, F.count("value")).alias("distinct_estimate"))
+    )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

@@ -23,8 +23,8 @@ TEST_SHARE = Fraction(1, 5)
 TRAIN = "train"
 TEST = "test"
 
-# Hashes are counted in 2**18 buckets per label. Only a bucket with a cut in it is sorted: 4 million of 10**12 rows.
-BUCKET_BITS = 18
+# Hashes are counted in 2**15 buckets per label. Only a bucket with a cut in it is sorted: 30 million of 10**12 rows.
+BUCKET_BITS = 15
 
 
 def stratified_split(

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import column, constant, quoted
+from wardflow.functions.columns import array_of, constant, quoted
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.profiling import value_counts
 from wardflow.operators.ranking import running_totals
@@ -82,21 +82,20 @@ class Vocabulary:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each value by its number in its column. Null and unseen values give null."""
-        encoded = df.withColumns(
-            {
-                name: F.try_element_at(constant(codes, "map<string, int>"), column(name))
-                for name, codes in self.inline_codes.items()
-            }
-        )
+        # One expression for all lookups: dozens of separate ones make a generated method too long for the JIT compiler.
+        tables = constant(list(self.inline_codes.values()), "array<map<string, int>>")
+        looked_up = df.withColumn("_codes", F.zip_with(tables, array_of(self.inline_codes, "string"), F.try_element_at))
+        codes = {name: F.expr(f"_codes[{place}]") for place, name in enumerate(self.inline_codes)}
+        encoded = looked_up.withColumns(codes).drop("_codes")
         for name in self.columns:
             if name not in self.inline_codes:
-                codes = self.table.where(F.col("column_name") == name).selectExpr("value AS _value", "code AS _code")
-                joined = join_lookup(encoded.withColumnRenamed(name, "_value"), codes, "_value", "left")
+                lookup = self.table.where(F.col("column_name") == name).selectExpr("value AS _value", "code AS _code")
+                joined = join_lookup(encoded.withColumnRenamed(name, "_value"), lookup, "_value", "left")
                 encoded = joined.withColumnRenamed("_code", name).selectExpr(*map(quoted, df.columns))
         return encoded
 
     def indicator_positions(self, start: int = 0) -> Column:
         """For an encoded row, the ascending positions of the indicators that are set: at most one per column."""
-        codes = F.expr(f"CAST(array({', '.join(map(quoted, self.columns))}) AS array<int>)")
+        codes = array_of(self.columns, "int")
         offsets = constant(list(self.offsets(start).values()), "array<int>")
         return F.array_compact(F.zip_with(codes, offsets, lambda code, offset: code + offset))

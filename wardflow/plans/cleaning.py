@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from wardflow.functions.numbers import parse_integer, range_midpoint
 from wardflow.operators import keys, landing, profiling
 from wardflow.operators.cleaning import coerce_numeric, map_columns, sentinel_to_null, tidy_strings
-from wardflow.operators.encounters import clean_for_analysis, clean_for_models, first_records, model_ready
+from wardflow.operators.encounters import (
+    clean_for_analysis,
+    clean_for_models,
+    first_records,
+    has_usable_diagnoses,
+    model_ready,
+)
 from wardflow.operators.frames import small_table
 from wardflow.operators.outliers import ANY_FLAG, flag_names, flag_outliers, learn_fences, outlier_summary
 from wardflow.schema import (
@@ -25,7 +31,7 @@ from wardflow.schema import (
     PLACEHOLDER,
     ROW_ID,
 )
-from wardflow.session import concurrently, materialize, scratch_table
+from wardflow.session import concurrently, materialize, scratch_table, spread
 from wardflow.sources import inputs
 from wardflow.sources.warehouse import CURRENT, Warehouse
 
@@ -36,20 +42,14 @@ MAX_MISSING_FRACTION = 0.4
 
 def clean_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the encounters cleaned for analysis, with age as a number and one flag for an outlier in any measure."""
-    warehouse = Warehouse(spark, output_dir)
-    flagged = _flagged_for_analysis(inputs.encounters(spark, data_dir))
+    flagged, figures = _flag_for_analysis(inputs.encounters(spark, data_dir))
     cleaned = flagged.drop(*flag_names(MEASURES)).withColumn("age", range_midpoint(F.col("age")))
-    return _export(warehouse, cleaned, "clean_basic", lambda: outlier_summary(flagged).first().asDict())
+    return _export(Warehouse(spark, output_dir), cleaned, "clean_basic", figures)
 
 
 def clean_flagged(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the encounters cleaned for analysis, with an outlier flag for each measure."""
-    flagged = _flagged_for_analysis(inputs.encounters(spark, data_dir))
-
-    def figures() -> dict:
-        total, any_flag, *flags = flagged.agg(F.count("*"), *map(F.count_if, [ANY_FLAG, *flag_names(MEASURES)])).first()
-        return {"outliers": dict(zip(MEASURES, flags)), "rows_flagged": any_flag, "total_rows": total}
-
+    flagged, figures = _flag_for_analysis(inputs.encounters(spark, data_dir))
     return _export(Warehouse(spark, output_dir), flagged, "clean_flagged", figures)
 
 
@@ -79,7 +79,7 @@ def model_ready_from_files(spark: SparkSession, data_dir: str, output_dir: str |
     Lines with the wrong number of fields are skipped, and values that do not fit their column become null.
     """
     lines = inputs.landing_lines(spark, data_dir)
-    text = landing.complete_records(lines, FIELDS, (*MISSING_MARKS, PLACEHOLDER))
+    text = landing.complete_records(spread(lines, "line_no"), FIELDS, (*MISSING_MARKS, PLACEHOLDER))
     records = scratch_table(coerce_numeric(map_columns(text, [*IDS, *CODES], parse_integer), MEASURES))
     cleaned = clean_for_models(first_records(records, LINE_ORIGIN), marks=())
 
@@ -148,9 +148,17 @@ def drop_sparse_columns(
     return verdicts
 
 
-def _flagged_for_analysis(raw: DataFrame) -> DataFrame:
-    cleaned = clean_for_analysis(raw)
-    return flag_outliers(cleaned, learn_fences(cleaned, MEASURES), null_as_false=True)
+def _flag_for_analysis(raw: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows cleaned for analysis with their outlier flags, and a function that counts those flags."""
+    usable = raw.where(has_usable_diagnoses())
+    flags = partial(flag_outliers, fences=learn_fences(usable, MEASURES), null_as_false=True)
+
+    def figures() -> dict:
+        counts = flags(usable).agg(F.count("*"), *map(F.count_if, [ANY_FLAG, *flag_names(MEASURES)]))
+        total_rows, rows_flagged, *outliers = counts.first()
+        return {"total_rows": total_rows, "rows_flagged": rows_flagged, "outliers": dict(zip(MEASURES, outliers))}
+
+    return flags(clean_for_analysis(spread(raw, ROW_ID))), figures
 
 
 def _export(warehouse: Warehouse, df: DataFrame, name: str, figures: Callable[[], dict]) -> DataFrame:

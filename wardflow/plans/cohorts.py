@@ -26,11 +26,12 @@ def readmission_by_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare readmission, earlier visits and dose changes across primary diagnosis groups and ages."""
-    stays = with_medication_features(with_diagnosis_groups(_stays(spark, data_dir), ["diag_1"]))
+    records = with_medication_features(with_label(inputs.encounters(spark, data_dir)))
     visits = total_visits(*(F.col(name).cast("double") for name in EARLIER_VISITS))
+    stays = with_diagnosis_groups(first_records(records.withColumn("visits", visits)), ["diag_1"])
     return stays.groupBy("diag_1_group", range_midpoint(F.col("age")).alias("age_midpoint")).agg(
         *_readmission_figures(),
-        F.avg(visits).alias("mean_total_visits"),
+        F.avg("visits").alias("mean_total_visits"),
         F.avg("num_med_changes").alias("mean_med_changes"),
     )
 

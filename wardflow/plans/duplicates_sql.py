@@ -19,7 +19,7 @@ KEY_CARDINALITY = sql.union(
     IDS,
 )
 
-FREQUENT_KEYS = sql.union(
+APPROX_FREQUENT_KEYS = sql.union(
     """SELECT '@' AS column_name, @ AS key_value, count(*) AS count_estimate, any_value(total) AS total_rows
     FROM (SELECT @, count(*) OVER () AS total FROM encounters) WHERE @ IS NOT NULL
     GROUP BY @ HAVING 1000 * count_estimate >= total_rows""",

@@ -12,7 +12,7 @@ from wardflow.operators.features import LABEL, LEVELLED_DRUGS
 from wardflow.operators.quantiles import medians
 from wardflow.operators.vocabulary import Vocabulary
 from wardflow.schema import DIAGNOSES, EARLIER_VISITS, INTEGER_PREDICTORS, MESSAGE_ID, ROW_ID, TEXT_PREDICTORS
-from wardflow.session import materialize
+from wardflow.session import materialize, spread
 from wardflow.sources.inputs import encounter_feed, encounters
 
 # The multiples of the class ratio that a search tries as the weight of a positive row.
@@ -71,20 +71,20 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing values of each text predictor with its most frequent value."""
-    texts = _tidy_texts(encounters(spark, data_dir), ROW_ID)
+    texts = _tidy_extract(spark, data_dir)
     return texts.fillna(imputation.modes(texts, TEXT_PREDICTORS))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each text predictor by the sorted position of its value, with missing as a value of its own."""
-    texts = _tidy_texts(encounters(spark, data_dir), ROW_ID).fillna(MISSING_CATEGORY)
+    texts = _tidy_extract(spark, data_dir).fillna(MISSING_CATEGORY)
     return Vocabulary.learn(texts, TEXT_PREDICTORS).encode(texts)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn one indicator per text value from the extract, and list those that each later message sets."""
-    vocabulary = Vocabulary.learn(_tidy_texts(encounters(spark, data_dir), ROW_ID), TEXT_PREDICTORS)
-    codes = vocabulary.encode(_tidy_texts(distinct_messages(encounter_feed(spark, data_dir)), MESSAGE_ID))
+    vocabulary = Vocabulary.learn(_tidy_extract(spark, data_dir), TEXT_PREDICTORS)
+    codes = vocabulary.encode(tidy_strings(distinct_messages(encounter_feed(spark, data_dir))))
     return codes.select(MESSAGE_ID, F.lit(vocabulary.width).alias("width"), vocabulary.indicator_positions().alias("active"))
 
 
@@ -105,5 +105,5 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_records(features.with_label(encounters(spark, data_dir))).select(ROW_ID, LABEL)
 
 
-def _tidy_texts(records: DataFrame, key: str) -> DataFrame:
-    return tidy_strings(records.selectExpr(key, *TEXT_PREDICTORS))
+def _tidy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tidy_strings(spread(encounters(spark, data_dir), ROW_ID).selectExpr(ROW_ID, *TEXT_PREDICTORS))

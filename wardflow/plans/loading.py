@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardflow.operators import cleaning, landing
 from wardflow.operators.joins import join_lookup
 from wardflow.schema import FIELDS, LINE_ORIGIN, MEASURES, RECORD_SCHEMA
+from wardflow.session import spread
 from wardflow.sources import inputs
 from wardflow.sources.warehouse import QUARANTINE, RAW, Warehouse
 
@@ -19,8 +20,8 @@ def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every landed line that would make a strict load refuse its batch, with the reason."""
-    checked = landing.check_lines(inputs.landing_lines(spark, data_dir), RECORD_SCHEMA)
-    return Warehouse(spark, output_dir).replace_table(landing.bad_lines(checked), QUARANTINE, "bad_lines")
+    bad = landing.find_bad_lines(inputs.landing_lines(spark, data_dir), RECORD_SCHEMA)
+    return Warehouse(spark, output_dir).replace_table(bad, QUARANTINE, "bad_lines")
 
 
 def strict_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,20 +34,20 @@ def strict_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def load_batches(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Validate all lines, list the refused batches in the quarantine layer, and store the others as the raw table."""
-    bad = landing.bad_lines(landing.check_lines(lines, RECORD_SCHEMA))
+    bad = landing.find_bad_lines(lines, RECORD_SCHEMA)
     summary = bad.groupBy("batch_id").agg(
         F.count("*").alias("bad_lines"), F.min(F.struct("file_name", "line_no", "reason")).alias("first_bad_line")
     )
     refused = warehouse.replace_table(summary, QUARANTINE, "refused_batches")
     warehouse.report("strict_load", refused_batches=refused.count(), listed_in=warehouse.current(QUARANTINE, "refused_batches"))
 
-    accepted = join_lookup(lines, refused.select("batch_id"), "batch_id", "left_anti")
+    accepted = join_lookup(spread(lines, "line_no"), refused.select("batch_id"), "batch_id", "left_anti")
     return warehouse.replace_table(landing.bind_fields(landing.split_lines(accepted), RECORD_SCHEMA), RAW, RAW_TABLE)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the eight measures from every complete landed line, with null for whatever is not a number."""
-    records = landing.complete_records(inputs.landing_lines(spark, data_dir), FIELDS)
+    records = landing.complete_records(spread(inputs.landing_lines(spark, data_dir), "line_no"), FIELDS)
     return cleaning.coerce_numeric(records.select(*LINE_ORIGIN, *MEASURES), MEASURES)
 
 

@@ -67,6 +67,12 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a small input among all cores before work that is heavy per row. A large input is left where it lies."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.select(key).rdd.getNumPartitions() * 2 < cores else scan
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = 8) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -39,11 +39,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Every field of every line is checked first, and one bad line raises. (Spark's ``FAILFAST`` only looks at the
     columns that a query happens to use.) The result also has ``file_path`` and ``line_no``.
     """
-    checked = landing.check_lines(read_lines(spark, path), schema)
-    bad = landing.bad_lines(checked).orderBy("file_path", "line_no").first()
+    lines = read_lines(spark, path)
+    bad = landing.find_bad_lines(lines, schema).orderBy("file_path", "line_no").first()
     if bad:
         raise DataQualityError(f"{bad.file_path}, line {bad.line_no}: {bad.reason} ({bad.column_name or bad.field_count})")
-    return landing.good_records(checked, schema)
+    return landing.bind_fields(landing.split_lines(lines), schema)
 
 
 def read_csv_text(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:

@@ -34,8 +34,9 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a Parquet input; it is an error if one is absent."""
-    return spark.read.parquet(table_path(data_dir, name)).selectExpr(*INPUT_SCHEMAS[name].names)
+    """The declared columns of a Parquet input, in their declared types; it is an error if one is absent."""
+    declared = [f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in INPUT_SCHEMAS[name]]
+    return spark.read.parquet(table_path(data_dir, name)).selectExpr(*declared)
 
 
 def encounters(spark: SparkSession, data_dir: str) -> DataFrame:

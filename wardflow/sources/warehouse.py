@@ -36,6 +36,7 @@ EXPORTS = "exports"
 MODELS = "models"
 SCORES = "scores"
 REPORTS = "reports"
+RESULTS = "results"
 CHECKPOINTS = "checkpoints"
 
 # After this many upserts a table is rewritten, so that readers have a bounded number of change sets to apply.

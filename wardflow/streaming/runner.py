@@ -1,5 +1,6 @@
 """Reading an input as a stream and running a stream into the warehouse."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A file reader that takes every file once, however old it is when it lands."""
@@ -54,7 +57,7 @@ def for_each_batch(
 
 def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(warehouse.spark):
+    with _starting, _state_on_disk(warehouse.spark):
         query = writer.trigger(**trigger).option("checkpointLocation", warehouse.folder(CHECKPOINTS, name)).start()
     try:
         query.awaitTermination()
