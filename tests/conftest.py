@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a day taken in the session's zone would show.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

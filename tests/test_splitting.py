@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, sql_rows
 from wardflow.operators import splitting
 from wardflow.plans import features
 
@@ -57,3 +58,16 @@ def test_every_encounter_gets_its_folds(spark, awkward_data):
     balance = features.class_balance(spark, awkward_data).first()
     assert rows.label.value_counts().to_dict() == {0: balance.negatives, 1: balance.positives}
     assert (set(rows.fold_of_3), set(rows.fold_of_5)) == (set(range(3)), set(range(5)))
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_leakage_counts_the_test_rows_of_patients_seen_in_training(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    patient_of = dict(sql_rows(data_dir, "SELECT row_id, patient_nbr FROM encounters"))
+    split = features.stratified_split(spark, data_dir).collect()
+    trained_on = {patient_of[row.row_id] for row in split if row.split == "train"} - {None}
+    expected = []
+    for label in (0, 1):
+        seen = [patient_of[row.row_id] in trained_on for row in split if (row.split, row.label) == ("test", label)]
+        expected.append((label, len(seen), sum(seen), sum(seen) / len(seen)))
+    assert_same_rows(features.split_leakage(spark, data_dir).collect(), expected)

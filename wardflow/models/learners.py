@@ -29,6 +29,9 @@ FOREST_TREES = 200
 # The deepest tree that Spark grows, which stands in for "no limit".
 DEEPEST = 30
 
+# The most leaves in a tree of a forest. It makes no difference up to half that many training rows.
+MAX_LEAVES = 250_000
+
 # Candidate cut points per feature.
 BINS = 64
 
@@ -41,6 +44,9 @@ MAX_PARTITION_BYTES = 256 * 1024 * 1024
 
 MAX_PARALLEL_FITS = 16
 
+# Spark rejects a minimum leaf weight of half the total or more.
+_LARGEST_LEAF_SHARE = 0.499
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -133,12 +139,12 @@ def fit_tree(training: TrainingSet, max_depth: int = TREE_DEPTH) -> PipelineMode
 
 
 def fit_forest(
-    training: TrainingSet, trees: int = FOREST_TREES, max_depth: int = DEEPEST, min_leaf_share: float = 0.0
+    training: TrainingSet, trees: int = FOREST_TREES, max_depth: int = DEEPEST, max_leaves: int = MAX_LEAVES
 ) -> PipelineModel:
     """A class-balanced random forest: bootstrap samples, and the square root of the features at each split.
 
     Where the rows alone cannot occupy the cluster, the trees are shared out among groves that grow at the same time.
-    Unlimited trees grow with the data. A ``min_leaf_share`` of the total weight bounds their leaves by its inverse.
+    Every leaf must hold ``1 / max_leaves`` of the total weight, so that the model does not grow with the data.
     """
     rows = training.balanced()
     grove_trees = math.ceil(trees / training.parallel_fits)
@@ -148,7 +154,7 @@ def fit_forest(
             numTrees=size,
             maxDepth=max_depth,
             maxBins=BINS,
-            minWeightFractionPerNode=min_leaf_share,
+            minWeightFractionPerNode=min(1 / max_leaves, _LARGEST_LEAF_SHARE),
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             weightCol="weight",
@@ -180,7 +186,7 @@ def fit_boosted(training: TrainingSet, setting: BoostingSetting = BoostingSettin
         stepSize=setting.learning_rate,
         subsamplingRate=setting.row_share,
         featureSubsetStrategy=str(float(setting.column_share)),
-        minWeightFractionPerNode=min(setting.min_child_weight / total_weight, 0.499),
+        minWeightFractionPerNode=min(setting.min_child_weight / total_weight, _LARGEST_LEAF_SHARE),
         minInfoGain=min_mean_gain,
         weightCol="weight",
         seed=SEED,

@@ -14,7 +14,7 @@ from wardflow.functions.metrics import CONFUSION, class_metrics, metrics
 from wardflow.functions.numbers import ratio_or_zero
 from wardflow.operators.dedup import keep_first
 from wardflow.operators.ranking import running_totals
-from wardflow.operators.sketches import QUANTILE_ACCURACY
+from wardflow.operators.sketches import QUANTILE_ACCURACY, in_few_tasks
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -119,8 +119,10 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Quantiles follow the scores wherever they crowd or tie, which bins of a fixed width would not.
     """
     middles = constant([(point + 0.5) / AUC_SKETCH_POINTS for point in range(AUC_SKETCH_POINTS)], "array<double>")
-    sketches = scored.groupBy(*by, "label").agg(
-        F.count("*").alias("size"), F.percentile_approx("score", middles, QUANTILE_ACCURACY).alias("points")
+    sketches = (
+        in_few_tasks(scored)
+        .groupBy(*by, "label")
+        .agg(F.count("*").alias("size"), F.percentile_approx("score", middles, QUANTILE_ACCURACY).alias("points"))
     )
     points = sketches.select(*by, "label", "size", F.explode("points").alias("score"))
 
@@ -182,6 +184,17 @@ def final_report(scored: DataFrame, by: Sequence[str], accuracy_floor: float = A
     return chosen.join(roc_auc(scored, by).select(group, "auc"), "_group").drop("_group")
 
 
+def calibration(scored: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """The mean score beside the observed share of label 1, in equally wide score bands numbered from 0.
+
+    Scores outside 0 to 1 count in the nearest band.
+    """
+    band = F.floor(F.least(F.greatest(F.col("score") * bands, F.lit(0)), F.lit(bands - 1))).cast("int")
+    return scored.groupBy(*by, band.alias("band")).agg(
+        F.count("*").alias("row_count"), F.avg("score").alias("mean_score"), F.avg("label").alias("observed_rate")
+    )
+
+
 def _tally(scored: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return scored.groupBy(*by).agg(F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg"))
 

@@ -1,7 +1,7 @@
 """Running totals and ranks within groups of any size.
 
-A plain window sends a whole group to one task, which fails when the groups are a handful of models or columns. Here
-a large table is cut into sorted slices. Each slice is summed on its own, and then shifted by the slices before it.
+A plain window sends a whole group to one task, which fails when the groups are a handful of models or columns. So if
+any group is large, the table is cut into sorted slices. Each is summed on its own and shifted by the slices before it.
 """
 
 import math
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.frames import union_all
 from wardflow.session import materialize
 
 ROWS_PER_SLICE = 250_000
@@ -24,21 +25,11 @@ def running_totals(
     ``df`` is meant to be an aggregate, with one row per group and ``order_by`` value. It is computed once, here.
     """
     df = materialize(df)
-    slices = min(math.ceil(df.count() / ROWS_PER_SLICE), MAX_SLICES)
-    if slices <= 1:
+    rows = df.count()
+    if rows <= ROWS_PER_SLICE or df.groupBy(*by).count().where(F.col("count") > ROWS_PER_SLICE).isEmpty():
         return df.withColumns(_sums(by, order_by, weights))
-
-    # Range boundaries come from a sample, so the slices are stored before two plans rely on them.
-    sliced = materialize(
-        df.repartitionByRange(slices, *by, *order_by).withColumn(
-            "_slice", F.struct(F.spark_partition_id().alias("_number"), *by)
-        )
-    )
-    slice_sums = sliced.groupBy("_slice").agg(*(F.sum(weight).alias(weight) for weight in weights))
-    offsets = slice_sums.withColumns(_sums([f"_slice.{name}" for name in by], ["_slice._number"], weights))
-    within = _sums(["_slice"], order_by, weights)
-    shifted = {f"{weight}_before": F.col(f"{weight}_before") + within[f"{weight}_before"] for weight in weights}
-    return sliced.join(offsets.drop(*weights), "_slice").withColumns(shifted).drop("_slice")
+    slices = max(math.ceil(rows / ROWS_PER_SLICE), 4 * df.sparkSession.sparkContext.defaultParallelism)
+    return _sliced_totals(df, by, order_by, weights, min(slices, MAX_SLICES))
 
 
 def ranks(df: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -47,6 +38,27 @@ def ranks(df: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], na
     return counted.withColumn(name, F.col("_one_before") + start).drop("_one", "_one_before", "_one_total")
 
 
+def _sliced_totals(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], weights: Sequence[str], slices: int
+) -> DataFrame:
+    # Range boundaries come from a sample, so the slices are stored before two plans rely on them.
+    sliced = materialize(df.repartitionByRange(slices, *by, *order_by).withColumn("_slice", F.spark_partition_id()))
+
+    # Each part of a group gets an opening row that carries the sum of the parts before it, and the group's total.
+    totals = [f"{weight}_total" for weight in weights]
+    openings = (
+        sliced.groupBy("_slice", *by)
+        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .withColumns(_sums(by, ["_slice"], weights))
+        .selectExpr("_slice", *by, "true AS _opening", *(f"{weight}_before AS {weight}" for weight in weights), *totals)
+    )
+    part = Window.partitionBy("_slice", *by).orderBy(F.desc_nulls_last("_opening"), *order_by)
+    earlier = part.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {f"{weight}_before": F.sum(weight).over(earlier) for weight in weights}
+    carried |= {total: F.max(total).over(earlier) for total in totals}
+    return union_all([sliced, openings]).withColumns(carried).where("_opening IS NULL").drop("_slice", "_opening")
+
+
 def _sums(by: Sequence[str], order_by: Sequence[Column | str], weights: Sequence[str]) -> dict[str, Column]:
     ordered = Window.partitionBy(*by).orderBy(*order_by)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)

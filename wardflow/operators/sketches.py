@@ -2,28 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import column, quoted
-from wardflow.operators.frames import cells, column_list, per_column, union_all
+from wardflow.functions.columns import quoted
+from wardflow.operators.frames import cells, column_list, union_all
 
 # The rank of an estimated quantile is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """A few long tasks per core. Every task sends a sketch to be merged, so their number must not grow with the data."""
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its exact ``non_null_count`` and estimates ``q1`` and ``q3``."""
-    estimates = per_column(
-        df,
-        columns,
-        non_null_count=F.count,
-        found=lambda value: F.percentile_approx(value.cast("double"), [0.25, 0.75], QUANTILE_ACCURACY),
+    estimates = F.percentile_approx(F.col("value").cast("double"), [0.25, 0.75], QUANTILE_ACCURACY)
+    return _by_column(df, columns).agg(
+        F.count("value").alias("non_null_count"), estimates[0].alias("q1"), estimates[1].alias("q3")
     )
-    return estimates.select("column_name", "non_null_count", F.get("found", 0).alias("q1"), F.get("found", 1).alias("q3"))
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,10 +35,8 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     hashes = df.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns)))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", REGISTER_BITS))
-    return (
-        union_all([cells(hashes, columns), column_list(df.sparkSession, columns)])
-        .groupBy("column_name")
-        .agg(F.count("value").alias("non_null_count"), F.least(estimate, F.count("value")).alias("distinct_estimate"))
+    return _by_column(hashes, columns).agg(
+        F.count("value").alias("non_null_count"), F.least(estimate, F.count("value")).alias("distinct_estimate")
     )
 
 
@@ -46,7 +46,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     A first scan keeps ``2 / min_share`` Misra-Gries counters per column, which cannot miss such a value. A second
     counts only those candidates, so ``row_count`` and ``total_rows`` are exact.
     """
-    lists = df.select(*map(column, columns)).freqItems([quoted(name) for name in columns], min_share / 2)
+    lists = in_few_tasks(df).freqItems([quoted(name) for name in columns], min_share / 2)
     candidates = cells(lists.toDF(*columns), columns).select(
         "column_name", F.explode(F.array_distinct("value")).alias("value"), F.lit(True).alias("is_candidate")
     )
@@ -58,3 +58,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
         .withColumn("total_rows", F.expr("sum(row_count) OVER (PARTITION BY column_name)"))
     )
     return counts.where(F.col("value").isNotNull() & (F.col("row_count") / F.col("total_rows") >= min_share))
+
+
+def _by_column(df: DataFrame, columns: Sequence[str]) -> GroupedData:
+    values = union_all([cells(in_few_tasks(df), columns), column_list(df.sparkSession, columns)])
+    return values.groupBy("column_name")

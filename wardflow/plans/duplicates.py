@@ -41,6 +41,11 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({name: keys.key_integrity(table, ENCOUNTER_ID) for name, table in tables.items()}, "table_name")
 
 
+def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the first record of each encounter in file order, uncleaned."""
+    return first_records(encounters(spark, data_dir))
+
+
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one whole record per encounter without relying on file order, and count its copies."""
     return keep_any(encounters(spark, data_dir).drop(ROW_ID), [ENCOUNTER_ID])

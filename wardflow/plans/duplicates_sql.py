@@ -38,6 +38,8 @@ KEY_INTEGRITY = f"""
     {sql.union(_INTEGRITY, ["raw", "staging", "analytics", "model_ready"])}
 """
 
+DEDUP_KEEP_FIRST = f"SELECT * FROM {sql.FIRST_RECORDS}"
+
 DEDUP_BY_KEY = f"""
     WITH counted AS (SELECT * EXCLUDE (row_id), count(*) OVER (PARTITION BY encounter_id) AS copies FROM encounters)
     SELECT * FROM {sql.first_per_encounter("counted", sql.each("@ NULLS FIRST", FIELDS))}

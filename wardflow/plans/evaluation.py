@@ -68,6 +68,11 @@ def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(distribution(finite, by, "score"), by).withColumnRenamed("non_null_count", "row_count")
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Check whether each model's scores can be read as probabilities; those of class-weighted models run too high."""
+    return evaluation.calibration(_scores(spark, data_dir), PER_MODEL, bands)
+
+
 def metrics_by_subgroup(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Check how well each model works for every race and gender; scores of unknown encounters count as ``Unknown``."""
     traits = ["race", "gender"]

@@ -74,6 +74,12 @@ DESCRIBE_SCORES = f"""
     FROM (SELECT *, score AS v FROM {sql.SCORES} WHERE isfinite(score)) GROUP BY model_name, label
 """
 
+SCORE_CALIBRATION = f"""
+    SELECT model_name, len(list_filter(range(1, 10), lambda edge: score * 10 >= edge))::INT AS band,
+        count(*) AS row_count, avg(score) AS mean_score, avg(label) AS observed_rate
+    FROM {sql.SCORES} GROUP BY 1, 2
+"""
+
 _WITH_TRAITS = f"""(
     SELECT model_name, label, score, {sql.category("race", "Unknown")} AS race,
         {sql.gender("trim(gender, ' ')")} AS gender

@@ -9,9 +9,18 @@ from wardflow.operators import features, imputation, splitting
 from wardflow.operators.cleaning import tidy_strings
 from wardflow.operators.encounters import distinct_messages, first_records, model_ready
 from wardflow.operators.features import LABEL, LEVELLED_DRUGS
+from wardflow.operators.profiling import value_counts
 from wardflow.operators.quantiles import medians
 from wardflow.operators.vocabulary import Vocabulary
-from wardflow.schema import DIAGNOSES, EARLIER_VISITS, INTEGER_PREDICTORS, MESSAGE_ID, ROW_ID, TEXT_PREDICTORS
+from wardflow.schema import (
+    DIAGNOSES,
+    EARLIER_VISITS,
+    INTEGER_PREDICTORS,
+    MESSAGE_ID,
+    PATIENT_ID,
+    ROW_ID,
+    TEXT_PREDICTORS,
+)
 from wardflow.session import materialize, spread
 from wardflow.sources.inputs import encounter_feed, encounters
 
@@ -57,6 +66,27 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_folds(materialize(_labels(spark, data_dir)), {"fold_of_3": 3, "fold_of_5": 5})
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per label the test encounters whose patient also has a training encounter.
+
+    The split is by encounter, so a model meets these patients twice, and its test figures flatter it accordingly.
+    """
+    stays = first_records(features.with_label(encounters(spark, data_dir))).select(ROW_ID, LABEL, PATIENT_ID)
+    tested = [F.count_if((F.col("split") == splitting.TEST) & (F.col(LABEL) == label)) for label in (0, 1)]
+    patients = (
+        splitting.stratified_split(materialize(stays))
+        .groupBy(PATIENT_ID)
+        .agg(F.bool_or(F.col("split") == splitting.TRAIN).alias("in_training"), F.array(*tested).alias("tested"))
+    )
+    seen = (F.isnotnull(PATIENT_ID) & F.col("in_training")).alias("seen")
+    return (
+        patients.select(seen, F.posexplode("tested").alias(LABEL, "rows"))
+        .groupBy(LABEL)
+        .agg(F.sum("rows").alias("test_rows"), F.expr("sum(if(seen, rows, 0)) AS rows_of_seen_patients"))
+        .withColumn("seen_share", F.try_divide("rows_of_seen_patients", "test_rows"))
+    )
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the nulls of each integer predictor with its exact median."""
     numbers = encounters(spark, data_dir).selectExpr(ROW_ID, *INTEGER_PREDICTORS)
@@ -88,6 +118,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.select(MESSAGE_ID, F.lit(vocabulary.width).alias("width"), vocabulary.indicator_positions().alias("active"))
 
 
+def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the text values in the feed that the extract lacks. Models ignore them, so many mean it is time to retrain."""
+    arriving = value_counts(tidy_strings(distinct_messages(encounter_feed(spark, data_dir))), TEXT_PREDICTORS)
+    known = value_counts(_tidy_extract(spark, data_dir), TEXT_PREDICTORS)
+    unseen = arriving.where("value IS NOT NULL").join(known, ["column_name", "value"], "left_anti")
+    return unseen.toDF("column_name", "category", "messages")
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse vectors that the logistic, tree and forest models learn from: numbers, then indicators."""
     rows = labelled(model_ready(encounters(spark, data_dir)))

@@ -75,6 +75,13 @@ ONE_HOT_ENCODE = f"""
     FROM messages LEFT JOIN held USING (message_id)
 """
 
+UNSEEN_CATEGORIES = f"""
+    WITH arrived AS (SELECT * REPLACE ({sql.TIDY_TEXT}) FROM {sql.MESSAGES})
+    SELECT {list(TEXT_PREDICTORS)}[field] AS column_name, v AS category, count(*) AS messages
+    FROM {_text_cells("arrived", "message_id")} ANTI JOIN {_text_cells(_TIDY, "row_id")} USING (field, v)
+    GROUP BY field, v
+"""
+
 ASSEMBLE_FEATURES = f"""
     WITH t AS {sql.MODEL_READY}, filled AS (
         SELECT row_id, readmit_30d AS label, {_replaced(_MODE_FILLED, TEXT_PREDICTORS)},

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import outliers, profiling, quantiles, sketches
-from wardflow.operators.encounters import first_records, has_diagnoses, has_usable_diagnoses, model_ready, staged_categories
-from wardflow.schema import FIELDS, MEASURES, ROW_ID
+from wardflow.operators.encounters import (
+    clean_for_models,
+    first_records,
+    has_diagnoses,
+    has_usable_diagnoses,
+    staged_categories,
+)
+from wardflow.schema import ENCOUNTER_ID, FIELDS, MEASURES, ROW_ID, TEXT_FIELDS
 from wardflow.sources.inputs import encounters
 
 WORST_COLUMNS = 30
@@ -41,8 +47,14 @@ def null_counts(spark: SparkSession, data_dir: str, count: int = WORST_COLUMNS)
 
 
 def missing_rates(spark: SparkSession, data_dir: str, count: int = WORST_COLUMNS) -> DataFrame:
-    """Rank the fields by the share of values that the models will have to fill in."""
-    rates = profiling.missing_rates(model_ready(encounters(spark, data_dir)), FIELDS)
+    """Rank the fields by the share of values that the models will have to fill in.
+
+    Only one bit per field goes through the deduplication, instead of the whole record.
+    """
+    bits = " | ".join(f"if({name} IS NULL, 0L, {1 << place}L)" for place, name in enumerate(FIELDS))
+    packed = clean_for_models(encounters(spark, data_dir)).selectExpr(ROW_ID, ENCOUNTER_ID, f"{bits} AS present")
+    unpacked = [f"nullif(getbit(present, {place}), 0) AS {name}" for place, name in enumerate(FIELDS)]
+    rates = profiling.missing_rates(first_records(packed).selectExpr(*unpacked), FIELDS)
     return profiling.top_columns(rates, "missing_count", count)
 
 
@@ -51,11 +63,17 @@ def negative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.negative_counts(first_records(encounters(spark, data_dir)), MEASURES)
 
 
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the values of every text field as stored, null included, to see which spellings the cleaning must handle."""
+    return profiling.rank_by_frequency(profiling.value_counts(encounters(spark, data_dir), TEXT_FIELDS))
+
+
 def staging_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the values of race, gender and the lab results after staging, to see that no placeholder is left."""
     categories = staged_categories()
     staged = encounters(spark, data_dir).where(has_diagnoses()).withColumns(categories)
-    return profiling.rank_by_frequency(profiling.value_counts(staged, list(categories))).withColumnRenamed("value", "category")
+    counts = profiling.value_counts(staged, list(categories))
+    return profiling.rank_by_frequency(counts).withColumnRenamed("value", "category")
 
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,12 @@ NEGATIVE_COUNTS = f"WITH t AS {sql.FIRST_RECORDS}" + sql.union(
     "SELECT '@' AS column_name, count(*) AS negative_count FROM t WHERE @ < 0 HAVING count(*) > 0", MEASURES
 )
 
+VALUE_COUNTS = sql.union(
+    """SELECT '@' AS column_name, @ AS value, count(*) AS row_count,
+    row_number() OVER (ORDER BY count(*) DESC, @ NULLS FIRST)::INT AS rank_no FROM encounters GROUP BY @""",
+    TEXT_FIELDS,
+)
+
 STAGING_VALUE_COUNTS = f"WITH t AS {sql.STAGED}" + sql.union(
     """SELECT '@' AS column_name, @ AS category, count(*) AS row_count,
     row_number() OVER (ORDER BY count(*) DESC, @)::INT AS rank_no FROM t GROUP BY @""",

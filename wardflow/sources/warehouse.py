@@ -99,8 +99,8 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, name: str, micro_batch: int) -> None:
         """Add one micro-batch of a stream to a table. A micro-batch that is replayed after a stop adds nothing."""
-        versions = self.versions(layer, name)
-        if not versions or self._note(versions[-1]).get("micro_batch") != micro_batch:
+        notes = map(self._note, reversed(self.versions(layer, name)))
+        if micro_batch != next((note["micro_batch"] for note in notes if note["mode"] == "append"), None):
             with self.new_version(layer, name) as path:
                 self._write(df, path, mode="append", micro_batch=micro_batch)
 
