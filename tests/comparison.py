@@ -46,12 +46,12 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return connect(data_dir).sql(statement).fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
-    """Equal column names, types and rows; the order of the rows does not matter."""
+def assert_matches_sql(df: DataFrame, data_dir: str, statement: str, rows: list | None = None) -> None:
+    """Equal column names, types and rows, in any order. ``rows`` are those of ``df`` if already collected."""
     connection = connect(data_dir)
     described = connection.sql(f"DESCRIBE SELECT * FROM ({statement})").fetchall()
     assert df.dtypes == [(name, SPARK_TYPES.get(data_type, data_type)) for name, data_type, *_ in described]
-    assert_same_rows(df.collect(), connection.sql(statement).fetchall())
+    assert_same_rows(df.collect() if rows is None else rows, connection.sql(statement).fetchall())
 
 
 def assert_same_rows(actual, expected) -> None:

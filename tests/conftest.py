@@ -1,11 +1,13 @@
-"""The session and the data folders that the tests share."""
+"""The session, data folders and job runs that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import tables
+from tests.runs import FinishedRun
 from wardflow.session import CHECKPOINT_SETTING, build_session
 from wardflow.sources.warehouse import Warehouse
 
@@ -50,3 +52,21 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def started_runs(spark, request, tmp_path_factory):
+    """The runs that the selected tests of this module declare, each with the future of its outcome."""
+    tests = [item for item in request.session.items if item.module is request.module and "run" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        futures = {}
+        for declared in (test.callspec.params["run"] for test in tests):
+            own_warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("run")))
+            futures[declared] = pool.submit(declared.execute, request.getfixturevalue(declared.data), own_warehouse)
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs) -> FinishedRun:
+    return started_runs[request.param].result()

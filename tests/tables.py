@@ -25,7 +25,9 @@ USUAL_TEXT = {
     "gender": ["Male", " MALE ", "female", "\tFemale", "Female\xa0", "M", "male\n"],
     "age": ["[70-80)", "[0-10) ", "[1-2)", "90+", "about 45-50 or 50-55", f"{LARGEST}-{LARGEST}", f"{10**25}-1"],
     "readmitted": ["<30", "<30", " <30 ", "\t<30", ">30", "NO", "no\xa0"],
-    **dict.fromkeys(DIAGNOSES, ["411", "0411", "4.11e2", "411d", "459.3", "785", "250.", "250.99", "251", "V41", " 38\t"]),
+    **dict.fromkeys(
+        DIAGNOSES, ["411", "0411", "4.11e2", "411d", "459.3", "785", "250.", "250.99", "251", "V41", " 38\t"]
+    ),
     **dict.fromkeys(DRUGS, ["No", "No", "Steady", " Steady", "Up", "up", "Down\xa0"]),
 }
 ODD_INTEGER_TEXT = [
@@ -33,7 +35,10 @@ ODD_INTEGER_TEXT = [
     *("NaN", "Infinity", str(LARGEST), str(LARGEST + 1), str(-LARGEST - 1), "0" * 25 + "1"),
     "\N{ARABIC-INDIC DIGIT THREE}",
 ]
-ODD_FIELD_TEXT = ['"a, b"', ' "padded " ', '"say ""no"""', '""', "back\\slash", "\ttab", "NULL", " null ", "None", " ? "]
+ODD_FIELD_TEXT = [
+    *('"a, b"', ' "padded " ', '"say ""no"""', '""'),
+    *("back\\slash", "\ttab", "NULL", " null ", "None", " ? "),
+]
 HOSPITAL_HEADER = (
     " Site ID ,Site Name,City/Town,R\N{LATIN SMALL LETTER E WITH ACUTE}gion,Check Code,Check Title,Score (%),"
     "Sample  Size,Wait-Time [h],Remark #1,Period End"
@@ -74,7 +79,7 @@ def numbered(lines: list[str], **origin) -> list[dict]:
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """All six tables, dense with nulls, repeats, padding and extreme values, and with one key on a third of the rows."""
+    """All six tables, dense with nulls, repeats, padding and extreme values; one key holds a third of the rows."""
     chance = random.Random(7)
     records = [_awkward_record(chance) for _ in range(240)]
     records += records[:20]
@@ -111,7 +116,8 @@ def _awkward_record(chance: random.Random, ids: int = 200) -> dict:
     for name in TEXT_FIELDS:
         values[name] = chance.choice(ODD_TEXT if chance.random() < 0.25 else USUAL_TEXT.get(name, ["A", "B ", "a"]))
     extreme = chance.choices([0, 1, LARGEST, -LARGEST // 3], [40, 4, 2, 1])[0]
-    return record(**values | {"num_procedures": None, "examide": None, "admission_type_id": 3, "number_emergency": extreme})
+    special = {"num_procedures": None, "examide": None, "admission_type_id": 3, "number_emergency": extreme}
+    return record(**values | special)
 
 
 def _awkward_landing(chance: random.Random) -> list[dict]:
@@ -119,7 +125,12 @@ def _awkward_landing(chance: random.Random) -> list[dict]:
 
     def good_lines() -> list[str]:
         return [
-            line(encounter_id=_encounter_id(chance, 30) or "", race=text, diag_1=text, num_medications=chance.randrange(9))
+            line(
+                encounter_id=_encounter_id(chance, 30) or "",
+                race=text,
+                diag_1=text,
+                num_medications=chance.randrange(9),
+            )
             for text in ODD_FIELD_TEXT
         ]
 

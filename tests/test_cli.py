@@ -9,31 +9,32 @@ from wardflow.session import CHECKPOINT_SETTING, concurrently, shared_folder
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
+def command(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     return lambda *arguments: cli.main(arguments)
 
 
-def test_a_result_is_stored_and_shown(run, awkward_data, warehouse, capsys):
-    run("null_counts", "--data", awkward_data, "--output", warehouse.root, "--set", "count=2")
-    assert {row.column_name for row in warehouse.table("results", "null_counts").collect()} == {"examide", "num_procedures"}
+def test_a_result_is_stored_and_shown(command, awkward_data, warehouse, capsys):
+    command("null_counts", "--data", awkward_data, "--output", warehouse.root, "--set", "count=2")
+    stored = warehouse.table("results", "null_counts")
+    assert {row.column_name for row in stored.collect()} == {"examide", "num_procedures"}
     assert "examide" in capsys.readouterr().out
 
 
-def test_a_job_with_outputs_of_its_own_gets_the_folder(run, awkward_data, warehouse):
-    run("clean_lookup", "--data", awkward_data, "--output", warehouse.root)
+def test_a_job_with_outputs_of_its_own_gets_the_folder(command, awkward_data, warehouse):
+    command("clean_lookup", "--data", awkward_data, "--output", warehouse.root)
     assert (warehouse.names("exports"), warehouse.names("results")) == (["clean_lookup"], [])
 
 
-def test_an_unknown_parameter_is_refused(run, capsys):
+def test_an_unknown_parameter_is_refused(command, capsys):
     with pytest.raises(SystemExit):
-        run("null_counts", "--data", "anywhere", "--set", "rows=2")
+        command("null_counts", "--data", "anywhere", "--set", "rows=2")
     assert "no parameter rows" in capsys.readouterr().err
 
 
-def test_help_lists_every_job(run, capsys):
+def test_help_lists_every_job(command, capsys):
     with pytest.raises(SystemExit):
-        run("--help")
+        command("--help")
     assert set(cli.jobs()) <= set(capsys.readouterr().out.split())
 
 

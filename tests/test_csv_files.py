@@ -49,7 +49,8 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, tiny_splits):
 def test_a_typed_read_checks_columns_that_nobody_selects(spark, tmp_path):
     schema = StructType.fromDDL("id bigint, name string")
     (tmp_path / "good.csv").write_text('ID,Name\n 1 , "a, b"\nNULL,?\n')
-    assert_same_rows(read_csv_typed(spark, str(tmp_path), schema).select("id", "name").collect(), [(1, "a, b"), (None, "?")])
+    records = read_csv_typed(spark, str(tmp_path), schema).select("id", "name")
+    assert_same_rows(records.collect(), [(1, "a, b"), (None, "?")])
     (tmp_path / "worse.csv").write_text("ID,Name\n2,c\nthree,d\n")
     with pytest.raises(DataQualityError, match=r"worse.csv, line 3: bad_integer \(id\)"):
         read_csv_typed(spark, str(tmp_path), schema)
@@ -59,8 +60,10 @@ def test_types_are_inferred_after_marks_are_nulled(spark, tmp_path):
     (tmp_path / "1.csv").write_text('No. of `Beds`,Score (%),Remark,Unused\n7,N/A,"two\nlines",\nNA,2.5,7d,null\n')
     (tmp_path / "2.csv").write_text("No. of `Beds`,Score (%),Remark,Unused\r\n 9 ,1,1,\r\n")
     df = normalize_column_names(read_csv_inferred(spark, str(tmp_path), numbered=True))
-    assert df.schema.simpleString() == "struct<row_id:bigint,no_of_beds:bigint,score_:double,remark:string,unused:string>"
-    assert_same_rows(df.collect(), [(1, 7, None, "two\nlines", None), (2, None, 2.5, "7d", None), (3, 9, 1.0, "1", None)])
+    assert df.columns == ["row_id", "no_of_beds", "score_", "remark", "unused"]
+    assert [data_type for _, data_type in df.dtypes] == ["bigint", "bigint", "double", "string", "string"]
+    expected = [(1, 7, None, "two\nlines", None), (2, None, 2.5, "7d", None), (3, 9, 1.0, "1", None)]
+    assert_same_rows(df.collect(), expected)
 
 
 def test_folders_of_csv_files_stand_in_for_the_line_tables(spark, tmp_path, awkward_data):

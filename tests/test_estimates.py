@@ -56,7 +56,8 @@ def test_the_auc_estimate_follows_scores_that_crowd_and_tie(spark):
         f"stack(2, 'crowded', 0.97 + ({noise}) * 1e-13, 'tied', floor(({noise}) / 400) / 4D) AS (model, score)",
     )
     exact = {row.model: row.auc for row in evaluation_operators.roc_auc(scored, ["model"]).collect()}
-    estimates = {row.model: row.auc_estimate for row in evaluation_operators.approx_roc_auc(scored, ["model"]).collect()}
+    sketched = evaluation_operators.approx_roc_auc(scored, ["model"])
+    estimates = {row.model: row.auc_estimate for row in sketched.collect()}
     assert estimates == pytest.approx(exact, abs=0.003)
 
 

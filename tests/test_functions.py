@@ -8,7 +8,10 @@ from wardflow.functions import clinical, numbers, text
 from wardflow.functions.columns import any_of
 
 CASES = {
-    "strip": (text.strip, {"\t a b\xa0\n": "a b", "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a", " ": "", None: None}),
+    "strip": (
+        text.strip,
+        {"\t a b\xa0\n": "a b", "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a", " ": "", None: None},
+    ),
     "tidy": (text.tidy, {"?": None, " ? ": "?", "\t": None, "": None, " None ": "None"}),
     "category": (
         lambda value: text.clean_category(value, "Unknown"),
@@ -20,11 +23,18 @@ CASES = {
     ),
     "decimal": (
         numbers.parse_decimal,
-        {"4.5": 4.5, ".5": 0.5, "4.": 4.0, "-1E1": -10.0, ".": None, "7d": None, "NaN": None, "1e999": None, "0x1": None},
+        {"4.5": 4.5, ".5": 0.5, "4.": 4.0, "-1E1": -10.0, **dict.fromkeys([".", "7d", "NaN", "1e999", "0x1"])},
     ),
     "midpoint": (
         numbers.range_midpoint,
-        {"[0-10)": 5, "[1-2)": 1, "45-50 or 50-55": 47, "90+": None, f"{LARGEST}-{LARGEST}": LARGEST, "9" * 50 + "-1": None},
+        {
+            "[0-10)": 5,
+            "[1-2)": 1,
+            "45-50 or 50-55": 47,
+            "90+": None,
+            f"{LARGEST}-{LARGEST}": LARGEST,
+            "9" * 50 + "-1": None,
+        },
     ),
     "gender": (
         clinical.standardize_gender,

@@ -1,37 +1,12 @@
 """Every job that has an exact result returns what its SQL statement does: on ordinary, awkward and empty tables."""
 
-import pytest
-
 from tests.comparison import assert_matches_sql, statement_of
+from tests.runs import Run, runs
 from wardflow.cli import jobs
-from wardflow.operators import joins, ranking, vocabulary
-
-JOBS = jobs()
-EXACT_JOBS = [name for name, job in JOBS.items() if statement_of(job)]
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-def test_job_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(JOBS[name]))
-
-
-@pytest.mark.parametrize(
-    "name", ["describe_all", "describe_scores", "roc_auc", "repeat_patients", "staging_value_counts", "label_encode"]
-)
-def test_groups_cut_into_slices_give_the_same_result(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 17)
-    assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement_of(JOBS[name]))
-
 
-@pytest.mark.parametrize("name", ["metrics_by_subgroup", "duplicate_conflicts", "strict_load"])
-def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement_of(JOBS[name]))
+EXACT_JOBS = [job for job in jobs().values() if statement_of(job)]
 
 
-@pytest.mark.parametrize("name", ["label_encode", "one_hot_encode", "assemble_features"])
-def test_vocabularies_too_large_to_collect_give_the_same_result(spark, small_data, monkeypatch, name):
-    monkeypatch.setattr(vocabulary, "MAX_INLINE_VALUES", 100)
-    assert_matches_sql(JOBS[name](spark, small_data), small_data, statement_of(JOBS[name]))
+@runs(*(Run(job, data) for data in ("small_data", "awkward_data", "empty_data") for job in EXACT_JOBS))
+def test_job_matches_its_statement(run):
+    assert_matches_sql(run.result, run.data_dir, statement_of(run.job), run.rows)

@@ -33,9 +33,10 @@ def test_the_lowest_of_the_best_thresholds_wins_or_else_one_half(scored):
 def test_summaries_match_numpy_in_every_group(spark, monkeypatch, rows_per_slice):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", rows_per_slice)
     chance = np.random.default_rng(1)
-    groups = {None: 5e9 + chance.normal(size=60), "tied": chance.integers(3, size=41) / 10, "pair": np.array([1.0, 4.0])}
+    groups = {None: 5e9 + chance.normal(size=60), "tied": chance.integers(3, size=41) / 10, "pair": np.array([1, 4.0])}
     rows = [(group, float(value)) for group, values in groups.items() for value in [*values, math.nan]]
-    found = quantiles.summarize(quantiles.distribution(spark.createDataFrame(rows, "g string, v double"), ["g"], "v"), ["g"])
+    df = spark.createDataFrame(rows, "g string, v double")
+    found = quantiles.summarize(quantiles.distribution(df, ["g"], "v"), ["g"])
     expected = [
         (group, len(values), values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
         for group, values in groups.items()
@@ -63,13 +64,15 @@ def test_fills_and_scales(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    facts = spark.range(9000, numPartitions=6).selectExpr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS k", "id % 5 AS v")
+    key = "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS k"
+    facts = spark.range(9000, numPartitions=6).selectExpr(key, "id % 5 AS v")
     lookup = spark.range(0, 5000, 2).selectExpr("nullif(id, 0) AS k", "id * 10 AS found")
     assert_same_rows(joins.join_lookup(facts, lookup, "k", how).collect(), facts.join(lookup, "k", how).collect())
 
 
 def test_keep_any_never_mixes_copies_and_is_idempotent(spark):
-    df = spark.createDataFrame([(1, "a", None), (1, None, "b"), (None, "c", "c"), (None, "c", "c")], "k int, x string, y string")
+    rows = [(1, "a", None), (1, None, "b"), (None, "c", "c"), (None, "c", "c")]
+    df = spark.createDataFrame(rows, "k int, x string, y string")
     kept = keep_any(df, ["k"])
     assert_same_rows(kept.collect(), [(1, None, "b", 2), (None, "c", "c", 2)])
     assert keep_any(kept.drop("copies"), ["k"]).where("copies = 1").count() == 2
@@ -83,7 +86,7 @@ def test_numeric_columns_are_not_coerced_and_absent_ones_are_ignored(spark):
 
 
 def test_the_label_is_the_target_or_else_the_outcome(spark):
-    df = spark.createDataFrame([(0, "\t<30", 5, 9, 1)], "readmit_30d int, readmitted string, encounter_id int, age int, row_id int")
+    df = spark.createDataFrame([(0, "\t<30", 5, 9, 1)], ["readmit_30d", "readmitted", "encounter_id", "age", "row_id"])
     assert features.with_label(df).first().label == 0
     assert features.with_label(df.drop("readmit_30d")).first().label == 1
     assert features.predictors(features.with_label(df)) == ["age"]
@@ -93,7 +96,8 @@ def test_the_label_is_the_target_or_else_the_outcome(spark):
 
 def test_features_without_their_inputs_are_skipped(spark):
     df = spark.createDataFrame([("411", 2, "Up")], "diag_1 string, number_inpatient int, insulin string")
-    assert features.engineer(df).first().asDict() == {"diag_1": "411", "number_inpatient": 2, "insulin": 2, "num_med_changes": 1}
+    derived = features.engineer(df).first().asDict()
+    assert derived == {"diag_1": "411", "number_inpatient": 2, "insulin": 2, "num_med_changes": 1}
     assert features.engineer(df.drop("insulin")).columns == ["diag_1", "number_inpatient"]
 
 

@@ -16,7 +16,8 @@ def labels(spark, negatives: int, positives: int):
 
 @pytest.mark.parametrize("sizes", [(0, 0), (1, 2), (3, 7), (8, 0), (1003, 98)])
 def test_sizes_are_exact_for_any_class_sizes(spark, sizes):
-    rows = splitting.stratified_folds(splitting.stratified_split(labels(spark, *sizes)), {"three": 3, "five": 5}).collect()
+    split = splitting.stratified_split(labels(spark, *sizes))
+    rows = splitting.stratified_folds(split, {"three": 3, "five": 5}).collect()
     for label, size in enumerate(sizes):
         of_label = [row for row in rows if row.label == label]
         assert sum(row.split == "test" for row in of_label) == round(size / 5)

@@ -66,7 +66,7 @@ def test_scoring_resumes_with_the_stored_model(spark, awkward_data, warehouse, t
 
     # The same records come again under other ids and outcomes, when there is nothing left to train on.
     disguise = {"encounter_id": 0, "patient_nbr": 0, "readmitted": "<30"}
-    again = [{**message, **disguise, "message_id": message["message_id"] + 1000} for message in awkward["encounter_feed"]]
+    again = [{**row, **disguise, "message_id": row["message_id"] + 1000} for row in awkward["encounter_feed"]]
     tables.write_tables(tmp_path, {"encounters": []})
     tables.write_table(feed / "2.parquet", "encounter_feed", awkward["encounter_feed"] + again)
     expected = first + [(row.message_id + 1000, 0, row.score, row.prediction) for row in first]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests import learning, tables
+from tests.runs import Run, runs
 from wardflow.errors import DataQualityError
 from wardflow.plans import training
 from wardflow.schema import INTEGER_PREDICTORS, TEXT_PREDICTORS
@@ -13,27 +14,28 @@ def by_row(scores):
     return scores.toPandas().set_index("row_id").sort_index()
 
 
-def test_the_baselines_are_the_optima_of_the_training_rows_alone(spark, small_data, warehouse):
-    scores = by_row(training.baseline_models(spark, small_data, warehouse.root))
+@runs(Run(training.baseline_models, "small_data"))
+def test_the_baselines_are_the_optima_of_the_training_rows_alone(run):
+    scores = by_row(run.result)
     logistic, majority = (scores[scores.model_name == name] for name in ("logistic", "majority"))
     assert (majority.score == 0).all() and majority.split.equals(logistic.split)
     assert (scores.prediction == (scores.score >= 0.5)).all()
 
-    rows, train = learning.model_ready_frame(small_data), (logistic.split == "train").to_numpy()
+    rows, train = learning.model_ready_frame(run.data_dir), (logistic.split == "train").to_numpy()
     x, y = learning.design_matrix(rows, rows[train]).to_numpy(), rows.readmit_30d.to_numpy()
     exact = learning.sigmoid(x @ learning.logistic_optimum(x[train], y[train]))
     assert (logistic.label == y).all() and np.abs(logistic.score - exact).mean() < 0.005
 
-    reported = {model["model_name"]: model["auc"] for model in warehouse.read_report("baseline_models")["models"]}
-    assert reported == pytest.approx({"majority": 0.5, "logistic": learning.pairwise_auc(y[~train], logistic.score[~train])})
+    reported = {model["model_name"]: model["auc"] for model in run.warehouse.read_report("baseline_models")["models"]}
+    test_auc = learning.pairwise_auc(y[~train], logistic.score[~train])
+    assert reported == pytest.approx({"majority": 0.5, "logistic": test_auc})
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_the_coefficients_reach_the_minimum(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    rows = learning.model_ready_frame(data_dir)
+@runs(Run(training.logistic_coefficients, "medium_data"), Run(training.logistic_coefficients, "awkward_data"))
+def test_the_coefficients_reach_the_minimum(run):
+    rows = learning.model_ready_frame(run.data_dir)
     design = learning.design_matrix(rows, rows)
-    found = training.logistic_coefficients(spark, data_dir).toPandas().set_index(["column_name", "category"])
+    found = run.result.toPandas().set_index(["column_name", "category"])
     assert found.nonzero_rows.to_dict() == (design != 0).sum().to_dict()
 
     x, y = design.to_numpy(), rows.readmit_30d.to_numpy()
@@ -41,18 +43,20 @@ def test_the_coefficients_reach_the_minimum(spark, request, data):
     assert reached == pytest.approx(learning.logistic_objective(x, y, learning.logistic_optimum(x, y)), rel=2e-4)
 
 
-def test_the_stored_model_scores_messages_with_unseen_categories(spark, small_data):
-    rows, messages = learning.model_ready_frame(small_data), learning.message_frame(small_data)
+@runs(Run(training.score_new_encounters, "small_data"))
+def test_the_stored_model_scores_messages_with_unseen_categories(run):
+    rows, messages = learning.model_ready_frame(run.data_dir), learning.message_frame(run.data_dir)
     assert set(messages.diag_1.dropna()) - set(rows.diag_1)
     optimum = learning.logistic_optimum(learning.design_matrix(rows, rows).to_numpy(), rows.readmit_30d.to_numpy())
     exact = learning.sigmoid(learning.design_matrix(messages, rows).to_numpy() @ optimum)
-    found = training.score_new_encounters(spark, small_data).toPandas().sort_values("message_id")
+    found = run.result.toPandas().sort_values("message_id")
     assert list(found.message_id) == list(messages.index) and np.abs(found.score - exact).mean() < 0.005
 
 
-def test_a_tree_scores_the_weighted_share_of_its_leaf(spark, awkward_data, warehouse):
-    scores = by_row(training.decision_tree_model(spark, awkward_data, warehouse.root))
-    assert list(scores.index) == list(learning.model_ready_frame(awkward_data).index)
+@runs(Run(training.decision_tree_model, "awkward_data"))
+def test_a_tree_scores_the_weighted_share_of_its_leaf(run):
+    scores = by_row(run.result)
+    assert list(scores.index) == list(learning.model_ready_frame(run.data_dir).index)
     assert 1 < scores.score.nunique() <= 32 and (scores.prediction == (scores.score > 0.5)).all()
 
     train, test = scores[scores.split == "train"], scores[scores.split == "test"]
@@ -60,15 +64,14 @@ def test_a_tree_scores_the_weighted_share_of_its_leaf(spark, awkward_data, wareh
     for score, leaf in train.groupby("score"):
         assert score == pytest.approx(np.average(leaf.label, weights=weights[leaf.index]))
 
-    report = warehouse.read_report("decision_tree_model")
+    report = run.warehouse.read_report("decision_tree_model")
     assert report["tp"] == (test.label & test.prediction).sum()
     assert report["per_class"][1]["support"] == test.label.sum()
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-def test_the_counts_of_each_node_follow_from_the_rules(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    rules = {rule.node_id: rule for rule in training.decision_tree_rules(spark, data_dir).collect()}
+@runs(Run(training.decision_tree_rules, "small_data"), Run(training.decision_tree_rules, "awkward_data"))
+def test_the_counts_of_each_node_follow_from_the_rules(run):
+    rules = {rule.node_id: rule for rule in run.rows}
     assert 3 < max(rules) < 64
 
     def follow(node_id, reaching):
@@ -80,32 +83,35 @@ def test_the_counts_of_each_node_follow_from_the_rules(spark, request, data):
             follow(2 * node_id, reaching[left])
             follow(2 * node_id + 1, reaching[~left])
 
-    rows = learning.model_ready_frame(data_dir)
+    rows = learning.model_ready_frame(run.data_dir)
     follow(1, learning.filled(rows, rows).assign(label=rows.readmit_30d))
     assert not rules
 
 
-def test_the_depth_sweep_equals_a_tree_grown_to_that_depth(spark, small_data, warehouse):
-    sweep = {row.max_depth: row for row in training.tree_depth_sweep(spark, small_data).collect()}
+@runs(Run(training.tree_depth_sweep, "small_data"))
+def test_the_depth_sweep_equals_a_tree_grown_to_that_depth(spark, run, warehouse):
+    sweep = {row.max_depth: row for row in run.rows}
     assert sorted(sweep) == list(range(1, 11)) and all(1 < row.leaves <= 2**depth for depth, row in sweep.items())
     assert sweep[10].train_f1 > sweep[1].train_f1
 
-    training.decision_tree_model(spark, small_data, warehouse.root, max_depth=3)
+    training.decision_tree_model(spark, run.data_dir, warehouse.root, max_depth=3)
     grown = warehouse.read_report("decision_tree_model")
-    assert [sweep[3][name] for name in ("tn", "fp", "fn", "tp", "test_f1")] == [grown[name] for name in ("tn", "fp", "fn", "tp", "f1")]
+    assert all(sweep[3][cell] == grown[cell] for cell in ("tn", "fp", "fn", "tp")) and sweep[3].test_f1 == grown["f1"]
 
 
-def test_every_family_beats_ranking_by_earlier_stays_on_held_out_rows(spark, medium_data):
-    board = {row.model_name: row for row in training.model_leaderboard(spark, medium_data).collect()}
-    rows = learning.model_ready_frame(medium_data)
+@runs(Run(training.model_leaderboard, "medium_data"))
+def test_every_family_beats_ranking_by_earlier_stays_on_held_out_rows(run):
+    board = {row.model_name: row for row in run.rows}
+    rows = learning.model_ready_frame(run.data_dir)
     assert {row.test_positives for row in board.values()} == {round(rows.readmit_30d.sum() / 5)}
     assert board.pop("majority").auc == 0.5
     assert set(board) == {"logistic", "tree", "forest", "boosted"}
     assert min(row.auc for row in board.values()) > max(0.7, learning.auc_of_earlier_stays(rows))
 
 
-def test_importances_are_ranked_shares_of_predictors(spark, small_data):
-    top = training.feature_importances(spark, small_data).toPandas()
+@runs(Run(training.feature_importances, "small_data"))
+def test_importances_are_ranked_shares_of_predictors(run):
+    top = run.result.toPandas()
     assert list(top.rank_no) == list(range(1, 11)) and top.importance.is_monotonic_decreasing
     assert 0 < top.importance.sum() <= 1 and "number_inpatient" in set(top.column_name)
     assert (top.column_name.isin(INTEGER_PREDICTORS) == top.category.isna()).all()
@@ -115,10 +121,10 @@ def test_importances_are_ranked_shares_of_predictors(spark, small_data):
 ENSEMBLES = [(training.random_forest_model, {"trees": 3}), (training.boosted_trees_model, {"setting": {"rounds": 3}})]
 
 
-@pytest.mark.parametrize("job, parameters", ENSEMBLES)
-def test_ensembles_score_every_awkward_encounter(spark, awkward_data, job, parameters):
-    scores = by_row(job(spark, awkward_data, **parameters))
-    assert scores.label.to_dict() == learning.model_ready_frame(awkward_data).readmit_30d.to_dict()
+@runs(*(Run(job, "awkward_data", parameters) for job, parameters in ENSEMBLES))
+def test_ensembles_score_every_awkward_encounter(run):
+    scores = by_row(run.result)
+    assert scores.label.to_dict() == learning.model_ready_frame(run.data_dir).readmit_30d.to_dict()
     assert scores.score.between(0, 1).all() and (scores.prediction == (scores.score > 0.5)).all()
 
 

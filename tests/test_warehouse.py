@@ -28,7 +28,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
 
 def test_a_table_that_fails_its_check_is_never_seen(spark, warehouse):
     with pytest.raises(DataQualityError, match="occurs 2 times"):
-        warehouse.replace_table(spark.range(2).withColumn("id", F.lit(7)), "raw", "t", lambda df: require_unique(df, "id"))
+        warehouse.replace_table(spark.range(2).selectExpr("7 AS id"), "raw", "t", lambda df: require_unique(df, "id"))
     assert warehouse.names("raw") == []
     with pytest.raises(FileNotFoundError):
         warehouse.table("raw", "t")

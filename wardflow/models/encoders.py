@@ -137,5 +137,5 @@ def _learn(rows: DataFrame) -> tuple[dict[str, float], Vocabulary]:
 
 def _sparse_vector() -> Column:
     """Spark has no function from arrays to a sparse vector, but it reads one from JSON without leaving the JVM."""
-    parts = F.expr("named_struct('vector', named_struct('type', 0, 'size', width, 'indices', positions, 'values', entries))")
+    parts = F.expr("struct(struct(0 AS type, width AS size, positions AS indices, entries AS values) AS vector)")
     return F.from_json(F.to_json(parts), StructType().add("vector", VectorUDT()))["vector"]

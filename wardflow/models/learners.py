@@ -63,7 +63,7 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, vectors: DataFrame, width: int) -> "TrainingSet":
-        """Store ``vectors`` in a fixed order, so that a seed draws the same samples when a task or a fit is repeated."""
+        """Store ``vectors`` in a fixed order, so that a seed draws the same samples when a task is repeated."""
         if width > MAX_FEATURES:
             raise DataQualityError(f"{width} features are too many; leave out or group the columns of free text")
         classes = ClassCounts.of(vectors)
@@ -73,7 +73,8 @@ class TrainingSet:
         binned_bytes = classes.rows * (4 * width + 1024)
         partitions = max(min(classes.rows // MIN_PARTITION_ROWS, cores), math.ceil(binned_bytes / MAX_PARTITION_BYTES))
         arranged = vectors.where("label IN (0, 1)").repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
-        return cls(materialize(arranged), classes, partitions, min(math.ceil(1.5 * cores / partitions), MAX_PARALLEL_FITS))
+        parallel_fits = min(math.ceil(1.5 * cores / partitions), MAX_PARALLEL_FITS)
+        return cls(materialize(arranged), classes, partitions, parallel_fits)
 
     @property
     def spark(self) -> SparkSession:
@@ -134,7 +135,9 @@ def fit_logistic(training: TrainingSet, iterations: int = LOGISTIC_ITERATIONS) -
 
 def fit_tree(training: TrainingSet, max_depth: int = TREE_DEPTH) -> PipelineModel:
     """One class-balanced tree."""
-    learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=BINS, weightCol="weight", predictionCol="share", seed=SEED)
+    learner = DecisionTreeRegressor(
+        maxDepth=max_depth, maxBins=BINS, weightCol="weight", predictionCol="share", seed=SEED
+    )
     return PipelineModel([learner.fit(training.balanced()), _score_as("share")])
 
 
@@ -172,7 +175,8 @@ def fit_boosted(training: TrainingSet, setting: BoostingSetting = BoostingSettin
     """Gradient-boosted trees for log loss, with positives weighted up if both classes occur."""
     classes = training.classes
     if classes.ratio:
-        weight, total_weight = classes.positive_weight(setting.weight_factor), classes.negatives * (1 + setting.weight_factor)
+        weight = classes.positive_weight(setting.weight_factor)
+        total_weight = classes.negatives * (1 + setting.weight_factor)
     else:
         weight, total_weight = F.lit(1.0), classes.rows
 

@@ -76,5 +76,8 @@ class RiskModel:
     def published(cls, warehouse: Warehouse, name: str) -> "RiskModel":
         """Load the newest version of a stored model."""
         spark, path = warehouse.spark, warehouse.current(MODELS, name)
-        loads = [partial(FeatureEncoder.load, spark, f"{path}/encoder"), partial(PipelineModel.load, f"{path}/classifier")]
+        loads = [
+            partial(FeatureEncoder.load, spark, f"{path}/encoder"),
+            partial(PipelineModel.load, f"{path}/classifier"),
+        ]
         return cls(*concurrently(spark, loads))

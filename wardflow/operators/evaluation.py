@@ -1,7 +1,7 @@
-"""Judging scores against labels, whichever model they came from.
+"""Measuring scores against labels, whichever model they came from.
 
 Every operator takes a table with ``label`` and ``score`` and works per group of the columns ``by``, so any number of
-models, folds or subgroups is judged in the same pass. No group is ever gathered in one task.
+models, folds or subgroups is measured in the same pass. No group is ever gathered in one task.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,7 @@ def has_score() -> Column:
     return F.expr("score IS NOT NULL AND NOT isnan(score)")
 
 
-def judgeable(scored: DataFrame) -> DataFrame:
+def evaluable(scored: DataFrame) -> DataFrame:
     """The rows that have a score and a known outcome."""
     return scored.where(has_score()).where("label IN (0, 1)")
 
@@ -52,7 +52,10 @@ def confusion_matrix(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp`` from ``label`` and ``prediction``. Also works on a stream."""
     pairs = dict(zip(CONFUSION, [(0, 0), (0, 1), (1, 0), (1, 1)]))
     return predicted.groupBy(*by).agg(
-        *(F.expr(f"count_if(label = {label} AND prediction = {guess}) AS {cell}") for cell, (label, guess) in pairs.items())
+        *(
+            F.expr(f"count_if(label = {label} AND prediction = {prediction}) AS {cell}")
+            for cell, (label, prediction) in pairs.items()
+        )
     )
 
 
@@ -170,7 +173,8 @@ def best_threshold(
     """
     percent = F.col("threshold_percent")
     fallback = int(DEFAULT_THRESHOLD * 100)
-    feasible = F.array_contains(constant(list(percents), "array<int>"), percent) & (F.col("accuracy") > accuracy_floor) & (F.col("f1") > 0)
+    candidate = F.array_contains(constant(list(percents), "array<int>"), percent)
+    feasible = candidate & (F.col("accuracy") > accuracy_floor) & (F.col("f1") > 0)
     sweep = threshold_sweep(scored, by, sorted({*percents, fallback})).withColumn("feasible", feasible)
     choices = sweep.where(F.col("feasible") | (percent == fallback))
     chosen = keep_first(choices, by, [F.desc("feasible"), F.desc("f1"), percent])

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wardflow.errors import DataQualityError
-from wardflow.functions.clinical import DOSE_CHANGED, diagnosis_group, dose_level, service_utilization_index, total_visits
+from wardflow.functions.clinical import (
+    DOSE_CHANGED,
+    diagnosis_group,
+    dose_level,
+    service_utilization_index,
+    total_visits,
+)
 from wardflow.functions.columns import count_equal
 from wardflow.functions.numbers import parse_decimal, widened
 from wardflow.operators.cleaning import map_columns, strip_strings

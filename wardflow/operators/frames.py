@@ -50,5 +50,5 @@ def per_column(df: DataFrame, columns: Sequence[str], **aggregates: Callable[[Co
 
 
 def top_rows(df: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows with their ``rank_no``. Each task keeps only its own best, so nothing is fully sorted."""
+    """The first ``count`` rows with their ``rank_no``. Each task keeps only its own best, so there is no full sort."""
     return df.orderBy(*order_by).limit(count).withColumn("rank_no", F.row_number().over(Window.orderBy(*order_by)))

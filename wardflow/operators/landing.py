@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wardflow.functions.columns import constant, quoted
 from wardflow.functions.delimited import plainly_fits, split_fields
@@ -40,19 +40,11 @@ def split_lines(lines: DataFrame, null_marks: Sequence[str] = LANDING_NULLS, *,
 
 def bind_fields(split: DataFrame, schema: StructType) -> DataFrame:
     """Each line's origin, and its fields as the columns of ``schema``, by position. Absent fields are null."""
-    origin = [quoted(name) for name in split.columns if name not in _NOT_ORIGIN]
     fields = [
         f"try_cast(get(fields, {position}) AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for position, field in enumerate(schema)
     ]
-    return split.selectExpr(*origin, *fields)
-
-
-def text_schema(names: Sequence[str]) -> StructType:
-    schema = StructType()
-    for name in names:
-        schema.add(name, StringType())
-    return schema
+    return split.selectExpr(*_origin(split), *fields)
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -67,7 +59,8 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     def name_if_bad(value: Column, name: Column) -> Column:
         return F.when(name.isNotNull() & value.isNotNull() & parse_integer(value).isNull(), name)
 
-    integer_names = constant([field.name if field.dataType == LongType() else None for field in schema], "array<string>")
+    names = [field.name if field.dataType == LongType() else None for field in schema]
+    integer_names = constant(names, "array<string>")
     first_bad = F.get(F.array_compact(F.zip_with("fields", integer_names, name_if_bad)), 0)
     complete = F.size("fields") == len(schema)
     checked = _with_column_once(split_lines(lines), "column_name", F.when(complete, first_bad))
@@ -82,8 +75,8 @@ def good_records(checked: DataFrame, schema: StructType) -> DataFrame:
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines that failed :func:`check_lines`, unchanged, with what is wrong with them."""
-    origin = [name for name in checked.columns if name not in _NOT_ORIGIN]
-    return checked.where("reason IS NOT NULL").select(*origin, "reason", "field_count", "column_name", "line_text")
+    bad = checked.where("reason IS NOT NULL")
+    return bad.select(*_origin(checked), "reason", "field_count", "column_name", "line_text")
 
 
 def find_bad_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -94,13 +87,14 @@ def find_bad_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def complete_records(lines: DataFrame, names: Sequence[str], null_marks: Sequence[str] = LANDING_NULLS) -> DataFrame:
     """The lines that have exactly one field per name, as text columns. Their values are not checked."""
-    return bind_fields(split_lines(lines, null_marks).where(F.size("fields") == len(names)), text_schema(names))
+    return bind_fields(split_lines(lines, null_marks).where(F.size("fields") == len(names)), _text_schema(names))
 
 
 def records_by_header(lines: DataFrame, default_names: Sequence[str] = ()) -> DataFrame:
     """Every non-empty data line as text columns named after the header; surplus fields are ignored."""
     names = header_names(lines) or default_names
-    return bind_fields(split_lines(data_lines(lines, skip_empty=True), MISSING_MARKS, trim=False), text_schema(names))
+    require_usable_names([*_origin(lines), *names])
+    return bind_fields(split_lines(data_lines(lines, skip_empty=True), MISSING_MARKS, trim=False), _text_schema(names))
 
 
 def header_names(lines: DataFrame) -> list[str]:
@@ -155,6 +149,15 @@ def infer_schemas(lines: DataFrame, file_key: Sequence[str], null_marks: Sequenc
     )
 
 
+def _origin(lines: DataFrame) -> list[str]:
+    """The columns that tell where a line is from."""
+    return [name for name in lines.columns if name not in _NOT_ORIGIN]
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a one-row generator, so that Catalyst does not copy it into every filter on it."""
     return df.withColumn(name, F.explode(F.array(value)))

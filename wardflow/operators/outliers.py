@@ -1,4 +1,4 @@
-"""Tukey's rule: a value is an outlier when it lies strictly more than 1.5 interquartile ranges outside the quartiles."""
+"""Tukey's rule: an outlier lies strictly more than 1.5 interquartile ranges outside the quartiles."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -26,7 +26,8 @@ def with_fences(column_quartiles: DataFrame, whisker: float = WHISKER) -> DataFr
     """Add ``iqr``, ``lower_fence`` and ``upper_fence`` to a table with exact or estimated ``q1`` and ``q3``."""
     q1, q3 = F.col("q1"), F.col("q3")
     iqr = q3 - q1
-    return column_quartiles.withColumns({"iqr": iqr, "lower_fence": q1 - whisker * iqr, "upper_fence": q3 + whisker * iqr})
+    reach = whisker * iqr
+    return column_quartiles.withColumns({"iqr": iqr, "lower_fence": q1 - reach, "upper_fence": q3 + reach})
 
 
 def learn_fences(df: DataFrame, columns: Sequence[str], whisker: float = WHISKER) -> dict[str, Fence]:

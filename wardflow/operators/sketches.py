@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import quoted
+from wardflow.functions.columns import constant, quoted
 from wardflow.operators.frames import cells, column_list, union_all
 
 # The rank of an estimated quantile is off by at most the row count divided by this.
@@ -16,16 +16,14 @@ REGISTER_BITS = 14
 
 
 def in_few_tasks(df: DataFrame) -> DataFrame:
-    """A few long tasks per core. Every task sends a sketch to be merged, so their number must not grow with the data."""
+    """A few long tasks per core. Each sends a sketch to be merged, so their number must not grow with the data."""
     return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its exact ``non_null_count`` and estimates ``q1`` and ``q3``."""
     estimates = F.percentile_approx(F.col("value").cast("double"), [0.25, 0.75], QUANTILE_ACCURACY)
-    return _by_column(df, columns).agg(
-        F.count("value").alias("non_null_count"), estimates[0].alias("q1"), estimates[1].alias("q3")
-    )
+    return _by_column(df, columns, estimates[0].alias("q1"), estimates[1].alias("q3"))
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,9 +33,7 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     hashes = df.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns)))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", REGISTER_BITS))
-    return _by_column(hashes, columns).agg(
-        F.count("value").alias("non_null_count"), F.least(estimate, F.count("value")).alias("distinct_estimate")
-    )
+    return _by_column(hashes, columns, F.least(estimate, F.count("value")).alias("distinct_estimate"))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -60,6 +56,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     return counts.where(F.col("value").isNotNull() & (F.col("row_count") / F.col("total_rows") >= min_share))
 
 
-def _by_column(df: DataFrame, columns: Sequence[str]) -> GroupedData:
+def _by_column(df: DataFrame, columns: Sequence[str], *estimates: Column) -> DataFrame:
+    """One row per column, in their order. Grouping cells lets each column's sketches be merged in a task of its own."""
     values = union_all([cells(in_few_tasks(df), columns), column_list(df.sparkSession, columns)])
-    return values.groupBy("column_name")
+    report = values.groupBy("column_name").agg(F.count("value").alias("non_null_count"), *estimates)
+    place = F.array_position(constant(list(columns), "array<string>"), F.col("column_name"))
+    return report.repartition(1).sortWithinPartitions(place)

@@ -17,7 +17,7 @@ from wardflow.operators.encounters import (
     model_ready,
 )
 from wardflow.operators.frames import small_table
-from wardflow.operators.outliers import ANY_FLAG, flag_names, flag_outliers, learn_fences, outlier_summary
+from wardflow.operators.outliers import ANY_FLAG, flag_names, flag_outliers, learn_fences
 from wardflow.schema import (
     CODES,
     ENCOUNTER_ID,
@@ -119,7 +119,7 @@ def cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
         clean_hospital_quality: landing.data_lines(inputs.hospital_lines(spark, data_dir), skip_empty=True),
     }
 
-    def run(job, records: DataFrame) -> dict:
+    def run(job: Callable[..., DataFrame], records: DataFrame) -> dict:
         written = job(spark, data_dir, root)
         return {
             "job_name": job.__name__,
@@ -162,7 +162,7 @@ def _flag_for_analysis(raw: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
 
 
 def _export(warehouse: Warehouse, df: DataFrame, name: str, figures: Callable[[], dict]) -> DataFrame:
-    """Export ``df`` while its ``figures`` are computed. They read a few columns of the input, not the wide CSV files."""
+    """Export ``df`` while its ``figures`` are computed, from a few input columns instead of the wide CSV files."""
     written, report = concurrently(warehouse.spark, [partial(warehouse.export_csv, df, name), figures])
     warehouse.report(name, **report)
     return written

@@ -60,10 +60,13 @@ CLEANING_RUN = f"""
     UNION ALL SELECT 'clean_hospital_quality', count(*), count(*), 11 FROM ({CLEAN_HOSPITAL_QUALITY})
 """
 
-_MISSING_CELLS = "SELECT '@' AS column_name, count(*) FILTER (coalesce(@::TEXT, '') IN ('', '?')) AS n, count(*) AS total"
+_MISSING_CELLS = """
+    SELECT '@' AS column_name, count(*) FILTER (coalesce(@::TEXT, '') IN ('', '?')) AS n, count(*) AS total
+    FROM encounters
+"""
 
 DROP_SPARSE_COLUMNS = f"""
     SELECT column_name, n AS missing_count, n / nullif(total, 0) AS missing_fraction,
         5 * n > 2 * total AND column_name NOT IN {LAB_RESULTS} AS dropped
-    FROM ({sql.union(_MISSING_CELLS + " FROM encounters", FIELDS)})
+    FROM ({sql.union(_MISSING_CELLS, FIELDS)})
 """

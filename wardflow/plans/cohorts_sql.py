@@ -26,6 +26,7 @@ READMISSION_BY_COHORT = f"""
 REPEAT_PATIENTS = f"""
     SELECT patient_nbr, {_COUNTS}, TRY_CAST(sum(time_in_hospital) AS BIGINT) AS total_days,
         median(time_in_hospital::DOUBLE) AS median_days,
-        first(encounter_id ORDER BY row_id) AS first_encounter_id, last(encounter_id ORDER BY row_id) AS last_encounter_id
+        first(encounter_id ORDER BY row_id) AS first_encounter_id,
+        last(encounter_id ORDER BY row_id) AS last_encounter_id
     FROM {_STAYS} WHERE patient_nbr IS NOT NULL GROUP BY patient_nbr HAVING count(*) > 1
 """

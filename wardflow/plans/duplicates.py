@@ -72,13 +72,13 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     encounter, first_row = Window.partitionBy(ENCOUNTER_ID), F.col("first_row")
-    judged = kinds.withColumns(
+    placed = kinds.withColumns(
         {
             "in_analytics": first_row.eqNullSafe(F.min(F.when(F.col("staged"), first_row)).over(encounter)),
             "in_model_ready": first_row == F.min(first_row).over(encounter),
         }
     )
-    first_and_rest = judged.selectExpr(
+    first_and_rest = placed.selectExpr(
         "in_basic",
         """stack(2, in_analytics, in_model_ready, 1L, first_label, false, false, rows - 1, labels - first_label)
            AS (in_analytics, in_model_ready, rows, labels)""",

@@ -1,4 +1,4 @@
-"""Jobs that judge the models in the score log. Rows without a score or a known outcome take no part."""
+"""Jobs that evaluate the models in the score log. Rows without a score or a known outcome take no part."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,4 +86,4 @@ def metrics_by_subgroup(spark: SparkSession, data_dir: str, threshold: float = D
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.judgeable(inputs.risk_scores(spark, data_dir))
+    return evaluation.evaluable(inputs.risk_scores(spark, data_dir))

@@ -4,7 +4,7 @@ from wardflow.plans import shared_sql as sql
 from wardflow.plans.profiling_sql import NUMBER_SUMMARY
 
 
-def _judged(scores: str, by: str) -> str:
+def _evaluated(scores: str, by: str) -> str:
     """Counts, metrics and AUC per group. The AUC is taken from the mid-ranks of the positives."""
     return f"""(
         SELECT *, {sql.METRICS}, (mean_rank - (fn + tp + 1) / 2) / nullif(tn + fp, 0) AS auc
@@ -19,7 +19,7 @@ def _judged(scores: str, by: str) -> str:
     )"""
 
 
-_MODELS = _judged(sql.SCORES, "model_name")
+_MODELS = _evaluated(sql.SCORES, "model_name")
 _RESULTS = 'tn, fp, fn, tp, accuracy, "precision", recall, f1'
 _SWEEP = f"""(
     SELECT *, {sql.METRICS} FROM (
@@ -88,5 +88,5 @@ _WITH_TRAITS = f"""(
 
 METRICS_BY_SUBGROUP = f"""
     SELECT model_name, race, gender, tn, fp, fn, tp, "precision", recall, auc
-    FROM {_judged(_WITH_TRAITS, "model_name, race, gender")}
+    FROM {_evaluated(_WITH_TRAITS, "model_name, race, gender")}
 """

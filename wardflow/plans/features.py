@@ -35,7 +35,8 @@ def diagnosis_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each record's earlier visits, plainly and with stays counting double."""
-    return features.with_visit_features(encounters(spark, data_dir).select(ROW_ID, *EARLIER_VISITS)).drop(*EARLIER_VISITS)
+    visits = encounters(spark, data_dir).select(ROW_ID, *EARLIER_VISITS)
+    return features.with_visit_features(visits).drop(*EARLIER_VISITS)
 
 
 def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +116,12 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn one indicator per text value from the extract, and list those that each later message sets."""
     vocabulary = Vocabulary.learn(_tidy_extract(spark, data_dir), TEXT_PREDICTORS)
     codes = vocabulary.encode(tidy_strings(distinct_messages(encounter_feed(spark, data_dir))))
-    return codes.select(MESSAGE_ID, F.lit(vocabulary.width).alias("width"), vocabulary.indicator_positions().alias("active"))
+    width, active = F.lit(vocabulary.width), vocabulary.indicator_positions()
+    return codes.select(MESSAGE_ID, width.alias("width"), active.alias("active"))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the text values in the feed that the extract lacks. Models ignore them, so many mean it is time to retrain."""
+    """List the text values in the feed that the extract lacks. Models ignore them, so many call for retraining."""
     arriving = value_counts(tidy_strings(distinct_messages(encounter_feed(spark, data_dir))), TEXT_PREDICTORS)
     known = value_counts(_tidy_extract(spark, data_dir), TEXT_PREDICTORS)
     unseen = arriving.where("value IS NOT NULL").join(known, ["column_name", "value"], "left_anti")

@@ -27,7 +27,7 @@ def staging_clean(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def staging_first_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the staging table by its light form, which shows the placeholders and padding that the full form hides."""
+    """Replace the staging table by its light form, which keeps the placeholders and padding of the source visible."""
     return publish_staging(stage_lightly(inputs.encounters(spark, data_dir)), Warehouse(spark, output_dir))
 
 
@@ -66,7 +66,8 @@ def publish_analytics(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Flag outliers among all staged rows, repeats included, and only then keep the first row of each encounter."""
     flagged = warehouse.replace_table(flag_outliers(staged, learn_fences(staged, MEASURES)), STAGING, OUTLIER_TABLE)
     unique = first_records(flagged, order_by=[name for name in _ORIGIN if name in flagged.columns])
-    published = warehouse.replace_table(unique, ANALYTICS, ANALYTICS_TABLE, check=partial(require_unique, key=ENCOUNTER_ID))
+    no_repeats = partial(require_unique, key=ENCOUNTER_ID)
+    published = warehouse.replace_table(unique, ANALYTICS, ANALYTICS_TABLE, check=no_repeats)
     flagged_rows, staged_rows = outlier_summary(flagged).first()
     warehouse.report(ANALYTICS_TABLE, flagged_rows=flagged_rows, staged_rows=staged_rows, final_rows=published.count())
     return published

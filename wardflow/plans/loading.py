@@ -39,7 +39,8 @@ def load_batches(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.count("*").alias("bad_lines"), F.min(F.struct("file_name", "line_no", "reason")).alias("first_bad_line")
     )
     refused = warehouse.replace_table(summary, QUARANTINE, "refused_batches")
-    warehouse.report("strict_load", refused_batches=refused.count(), listed_in=warehouse.current(QUARANTINE, "refused_batches"))
+    listing = warehouse.current(QUARANTINE, "refused_batches")
+    warehouse.report("strict_load", refused_batches=refused.count(), listed_in=listing)
 
     accepted = join_lookup(spread(lines, "line_no"), refused.select("batch_id"), "batch_id", "left_anti")
     return warehouse.replace_table(landing.bind_fields(landing.split_lines(accepted), RECORD_SCHEMA), RAW, RAW_TABLE)

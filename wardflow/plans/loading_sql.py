@@ -14,18 +14,23 @@ LOAD_REJECTS = f"""
     FROM {sql.CHECKED_LINES} WHERE reason IS NOT NULL
 """
 
-STRICT_LOAD = f"SELECT {sql.TYPED_RECORD} FROM {sql.CHECKED_LINES} QUALIFY count(reason) OVER (PARTITION BY batch_id) = 0"
+STRICT_LOAD = f"""
+    SELECT {sql.TYPED_RECORD} FROM {sql.CHECKED_LINES} QUALIFY count(reason) OVER (PARTITION BY batch_id) = 0
+"""
 
 COERCED_MEASURES = sql.each(sql.decimal("trim(@, ' ')") + " AS @", MEASURES)
 
-COERCE_NUMERIC = f"SELECT batch_id, file_name, line_no, {COERCED_MEASURES} FROM {sql.LANDED_TEXT} WHERE field_count = 50"
+COERCE_NUMERIC = f"""
+    SELECT batch_id, file_name, line_no, {COERCED_MEASURES} FROM {sql.LANDED_TEXT} WHERE field_count = 50
+"""
 
 CSV_SCHEMA_INFERENCE = f"""
     WITH cells AS (
         SELECT file_name, line_no, unnest(fields) AS field, generate_subscripts(fields, 1)::INT AS ordinal
         FROM {sql.split("hospital_lines", "f")}
     ), known AS (
-        SELECT file_name, ordinal, trim(field, ' ') AS v FROM cells WHERE line_no <> 1 AND {sql.unmarked("field")} NOT NULL
+        SELECT file_name, ordinal, trim(field, ' ') AS v
+        FROM cells WHERE line_no <> 1 AND {sql.unmarked("field")} IS NOT NULL
     )
     SELECT file_name, ordinal, field AS header_text,
         regexp_replace(replace(lower({sql.strip("field")}), ' ', '_'), '[^a-z0-9_]', '', 'g') AS column_name,

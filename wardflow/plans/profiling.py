@@ -38,7 +38,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentinel_counts(spark: SparkSession, data_dir: str, count: int = WORST_COLUMNS) -> DataFrame:
     """Rank the fields by how often they hold the placeholder ``?``."""
-    return profiling.top_columns(profiling.sentinel_counts(encounters(spark, data_dir), FIELDS), "sentinel_count", count)
+    counts = profiling.sentinel_counts(encounters(spark, data_dir), FIELDS)
+    return profiling.top_columns(counts, "sentinel_count", count)
 
 
 def null_counts(spark: SparkSession, data_dir: str, count: int = WORST_COLUMNS) -> DataFrame:

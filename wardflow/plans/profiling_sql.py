@@ -8,7 +8,9 @@ NUMBER_SUMMARY = """
     avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min_value, quantile_cont(v, 0.25) AS q1,
     quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max_value
 """
-_NUMBERS = f"SELECT '@' AS column_name, count(v) AS non_null_count, {NUMBER_SUMMARY} FROM (SELECT @::DOUBLE AS v FROM t)"
+_NUMBERS = f"""
+    SELECT '@' AS column_name, count(v) AS non_null_count, {NUMBER_SUMMARY} FROM (SELECT @::DOUBLE AS v FROM t)
+"""
 _TEXT = """
     SELECT '@' AS column_name, coalesce(sum(n), 0)::BIGINT AS non_null_count, count(*) AS distinct_count,
         first(v ORDER BY n DESC, v) AS top_value, max(n) AS top_count
@@ -38,7 +40,8 @@ SCHEMA_PROFILE = f"""
 
 DESCRIBE_ALL = f"""
     WITH t AS (SELECT * FROM encounters)
-    SELECT * FROM ({sql.union(_TEXT, TEXT_FIELDS)}) UNION ALL BY NAME SELECT * FROM ({sql.union(_NUMBERS, INTEGER_FIELDS)})
+    SELECT * FROM ({sql.union(_TEXT, TEXT_FIELDS)})
+    UNION ALL BY NAME SELECT * FROM ({sql.union(_NUMBERS, INTEGER_FIELDS)})
 """
 
 DESCRIBE_NUMERIC = f"WITH t AS {sql.FIRST_RECORDS} {sql.union(_NUMBERS, MEASURES)}"

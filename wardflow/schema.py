@@ -121,7 +121,9 @@ HOSPITAL_FIELDS = (
     "period_end",
 )
 
-RECORD_SCHEMA = StructType([StructField(name, LongType() if name in INTEGER_FIELDS else StringType()) for name in FIELDS])
+RECORD_SCHEMA = StructType(
+    [StructField(name, LongType() if name in INTEGER_FIELDS else StringType()) for name in FIELDS]
+)
 
 INPUT_SCHEMAS = {
     "encounters": StructType([StructField(ROW_ID, LongType()), *RECORD_SCHEMA]),

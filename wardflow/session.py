@@ -57,7 +57,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, so that later steps reread it even if executors are lost."""
+    """Compute ``df`` once and keep it in the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -70,7 +70,7 @@ def scratch_table(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a small input among all cores before work that is heavy per row. A large input is left where it lies."""
+    """Share out a small input among all cores before work that is heavy per row. A large input is not moved."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.select(key).rdd.getNumPartitions() * 2 < cores else scan
 

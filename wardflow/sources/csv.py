@@ -42,23 +42,30 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     lines = read_lines(spark, path)
     bad = landing.find_bad_lines(lines, schema).orderBy("file_path", "line_no").first()
     if bad:
-        raise DataQualityError(f"{bad.file_path}, line {bad.line_no}: {bad.reason} ({bad.column_name or bad.field_count})")
+        detail = bad.column_name or bad.field_count
+        raise DataQualityError(f"{bad.file_path}, line {bad.line_no}: {bad.reason} ({detail})")
     return landing.bind_fields(landing.split_lines(lines), schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
-    """Read files that share a header, all columns as text. ``numbered`` adds ``row_id``, the place in file order."""
-    records = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+def read_csv_text(spark: SparkSession, path: str, *, numbered: bool = False, multi_line: bool = True) -> DataFrame:
+    """Read files that share a header, all columns as text. ``numbered`` adds ``row_id``, the place in file order.
+
+    A file whose values may hold line breaks has to be read by one task. Turn ``multi_line`` off to split large files.
+    """
+    records = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
     if not numbered or ROW_ID in records.columns:
         return records
     return _number_records(with_file_position(records), ROW_ID, per_file=False).drop("file_path")
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, null_marks: Sequence[str] = MISSING_MARKS, *, numbered: bool = False
+    spark: SparkSession, path: str, null_marks: Sequence[str] = MISSING_MARKS, **options: bool
 ) -> DataFrame:
-    """Read files of unknown schema. Marks are nulled before types are chosen, so ``N/A`` does not make a column text."""
-    return apply_inferred_types(sentinel_to_null(read_csv_text(spark, path, numbered=numbered), null_marks))
+    """Read files of unknown schema, with the ``options`` of :func:`read_csv_text`.
+
+    Marks are nulled before types are chosen, so ``N/A`` leaves a column numeric.
+    """
+    return apply_inferred_types(sentinel_to_null(read_csv_text(spark, path, **options), null_marks))
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
@@ -68,7 +75,8 @@ def with_file_position(scan: DataFrame) -> DataFrame:
 
 def number_lines(positioned: DataFrame) -> DataFrame:
     """Number the rows of a text scan :func:`with_file_position`, which must not have been shuffled since."""
-    return _number_records(positioned, "line_no", per_file=True).selectExpr("file_path", "line_no", "value AS line_text")
+    numbered = _number_records(positioned, "line_no", per_file=True)
+    return numbered.selectExpr("file_path", "line_no", "value AS line_text")
 
 
 def _number_records(positioned: DataFrame, name: str, *, per_file: bool) -> DataFrame:

@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw extract: ``row_id``, which is the record's place in file order, and the 50 fields, typed but not cleaned."""
+    """The raw extract: ``row_id``, the record's place in file order, and the 50 fields, typed but not cleaned."""
     if has_table(spark, data_dir, "encounters"):
         return read_table(spark, data_dir, "encounters")
     text = sentinel_to_null(_read_csv_by_position(spark, data_dir, "encounters"), MISSING_MARKS)

@@ -5,7 +5,8 @@ readers only see versions with that marker. So a write that fails or is stopped
 running readers are never disturbed, and nothing is renamed or deleted, which matters on object stores. (Overwriting
 in place has none of these properties: Spark drops the old table before it writes the new one.)
 
-A name has one writer at a time.
+A table that a streaming file sink appends to has no versions, as the sink keeps its own commit log. A name has one
+writer at a time.
 """
 
 import json
@@ -45,6 +46,7 @@ MAX_CHANGE_SETS = 16
 _PUBLISHED = "_PUBLISHED"
 _TABLE_NOTE = "_table.json"
 _REPORT = "report.json"
+_FILE_SINK_LOG = "_spark_metadata"
 
 
 class Warehouse:
@@ -119,6 +121,9 @@ class Warehouse:
 
     def table(self, layer: str, name: str, if_absent: StructType | None = None) -> DataFrame:
         """The current content of a table. One that was never written is an error, or empty if given a schema."""
+        if self._storage.exists(f"{self.folder(layer, name)}/{_FILE_SINK_LOG}"):
+            reader = self.spark.read.schema(if_absent) if if_absent else self.spark.read
+            return reader.parquet(self.folder(layer, name))
         if if_absent and not self.versions(layer, name):
             return self.spark.createDataFrame([], if_absent)
         paths = self._live_versions(layer, name)

@@ -90,7 +90,8 @@ def stream_risk_scoring(
     """Score each arriving message with the shallow tree. The first run trains and stores it; later runs reuse it."""
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.versions(MODELS, "stream_tree"):
-        RiskModel.fit(labelled(model_ready(inputs.encounters(spark, data_dir))), fit_tree).publish(warehouse, "stream_tree")
+        rows = labelled(model_ready(inputs.encounters(spark, data_dir)))
+        RiskModel.fit(rows, fit_tree).publish(warehouse, "stream_tree")
     messages = clean_for_models(read_stream(spark, data_dir, "encounter_feed"))
     scored = RiskModel.published(warehouse, "stream_tree").score(messages, [MESSAGE_ID, ENCOUNTER_ID])
     predicted = apply_threshold(once_per_message(scored), strictly_above=True)

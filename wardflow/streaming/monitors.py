@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import count_equal
 from wardflow.operators.encounters import has_usable_diagnoses
-from wardflow.operators.evaluation import apply_threshold, binary_metrics, judgeable
+from wardflow.operators.evaluation import apply_threshold, binary_metrics, evaluable
 from wardflow.schema import ENCOUNTER_ID, MEASURES, MESSAGE_ID, PLACEHOLDER, TEXT_FIELDS
 from wardflow.sources.warehouse import MONITORING, Warehouse
 from wardflow.streaming.messages import once_per_message
@@ -46,7 +46,7 @@ def stream_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Track each model's confusion matrix and metrics per day, so that a model that drifts is noticed."""
-    scores = judgeable(read_stream(spark, data_dir, "risk_scores")).withColumn("scored_day", F.to_date("scored_at"))
+    scores = evaluable(read_stream(spark, data_dir, "risk_scores")).withColumn("scored_day", F.to_date("scored_at"))
     daily = binary_metrics(apply_threshold(scores), ["model_name", "scored_day"])
     return _keep_published(daily, Warehouse(spark, output_dir), "daily_metrics", interval)
 

@@ -37,10 +37,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def append_to_files(rows: DataFrame, warehouse: Warehouse, layer: str, name: str, interval: str | None) -> DataFrame:
-    """Append a stream to a Parquet folder, whose commit log makes each row appear exactly once, and return the table."""
-    spark, folder = warehouse.spark, warehouse.folder(layer, name)
-    _run(rows.writeStream.format("parquet").option("path", folder), warehouse, name, interval)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Append a stream to a Parquet folder, whose commit log shows each row exactly once, and return the table."""
+    _run(rows.writeStream.format("parquet").option("path", warehouse.folder(layer, name)), warehouse, name, interval)
+    return warehouse.table(layer, name, if_absent=rows.schema)
 
 
 def for_each_batch(
