@@ -10,7 +10,7 @@ from wardflow.session import CHECKPOINT_SETTING, concurrently, shared_folder
 
 @pytest.fixture
 def command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda *arguments: cli.main(arguments)
 
 

@@ -9,6 +9,7 @@ from tests.comparison import assert_same_rows
 from wardflow.errors import DataQualityError
 from wardflow.operators import cleaning, evaluation, features, imputation, joins, outliers, quantiles, ranking
 from wardflow.operators.dedup import keep_any
+from wardflow.operators.profiling import value_counts
 
 
 @pytest.fixture
@@ -56,7 +57,7 @@ def test_fills_and_scales(spark):
     rows = zip([1, 2, 3, 4, None], ["b", "a", "b", "a", None], [7] * 5, [None] * 5)
     df = spark.createDataFrame(list(rows), "number int, text string, constant int, blank int")
     assert quantiles.medians(df, ["number", "blank"]) == {"number": 2.5}
-    assert imputation.modes(df, ["text"]) == {"text": "a"}
+    assert imputation.modes(value_counts(df, ["text"])) == {"text": "a"}
     scaled = imputation.standardize(df, imputation.learn_scales(df, ["number", "constant", "blank"]))
     assert tuple(scaled.first()) == pytest.approx((-1.5 / math.sqrt(1.25), "b", 0, None))
 

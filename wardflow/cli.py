@@ -69,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardflow").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(setting.partition("=")[::2] for setting in options.conf))
     result = job(spark, options.data, **parameters)
     if options.output and not stores_its_own:
         result = Warehouse(spark, options.output).replace_table(result, RESULTS, options.job)
@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--data", required=True, metavar="DIR", help="the folder of the input tables")
     common.add_argument("--output", metavar="DIR", help="the warehouse to store tables, models and reports in")
     common.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
+    common.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     common.add_argument(
         "--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a parameter, as JSON"

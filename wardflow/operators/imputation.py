@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import column, quoted
-from wardflow.operators.profiling import describe_text
+from wardflow.operators.profiling import most_frequent
 
 
 class Scale(NamedTuple):
@@ -17,9 +17,9 @@ class Scale(NamedTuple):
     deviation: float
 
 
-def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The most frequent value of each text column that has values; the smallest on a tie."""
-    found = describe_text(df, columns).select("column_name", "top_value").collect()
+def modes(counts: DataFrame) -> dict[str, str]:
+    """From a table of value counts, the most frequent value of each column that has any."""
+    found = counts.groupBy("column_name").agg(most_frequent()).collect()
     return {name: mode for name, mode in found if mode is not None}
 
 

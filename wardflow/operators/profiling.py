@@ -1,8 +1,8 @@
 """Column profiles. Each takes a fixed number of scans, however many columns it covers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import constant, quoted
@@ -63,9 +63,21 @@ def top_columns(profile: DataFrame, metric: str, count: int) -> DataFrame:
     return top_rows(profile, [F.desc(metric), "column_name"], count)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of each ``value``, null included, in columns of one type."""
-    return cells(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+def value_counts(df: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The ``row_count`` of each ``value``, null included, in columns of one type.
+
+    ``clean`` is applied to the distinct values after a first count, which is far cheaper than cleaning every cell.
+    """
+    counts = cells(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    if not clean:
+        return counts
+    cleaned = counts.withColumn("value", clean(F.col("value")))
+    return cleaned.groupBy("column_name", "value").agg(F.sum("row_count").alias("row_count"))
+
+
+def most_frequent() -> Column:
+    """An aggregate over :func:`value_counts`: the most frequent non-null value, the smallest on a tie."""
+    return F.min_by("value", F.when(F.isnotnull("value"), F.struct(F.negative("row_count"), "value")))
 
 
 def rank_by_frequency(counts: DataFrame) -> DataFrame:
@@ -77,11 +89,10 @@ def rank_by_frequency(counts: DataFrame) -> DataFrame:
 def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's counts of values and of distinct values, and its most frequent value, the smallest on a tie."""
     counts = union_all([value_counts(df, columns).where("value IS NOT NULL"), column_list(df.sparkSession, columns)])
-    by_frequency = F.when(F.isnotnull("value"), F.struct(F.negative("row_count"), "value"))
     return counts.groupBy("column_name").agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("non_null_count"),
         F.count("value").alias("distinct_count"),
-        F.min_by("value", by_frequency).alias("top_value"),
+        most_frequent().alias("top_value"),
         F.max("row_count").alias("top_count"),
     )
 

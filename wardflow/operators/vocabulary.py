@@ -4,7 +4,7 @@ Spark ML's ``StringIndexer`` collects every distinct value, however many there a
 values are numbered in code point order as a distributed table, and only columns of a checked size are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import array_of, constant, quoted
 from wardflow.operators.joins import join_lookup
-from wardflow.operators.profiling import value_counts
+from wardflow.operators.profiling import most_frequent, value_counts
 from wardflow.operators.ranking import running_totals
 
 # A column within both limits is looked up in a literal; any other by a join.
@@ -33,11 +33,13 @@ class Vocabulary:
     inline_codes: dict[str, dict[str, int]]
 
     @classmethod
-    def learn(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Learn all ``columns`` in one scan."""
+    def learn(
+        cls, df: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column] | None = None
+    ) -> "Vocabulary":
+        """Learn all ``columns`` in one scan, as they would be after ``clean``."""
         if not columns:
             return cls(df.sparkSession.createDataFrame([], TABLE_SCHEMA), {}, {}, {})
-        counts = value_counts(df, columns).where("value IS NOT NULL")
+        counts = value_counts(df, columns, clean).where("value IS NOT NULL")
         weighed = counts.selectExpr("*", "1 AS entries", "octet_length(value) AS bytes")
         table = running_totals(weighed, ["column_name"], ["value"], ["entries", "bytes"]).selectExpr(
             "column_name",
@@ -55,7 +57,7 @@ class Vocabulary:
         entry = "struct(-row_count AS rarity, value, code)"
         summaries = table.groupBy("column_name").agg(
             F.expr("count(*) AS size"),
-            F.expr(f"min({entry}).value AS mode"),
+            most_frequent().alias("mode"),
             F.expr(f"sort_array(collect_list(if(is_small, {entry}, NULL))) AS entries"),
         )
         sizes, modes, inline_codes = dict.fromkeys(columns, 0), {}, {name: {} for name in columns}

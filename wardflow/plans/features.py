@@ -1,12 +1,15 @@
 """Jobs that prepare encounters for training, one step each, so that any step can be inspected or used elsewhere."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.text import tidy
 from wardflow.models.encoders import MISSING_CATEGORY, FeatureEncoder
 from wardflow.models.risk_model import labelled
 from wardflow.operators import features, imputation, splitting
-from wardflow.operators.cleaning import tidy_strings
+from wardflow.operators.cleaning import map_columns, tidy_strings
 from wardflow.operators.encounters import distinct_messages, first_records, model_ready
 from wardflow.operators.features import LABEL, LEVELLED_DRUGS
 from wardflow.operators.profiling import value_counts
@@ -102,19 +105,23 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing values of each text predictor with its most frequent value."""
-    texts = _tidy_extract(spark, data_dir)
-    return texts.fillna(imputation.modes(texts, TEXT_PREDICTORS))
+    raw = encounters(spark, data_dir)
+    return _cleaned_texts(raw, tidy).fillna(imputation.modes(value_counts(raw, TEXT_PREDICTORS, tidy)))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each text predictor by the sorted position of its value, with missing as a value of its own."""
-    texts = _tidy_extract(spark, data_dir).fillna(MISSING_CATEGORY)
-    return Vocabulary.learn(texts, TEXT_PREDICTORS).encode(texts)
+
+    def category(text: Column) -> Column:
+        return F.coalesce(tidy(text), F.lit(MISSING_CATEGORY))
+
+    raw = encounters(spark, data_dir)
+    return Vocabulary.learn(raw, TEXT_PREDICTORS, category).encode(_cleaned_texts(raw, category))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn one indicator per text value from the extract, and list those that each later message sets."""
-    vocabulary = Vocabulary.learn(_tidy_extract(spark, data_dir), TEXT_PREDICTORS)
+    vocabulary = Vocabulary.learn(encounters(spark, data_dir), TEXT_PREDICTORS, tidy)
     codes = vocabulary.encode(tidy_strings(distinct_messages(encounter_feed(spark, data_dir))))
     width, active = F.lit(vocabulary.width), vocabulary.indicator_positions()
     return codes.select(MESSAGE_ID, width.alias("width"), active.alias("active"))
@@ -122,8 +129,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the text values in the feed that the extract lacks. Models ignore them, so many call for retraining."""
-    arriving = value_counts(tidy_strings(distinct_messages(encounter_feed(spark, data_dir))), TEXT_PREDICTORS)
-    known = value_counts(_tidy_extract(spark, data_dir), TEXT_PREDICTORS)
+    arriving = value_counts(distinct_messages(encounter_feed(spark, data_dir)), TEXT_PREDICTORS, tidy)
+    known = value_counts(encounters(spark, data_dir), TEXT_PREDICTORS, tidy)
     unseen = arriving.where("value IS NOT NULL").join(known, ["column_name", "value"], "left_anti")
     return unseen.toDF("column_name", "category", "messages")
 
@@ -145,5 +152,5 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_records(features.with_label(encounters(spark, data_dir))).select(ROW_ID, LABEL)
 
 
-def _tidy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tidy_strings(spread(encounters(spark, data_dir), ROW_ID).selectExpr(ROW_ID, *TEXT_PREDICTORS))
+def _cleaned_texts(raw: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
+    return map_columns(spread(raw, ROW_ID).selectExpr(ROW_ID, *TEXT_PREDICTORS), TEXT_PREDICTORS, clean)

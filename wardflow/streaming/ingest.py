@@ -11,6 +11,7 @@ from wardflow.operators.encounters import clean_for_models, has_diagnoses, model
 from wardflow.operators.evaluation import apply_threshold
 from wardflow.operators.outliers import flag_outliers, learn_fences
 from wardflow.schema import ENCOUNTER_ID, FIELDS, INPUT_SCHEMAS, MEASURES, MESSAGE_ID, RECORD_SCHEMA
+from wardflow.session import spread
 from wardflow.sources import inputs
 from wardflow.sources.csv import number_lines, with_file_position
 from wardflow.sources.warehouse import CURRENT, MODELS, QUARANTINE, SCORES, Warehouse
@@ -31,12 +32,9 @@ def stream_landing_ingest(
 
     def store(batch: DataFrame, micro_batch: int) -> None:
         lines = batch if numbered else inputs.as_landing_lines(number_lines(batch))
-        checked = landing.check_lines(lines, RECORD_SCHEMA).persist()
-        try:
-            warehouse.append(landing.good_records(checked, RECORD_SCHEMA), CURRENT, "landed_encounters", micro_batch)
-            warehouse.append(landing.bad_lines(checked), QUARANTINE, "landed_lines", micro_batch)
-        finally:
-            checked.unpersist()
+        good = landing.good_records(landing.check_lines(spread(lines, "line_no"), RECORD_SCHEMA), RECORD_SCHEMA)
+        warehouse.append(good, CURRENT, "landed_encounters", micro_batch)
+        warehouse.append(landing.find_bad_lines(lines, RECORD_SCHEMA), QUARANTINE, "landed_lines", micro_batch)
 
     for_each_batch(arrivals, warehouse, "landed_encounters", store, "append", interval)
     schema = StructType([*INPUT_SCHEMAS["landing_lines"][:-1], *RECORD_SCHEMA])
