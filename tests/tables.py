@@ -19,6 +19,7 @@ ODD_TEXT = [
     *(None, "", " ", "\t", "?", " ? ", "?\xa0", "None", "NULL", " NULL ", "nan", "Missing", "#", "\\", "\\N"),
     *('say "no", twice', '"', '""', "two\nlines", "old\rend", "both\r\nends", "tail\n", "x" * 6000),
     *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "\N{IDEOGRAPHIC SPACE}wide\N{EM SPACE}"),
+    *("nul\x00", "\x00", "\N{BYTE ORDER MARK}a", "\x1a", "a\N{LINE SEPARATOR}b\x85"),
     *("\N{FULLWIDTH TILDE}", "\N{HOSPITAL}"),
 ]
 USUAL_TEXT = {

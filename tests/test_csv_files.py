@@ -1,6 +1,7 @@
 """Reading and writing real CSV files."""
 
 import csv
+import itertools
 from pathlib import Path
 
 import pytest
@@ -24,7 +25,8 @@ def tiny_splits(spark):
 
 
 def test_an_export_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
-    rows = [(text or None, number, text or None) for number, text in enumerate(tables.ODD_TEXT)] + [(None, None, None)]
+    texts = tables.ODD_TEXT + ["".join(triple) for triple in itertools.product('a ,"\\\r\n\t#\x00', repeat=3)]
+    rows = [(text or None, number, text or None) for number, text in enumerate(texts)] + [(None, None, None)]
     df = spark.createDataFrame(rows, "first string, number bigint, last string")
     write_csv(df, str(tmp_path / "out"))
     assert_same_rows(read_export(spark, str(tmp_path / "out"), df.schema).collect(), rows)

@@ -74,6 +74,11 @@ def test_white_space_is_the_unicode_property(spark):
     assert found[characters] == text.WHITE_SPACE
 
 
+def test_missing_text_is_what_tidying_nulls(spark):
+    values = [*ODD_TEXT, *text.WHITE_SPACE, "~ ", "!", "\x00"]
+    assert apply(spark, text.is_missing, values) == apply(spark, lambda value: text.tidy(value).isNull(), values)
+
+
 def test_names_are_normalised_alike_in_columns_and_in_schemas(spark):
     headers = [" Site ID ", "Score (%)", "Sample  Size", "\N{KELVIN SIGN}elvin", *filter(None, ODD_TEXT)]
     assert apply(spark, text.normalized_name, headers) == {header: text.normalize_name(header) for header in headers}

@@ -27,3 +27,21 @@ def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward_data
 def test_vocabularies_too_large_to_collect_give_the_same_result(spark, small_data, monkeypatch, name):
     monkeypatch.setattr(vocabulary, "MAX_INLINE_VALUES", 100)
     assert_matches_sql(JOBS[name](spark, small_data), small_data, statement_of(JOBS[name]))
+
+
+def lose_executor(spark) -> None:
+    """Drop what a lost executor takes with it: its shuffle output and its cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@pytest.mark.parametrize("name", ["metrics_by_subgroup", "describe_scores", "dedup_by_key"])
+def test_a_result_is_recomputed_alike_after_an_executor_is_lost(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    result = JOBS[name](spark, awkward_data)
+    for _ in range(2):
+        lose_executor(spark)
+        assert_matches_sql(result, awkward_data, statement_of(JOBS[name]))

@@ -62,6 +62,11 @@ def test_fills_and_scales(spark):
     assert tuple(scaled.first()) == pytest.approx((-1.5 / math.sqrt(1.25), "b", 0, None))
 
 
+def test_a_constant_column_scales_to_zero_despite_rounding(spark):
+    df = spark.range(1001, numPartitions=7).selectExpr("0.1D AS tenth", "0.7D AS more", "1234567890123456789 AS huge")
+    assert imputation.standardize(df, imputation.learn_scales(df, df.columns)).distinct().collect() == [(0, 0, 0)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)

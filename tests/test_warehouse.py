@@ -42,7 +42,7 @@ def test_upserts_agree_with_a_dict_before_and_after_compaction(spark, warehouse,
         warehouse.upsert(spark.createDataFrame(list(changes.items()), "k int, step int"), "current", "t", "k")
         expected |= changes
         assert_same_rows(warehouse.table("current", "t").collect(), expected.items())
-    assert len(warehouse.superseded("current", "t")) == 3
+    assert warehouse.superseded("current", "t") == warehouse.versions("current", "t")[:4]
 
 
 def test_a_replayed_micro_batch_is_appended_once(spark, warehouse):

@@ -26,7 +26,7 @@ def array_of(names: Iterable[str], element_type: str) -> Column:
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or dict as one literal. ``F.lit`` would make a call into the JVM and a plan node for every element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

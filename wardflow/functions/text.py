@@ -37,6 +37,11 @@ def tidy(text: Column, marks: Sequence[str] = (PLACEHOLDER,)) -> Column:
     return F.nullif(strip(null_if_in(text, marks)), F.lit(""))
 
 
+def is_missing(text: Column) -> Column:
+    """Whether :func:`tidy` would give null. Text that starts with a visible ASCII character need not be stripped."""
+    return text.isNull() | (text == PLACEHOLDER) | (~text.between("!", "~") & (strip(text) == ""))
+
+
 def clean_category(text: Column, default: str, marks: Sequence[str] = ("", PLACEHOLDER)) -> Column:
     """Trim spaces, then put ``default`` in place of null and of any of ``marks``."""
     return F.coalesce(null_if_in(F.trim(text), marks), F.lit(default))

@@ -1,4 +1,7 @@
-"""The label, the predictors and the features derived from them. A feature whose inputs are absent is skipped."""
+"""The label, the predictors and the features derived from them.
+
+Features are derived from text that is already stripped. A feature whose inputs are absent is skipped.
+"""
 
 from collections.abc import Sequence
 
@@ -16,7 +19,7 @@ from wardflow.functions.clinical import (
 )
 from wardflow.functions.columns import count_equal
 from wardflow.functions.numbers import parse_decimal, widened
-from wardflow.operators.cleaning import map_columns, strip_strings
+from wardflow.operators.cleaning import map_columns
 from wardflow.operators.encounters import early_readmission
 from wardflow.schema import DIAGNOSES, EARLIER_VISITS, IDS, LINE_ORIGIN, MESSAGE_ID, OUTCOME, ROW_ID, TARGET
 
@@ -59,7 +62,7 @@ def with_diagnosis_groups(df: DataFrame, columns: Sequence[str] = DIAGNOSES) ->
     """Replace the diagnosis codes, which have hundreds of values, by ``<column>_group``, which has nine."""
     if not set(columns) <= set(df.columns):
         return df
-    numbers = map_columns(strip_strings(df, columns), columns, lambda code: parse_decimal(code.cast("string")))
+    numbers = map_columns(df, columns, lambda code: parse_decimal(code.cast("string")))
     return numbers.withColumns({f"{name}_group": diagnosis_group(F.col(name)) for name in columns}).drop(*columns)
 
 
@@ -81,7 +84,7 @@ def with_medication_features(df: DataFrame) -> DataFrame:
     drugs = [name for name in LEVELLED_DRUGS if name in df.columns]
     if not drugs:
         return df
-    levels = map_columns(strip_strings(df, drugs), drugs, dose_level)
+    levels = map_columns(df, drugs, dose_level)
     return levels.withColumn("num_med_changes", count_equal(drugs, DOSE_CHANGED))
 
 

@@ -33,7 +33,9 @@ def learn_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The scale of each column, from one scan. Spark ML's scaler would use the sample deviation."""
     if not columns:
         return {}
-    row = df.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in map(column, columns))).first()
+    # Rounding can leave a constant column with a tiny deviation, which would blow its z-scores up.
+    moments = "array(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), 0))"
+    row = df.selectExpr(*(moments.format(quoted(name)) for name in columns)).first()
     return {name: Scale(mean or 0.0, deviation or 0.0) for name, (mean, deviation) in zip(columns, row)}
 
 

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clinical import total_visits
 from wardflow.functions.numbers import range_midpoint, widened
-from wardflow.operators.cleaning import tidy_strings
+from wardflow.operators.cleaning import strip_strings, tidy_strings
 from wardflow.operators.encounters import first_records
-from wardflow.operators.features import LABEL, with_diagnosis_groups, with_label, with_medication_features
+from wardflow.operators.features import (
+    LABEL,
+    LEVELLED_DRUGS,
+    with_diagnosis_groups,
+    with_label,
+    with_medication_features,
+)
 from wardflow.operators.quantiles import distribution, quantile
 from wardflow.schema import EARLIER_VISITS, ENCOUNTER_ID, MISSING_MARKS, PATIENT_ID, ROW_ID
 from wardflow.sources import inputs
@@ -26,9 +32,10 @@ def readmission_by_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare readmission, earlier visits and dose changes across primary diagnosis groups and ages."""
-    records = with_medication_features(with_label(inputs.encounters(spark, data_dir)))
+    records = with_medication_features(strip_strings(with_label(inputs.encounters(spark, data_dir)), LEVELLED_DRUGS))
     visits = total_visits(*(F.col(name).cast("double") for name in EARLIER_VISITS))
-    stays = with_diagnosis_groups(first_records(records.withColumn("visits", visits)), ["diag_1"])
+    stays = first_records(records.withColumn("visits", visits))
+    stays = with_diagnosis_groups(strip_strings(stays, ["diag_1"]), ["diag_1"])
     return stays.groupBy("diag_1_group", range_midpoint(F.col("age")).alias("age_midpoint")).agg(
         *_readmission_figures(),
         F.avg("visits").alias("mean_total_visits"),

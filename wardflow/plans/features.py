@@ -9,7 +9,7 @@ from wardflow.functions.text import tidy
 from wardflow.models.encoders import MISSING_CATEGORY, FeatureEncoder
 from wardflow.models.risk_model import labelled
 from wardflow.operators import features, imputation, splitting
-from wardflow.operators.cleaning import map_columns, tidy_strings
+from wardflow.operators.cleaning import map_columns, strip_strings, tidy_strings
 from wardflow.operators.encounters import distinct_messages, first_records, model_ready
 from wardflow.operators.features import LABEL, LEVELLED_DRUGS
 from wardflow.operators.profiling import value_counts
@@ -33,7 +33,7 @@ POSITIVE_WEIGHT_FACTORS = {"positive_weight_low": 0.5, "positive_weight": 1.0, "
 
 def diagnosis_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the three diagnosis codes of every record to clinical groups."""
-    return features.with_diagnosis_groups(encounters(spark, data_dir).select(ROW_ID, *DIAGNOSES))
+    return features.with_diagnosis_groups(strip_strings(encounters(spark, data_dir).select(ROW_ID, *DIAGNOSES)))
 
 
 def visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the ten most used drugs into dose levels, and count each record's dose changes."""
-    return features.with_medication_features(encounters(spark, data_dir).select(ROW_ID, *LEVELLED_DRUGS))
+    return features.with_medication_features(strip_strings(encounters(spark, data_dir).select(ROW_ID, *LEVELLED_DRUGS)))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """Jobs that describe the columns of the extract: types, missing values, distributions and outliers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow.functions.columns import array_of
+from wardflow.functions.text import is_missing
 from wardflow.operators import outliers, profiling, quantiles, sketches
-from wardflow.operators.encounters import (
-    clean_for_models,
-    first_records,
-    has_diagnoses,
-    has_usable_diagnoses,
-    staged_categories,
-)
-from wardflow.schema import ENCOUNTER_ID, FIELDS, MEASURES, ROW_ID, TEXT_FIELDS
+from wardflow.operators.encounters import first_records, has_diagnoses, has_usable_diagnoses, staged_categories
+from wardflow.schema import FIELDS, INTEGER_FIELDS, MEASURES, ROW_ID, TEXT_FIELDS
 from wardflow.sources.inputs import encounters
 
 WORST_COLUMNS = 30
@@ -50,12 +47,13 @@ def null_counts(spark: SparkSession, data_dir: str, count: int = WORST_COLUMNS)
 def missing_rates(spark: SparkSession, data_dir: str, count: int = WORST_COLUMNS) -> DataFrame:
     """Rank the fields by the share of values that the models will have to fill in.
 
-    Only one bit per field goes through the deduplication, instead of the whole record.
+    Only one bit per text field goes through the deduplication, instead of the text.
     """
-    bits = " | ".join(f"if({name} IS NULL, 0L, {1 << place}L)" for place, name in enumerate(FIELDS))
-    packed = clean_for_models(encounters(spark, data_dir)).selectExpr(ROW_ID, ENCOUNTER_ID, f"{bits} AS present")
-    unpacked = [f"nullif(getbit(present, {place}), 0) AS {name}" for place, name in enumerate(FIELDS)]
-    rates = profiling.missing_rates(first_records(packed).selectExpr(*unpacked), FIELDS)
+    texts = array_of(reversed(TEXT_FIELDS), "string")
+    bits = F.aggregate(texts, F.lit(0).cast("bigint"), lambda earlier, text: 2 * earlier + is_missing(text).cast("int"))
+    kept = first_records(encounters(spark, data_dir).withColumn("missing", bits))
+    unpacked = [f"nullif(getbit(missing, {place}), 1) AS {name}" for place, name in enumerate(TEXT_FIELDS)]
+    rates = profiling.missing_rates(kept.selectExpr(*INTEGER_FIELDS, *unpacked), FIELDS)
     return profiling.top_columns(rates, "missing_count", count)
 
 

@@ -15,7 +15,14 @@ from wardflow.schema import MISSING_MARKS, ROW_ID
 from wardflow.session import materialize
 
 # RFC 4180: quotes are doubled, a backslash is plain text, and white space is part of a value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this makes the reader take a NUL character beside a quote for an escape.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -113,11 +113,12 @@ class Warehouse:
         """
         if not self.versions(layer, name):
             self.replace_table(changes, layer, name)
-        elif len(self._live_versions(layer, name)) > MAX_CHANGE_SETS:
-            self.replace_table(overlay(self.table(layer, name), [changes], key), layer, name)
-        else:
-            with self.new_version(layer, name) as path:
-                self._write(changes, path, mode="upsert", key=key)
+            return
+        with self.new_version(layer, name) as path:
+            self._write(changes, path, mode="upsert", key=key)
+        _, *change_sets = self._live_versions(layer, name)
+        if len(change_sets) > MAX_CHANGE_SETS:
+            self.replace_table(self.table(layer, name), layer, name)
 
     def table(self, layer: str, name: str, if_absent: StructType | None = None) -> DataFrame:
         """The current content of a table. One that was never written is an error, or empty if given a schema."""
