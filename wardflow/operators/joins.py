@@ -17,7 +17,7 @@ HOT_SHARE = 0.0005
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, how: Literal["inner", "left", "left_semi", "left_anti"] = "inner"
 ) -> DataFrame:
-    """Join on ``key``, which is unique in ``lookup``; a null key matches nothing.
+    """Join on ``key``, which has one row or a few in ``lookup``; a null key matches nothing.
 
     The lookup is computed and measured first. A small one is broadcast, so that the facts are not shuffled at all.
     A large one is joined by shuffle, with frequent and null keys salted unless the facts are a stream.

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.sources.storage import Storage
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -63,10 +65,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for wide tables of which later steps read a few columns at a time."""
-    path = fresh_folder(df.sparkSession, "table")
+    """Like :func:`materialize`, but as Parquet: for wide tables of which later steps read a few columns at a time.
+
+    The files are removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{Storage(spark).scratch_folder(shared_folder(spark), 'table')}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

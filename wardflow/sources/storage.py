@@ -1,4 +1,11 @@
-"""The few file operations the library needs, on any file system that Spark can reach. None of them deletes."""
+"""The few file operations the library needs, on any file system that Spark can reach.
+
+None of them deletes a path that it is given: only the scratch folders made here are ever removed.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +33,11 @@ class Storage:
         file_system, location = self._resolve(path)
         return file_system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same to every library and on every machine."""
+        file_system, location = self._resolve(path)
+        return file_system.makeQualified(location).toString()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under ``folder`` that match the glob ``pattern``, sorted and relative to ``folder``."""
         file_system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
@@ -49,3 +61,22 @@ class Storage:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
+
+    def scratch_folder(self, parent: str, purpose: str) -> str:
+        """Make a new folder under ``parent`` that is removed when the application ends."""
+        path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        file_system, location = self._resolve(path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """Make a new folder under ``parent`` that is removed when the block ends."""
+        path = self.scratch_folder(parent, purpose)
+        try:
+            yield path
+        finally:
+            file_system, location = self._resolve(path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
