@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import owners_of, segment_means, slices_of
-from wardflow.llm.label_model import LabelModel, logistic
+from wardflow.llm.label_model import ABSTAIN, LabelModel, logistic
 from wardflow.llm.quality_signals import FEATURES_PER_WORD, LABELLERS, Labeller, feature_buckets, read, votes
 from wardflow.llm.rows import whole_text
 from wardflow.llm.sampling import distinct_within, thin_out
@@ -117,23 +117,27 @@ def _count_vote_patterns(texts: DataFrame, labellers: Sequence[Labeller]) -> tup
 def _train(texts: pa.Array, labellers: Sequence[Labeller], label_model: LabelModel, hash_bits: int) -> np.ndarray:
     """The weights and, last, the intercept that minimise the log loss against the posterior labels of ``texts``.
 
-    This is accelerated gradient descent. A text's features are shares of its words, which bounds the curvature.
+    A text on which all labellers abstain has no label and takes no part. The method is accelerated gradient descent;
+    a text's features are shares of its words, which bounds the curvature.
     """
-    targets, cells, shares = [], [], []
+    ballots, cells, shares = [], [], []
     for part in slices_of(texts):
         reading = read(texts[part])
         owners = owners_of(reading.words.offsets)[:, None]
         found, counts = np.unique(owners << hash_bits | feature_buckets(reading, hash_bits), return_counts=True)
-        targets.append(np.clip(label_model.posterior(votes(reading, labellers)), LABEL_DOUBT, 1 - LABEL_DOUBT))
+        ballots.append(votes(reading, labellers))
         cells.append(found + (part.start << hash_bits))
         shares.append(counts / np.diff(reading.words.offsets)[found >> hash_bits])
-    targets, shares = np.concatenate(targets), np.concatenate(shares)
+    ballots, shares = np.concatenate(ballots), np.concatenate(shares)
+    targets = np.clip(label_model.posterior(ballots), LABEL_DOUBT, 1 - LABEL_DOUBT)
+    is_labelled = (ballots != ABSTAIN).any(axis=1)
     rows, buckets = np.divmod(np.concatenate(cells), 1 << hash_bits)
 
     weights = ahead = np.zeros((1 << hash_bits) + 1)
     step_size = 4 / (FEATURES_PER_WORD + 1)
     for step in range(GRADIENT_STEPS):
-        errors = logistic(ahead[-1] + np.bincount(rows, ahead[buckets] * shares, len(targets))) - targets
+        log_odds = ahead[-1] + np.bincount(rows, ahead[buckets] * shares, len(targets))
+        errors = (logistic(log_odds) - targets) * is_labelled
         gradient = np.bincount(buckets, errors[rows] * shares, len(ahead)) / len(targets) + REGULARIZATION * ahead
         gradient[-1] = errors.mean()
         earlier, weights = weights, ahead - step_size * gradient
