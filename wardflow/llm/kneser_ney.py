@@ -78,9 +78,13 @@ def probabilities(models: ModelPair, tokens: np.ndarray, offsets: np.ndarray) ->
     lower = np.full((len(tokens), len(CLASSES)), 1 / (models.vocabulary + 1))
     for grams, contexts in _ngrams(tokens, offsets, models.order):
         gram, context = models.grams.get_indexer(grams), models.contexts.get_indexer(contexts)
-        total = models.total.take(context, axis=0)
-        mass = models.kept.take(gram, axis=0) + models.passed_on.take(context, axis=0) * lower
-        np.divide(mass, total, out=lower, where=total > 0)
+        kept = models.kept.take(gram, axis=0)
+        total, passed_on = models.total.take(context, axis=0), models.passed_on.take(context, axis=0)
+        # A class that has never met a context backs off to the shared counts, which there are those of the other.
+        one_sided = np.flatnonzero((total[:, 0] > 0) != (total[:, 1] > 0))
+        for counts in (kept, total, passed_on):
+            counts[one_sided] = counts[one_sided].sum(axis=1, keepdims=True)
+        np.divide(kept + passed_on * lower, total, out=lower, where=total > 0)
     return lower
 
 
