@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from wardflow.schema import INPUT_SCHEMAS
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -34,11 +32,9 @@ def statement_of(job: Callable) -> str | None:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each input table in the folder."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
