@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Given for each position the smallest of its group, the same after linking the positions ``left`` and ``right``."""
+    """Given the smallest of each position's group, the same after linking the positions ``left`` and ``right``."""
     labels = labels.copy()
     while (apart := labels[left] != labels[right]).any():
         left, right = labels[left[apart]], labels[right[apart]]

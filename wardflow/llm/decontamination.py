@@ -15,7 +15,7 @@ WINDOW_WORDS = 10
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``item_id`` and the ``terms`` of every run of ``window`` words. A shorter item is one window, unless it is empty."""
+    """``item_id`` and the ``terms`` of every run of ``window`` words. A shorter item with any word is one window."""
     items = benchmark.select("item_id", terms_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("words", start, window))

@@ -77,7 +77,7 @@ def build_trie(keys: np.ndarray) -> Trie:
     return Trie(*map(np.concatenate, zip(*generations)))
 
 
-def close_pairs(trie: Trie, left: np.ndarray, right: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(trie: Trie, left: np.ndarray, right: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The positions of all close pairs of keys under the given pairs of disjoint nodes.
 
     The walk is depth first over bounded runs of node pairs, so its memory does not depend on how many there are.

@@ -145,7 +145,7 @@ def _intersect(probes: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
 
 
 def _follow_in_order(found: Column) -> Column:
-    """Take each term at its earliest place after the one before. Gives the ``offset`` reached and the last ``shift``."""
+    """Take each term at its earliest place after the one before. Gives the ``offset`` reached and its ``shift``."""
 
     def state(offset: Column, shift: Column) -> Column:
         return F.struct(offset.alias("offset"), shift.alias("shift"))

@@ -29,7 +29,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Give every document a shard by its id, a slot in that shard, and the shard it would have if there were one more."""
+    """Give every document a shard by its id, a slot in that shard, and its shard if there were one more."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     outlines = tables.documents(spark, data_dir).select(
         "doc_id",
@@ -70,7 +70,7 @@ def length_buckets(
     token_budget: int = packing.TOKEN_BUDGET,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
-    """Place every document's tokens in batches of equal-length sequences, with as little padding as the buckets allow."""
+    """Place every document's tokens in batches by length, with as little padding as the buckets allow."""
     return packing.plan_batches(_documents(spark, data_dir), max_length, buckets, token_budget, tokenizer_path)
 
 

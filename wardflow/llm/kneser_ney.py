@@ -45,7 +45,7 @@ class ModelPair(NamedTuple):
     """The counts of both models by n-gram hash, with one column per class and a last row of zeros for unknown hashes.
 
     ``kept`` is an n-gram's count after the discount. A context has the ``total`` count of its n-grams, of which
-    ``passed_on`` goes to the lower order. Below single tokens, ``vocabulary`` tokens and one unknown are equally likely.
+    ``passed_on`` goes to the lower order. At the bottom, ``vocabulary`` tokens and one unknown are equally likely.
     """
 
     order: int

@@ -74,7 +74,7 @@ class LanguageModel:
 
 
 def _count_ngrams(examples: DataFrame, languages: Sequence[str], hash_bits: int) -> np.ndarray:
-    """A matrix of counts by language and bucket. Each task adds up its own, and only their filled cells are shuffled."""
+    """A matrix of counts by language and bucket. Each task adds up its own and shuffles only the filled cells."""
     cells = len(languages) << hash_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _sparse_blocks(texts: pa.Array, hash_bits: int) -> Iterator[tuple[slice, np.
 
 
 def _buckets(characters: np.ndarray, hash_bits: int) -> np.ndarray:
-    """The buckets of the n-grams that end at each character with enough before it. ASCII non-letters count as blanks."""
+    """The buckets of the n-grams that end at each character with enough before it. ASCII non-letters are blanks."""
     is_blank = (characters < ord("a")) | ((characters > ord("z")) & (characters < 128))
     characters = np.where(is_blank, np.uint32(ord(" ")), characters)
     positions = len(characters) - LONGEST_NGRAM + 1

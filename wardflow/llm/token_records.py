@@ -127,7 +127,8 @@ def _write_range(
             sequences = encoder.encode(docs["text"])
             ids = sequences.values.to_numpy().astype(f"<u{width}")
             for doc_id, (start, stop) in zip(docs["doc_id"].to_pylist(), pairwise(sequences.offsets.to_pylist())):
-                framed = frame(struct.pack(_DOCUMENT, doc_id or 0, doc_id is not None, width) + ids[start:stop].tobytes())
+                header = struct.pack(_DOCUMENT, doc_id or 0, doc_id is not None, width)
+                framed = frame(header + ids[start:stop].tobytes())
                 index.write(struct.pack(_INDEX_ENTRY, written, len(framed)))
                 written += file.write(framed)
             records += len(docs)

@@ -146,7 +146,7 @@ def _info_record(name: str, date: str) -> bytes:
 
 
 def _page_record(page: dict, repeat: int, date: str) -> bytes:
-    """The record of a page of which ``repeat`` equal rows came before. A revisit's block holds only the HTTP headers."""
+    """The record of a page of which ``repeat`` equal rows came before. A revisit holds only the HTTP headers."""
     payload, original = page["payload"], page["original"]
     http_headers = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(payload)
     headers = {
