@@ -62,3 +62,8 @@ def pairwise_auc(labels, scores) -> float:
 def auc_of_earlier_stays(encounters: pd.DataFrame) -> float:
     """What a model has to beat: ranking by ``number_inpatient`` alone."""
     return pairwise_auc(encounters.readmit_30d, encounters.number_inpatient.fillna(0))
+
+
+def f1_of_always_one(encounters: pd.DataFrame) -> float:
+    """The best F1 that a constant score can reach."""
+    return 2 * encounters.readmit_30d.mean() / (1 + encounters.readmit_30d.mean())

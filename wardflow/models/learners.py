@@ -1,4 +1,4 @@
-"""The five model families. Each ``fit_*`` returns a Spark ML ``PipelineModel`` for :func:`with_score` to apply.
+"""The learners built on Spark ML. Each ``fit_*`` returns a ``PipelineModel`` for :func:`with_score` to apply.
 
 Trees and forests are grown as regressions on the 0/1 label. The variance of such a label is half its Gini impurity,
 so the splits are those of a Gini tree and a leaf predicts its weighted share of label 1. Spark's classification trees
@@ -8,19 +8,20 @@ would merge neighbouring leaves that predict the same class, and so blur the sco
 import math
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Protocol
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.errors import DataQualityError
-from wardflow.operators.splitting import SEED, ClassCounts
+from wardflow.operators.splitting import SEED, ClassCounts, stratified_sample
 from wardflow.schema import ROW_ID
-from wardflow.session import concurrently, fresh_folder, materialize
+from wardflow.session import concurrently, materialize, scratch_path
 
 LOGISTIC_ITERATIONS = 5000
 TREE_DEPTH = 5
@@ -29,23 +30,35 @@ FOREST_TREES = 200
 # The deepest tree that Spark grows, which stands in for "no limit".
 DEEPEST = 30
 
-# The most leaves in a tree of a forest. It makes no difference up to half that many training rows.
-MAX_LEAVES = 250_000
+# The most rows that a forest is fitted on. Its unpruned trees have about 13 nodes per row, all held by one machine.
+FOREST_TRAIN_ROWS = 200_000
+
+# A forest is grown in groves of this many trees, each with a seed of its own.
+GROVE_TREES = 25
 
 # Candidate cut points per feature.
 BINS = 64
 
-# Learners hold vectors of this length in every task.
-MAX_FEATURES = 1_000_000
+# Learners hold a dense vector in every task, so its length has a limit. This session setting changes it.
+MAX_FEATURES_SETTING, MAX_FEATURES = "spark.wardflow.maxFeatures", 1_000_000
 
 # Every pass of a learner shuffles its statistics once per partition, so partitions should be few and large.
+FEW_PARTITIONS = 32
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_BYTES = 256 * 1024 * 1024
 
 MAX_PARALLEL_FITS = 16
 
-# Spark rejects a minimum leaf weight of half the total or more.
-_LARGEST_LEAF_SHARE = 0.499
+# Weights are multiples of one over this, so that their sums, and the ties between splits, are exact in any order.
+_WEIGHT_GRID = 2**20
+
+
+class Classifier(Protocol):
+    """A fitted model that adds ``score`` or ``probability`` to rows with ``features``."""
+
+    def transform(self, vectors: DataFrame, /) -> DataFrame: ...
+
+    def save(self, path: str) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -57,24 +70,25 @@ class TrainingSet:
     """
 
     rows: DataFrame
+    width: int
     classes: ClassCounts
     partitions: int
     parallel_fits: int
 
     @classmethod
     def prepare(cls, vectors: DataFrame, width: int) -> "TrainingSet":
-        """Store ``vectors`` in a fixed order, so that a seed draws the same samples when a task is repeated."""
-        if width > MAX_FEATURES:
-            raise DataQualityError(f"{width} features are too many; leave out or group the columns of free text")
+        """Store ``vectors`` in a layout that only they decide, so that a seed draws the same samples on any cluster."""
+        spark = vectors.sparkSession
+        if width > int(spark.conf.get(MAX_FEATURES_SETTING, str(MAX_FEATURES))):
+            raise DataQualityError(f"{width} features are too many; group free text or raise {MAX_FEATURES_SETTING}")
         classes = ClassCounts.of(vectors)
         if not classes.rows:
             raise DataQualityError("There are no labelled rows to train on")
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        binned_bytes = classes.rows * (4 * width + 1024)
-        partitions = max(min(classes.rows // MIN_PARTITION_ROWS, cores), math.ceil(binned_bytes / MAX_PARTITION_BYTES))
+        needed = math.ceil(classes.rows * (4 * width + 1024) / MAX_PARTITION_BYTES)
+        partitions = max(min(classes.rows // MIN_PARTITION_ROWS, FEW_PARTITIONS), needed)
         arranged = vectors.where("label IN (0, 1)").repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
-        parallel_fits = min(math.ceil(1.5 * cores / partitions), MAX_PARALLEL_FITS)
-        return cls(materialize(arranged), classes, partitions, parallel_fits)
+        parallel_fits = min(math.ceil(1.5 * spark.sparkContext.defaultParallelism / partitions), MAX_PARALLEL_FITS)
+        return cls(materialize(arranged), width, classes, partitions, parallel_fits)
 
     @property
     def spark(self) -> SparkSession:
@@ -84,34 +98,17 @@ class TrainingSet:
         """The same rows for one of several ``fits`` that run at the same time, with its share of the cluster."""
         return replace(self, parallel_fits=max(1, self.parallel_fits // fits))
 
-    def where(self, condition: Column) -> "TrainingSet":
-        rows = self.rows.where(condition)
-        return replace(self, rows=rows, classes=ClassCounts.of(rows))
+    def at_most(self, max_rows: int) -> "TrainingSet":
+        """All rows if they are within the bound, and otherwise a sample with the same shares of the labels."""
+        if self.classes.rows <= max_rows:
+            return self
+        return self.prepare(stratified_sample(self.rows, max_rows), self.width)
 
     def balanced(self) -> DataFrame:
-        return self.rows.withColumn("weight", self.classes.balanced_weight())
-
-
-@dataclass(frozen=True)
-class BoostingSetting:
-    """How to boost.
-
-    ``row_share`` is sampled per tree and ``column_share`` per split. ``min_child_weight`` is the least row weight in
-    a leaf and ``min_gain`` the summed log loss that a split must save. A positive row weighs ``weight_factor`` times
-    the number of negatives per positive.
-    """
-
-    rounds: int = 100
-    max_depth: int = 4
-    learning_rate: float = 0.1
-    row_share: float = 0.8
-    column_share: float = 0.8
-    min_child_weight: int = 1
-    min_gain: float = 0.0
-    weight_factor: float = 1.0
+        return self.rows.withColumn("weight", F.rint(self.classes.balanced_weight() * _WEIGHT_GRID) / _WEIGHT_GRID)
 
 
-def with_score(model: PipelineModel, vectors: DataFrame) -> DataFrame:
+def with_score(model: Classifier, vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by ``score``, the model's probability of label 1."""
     scored = model.transform(vectors)
     score = vector_to_array(scored["probability"])[1] if "probability" in scored.columns else scored["score"]
@@ -128,7 +125,7 @@ def fit_logistic(training: TrainingSet, iterations: int = LOGISTIC_ITERATIONS) -
     learner = LogisticRegression(regParam=1 / training.classes.rows, standardization=False, maxIter=iterations)
 
     # A freshly fitted model drags its training summary, and with it the session, into every scoring task.
-    path = fresh_folder(training.spark, "logistic")
+    path = scratch_path(training.spark, "logistic")
     learner.fit(training.rows).save(path)
     return PipelineModel([LogisticRegressionModel.load(path)])
 
@@ -142,22 +139,21 @@ def fit_tree(training: TrainingSet, max_depth: int = TREE_DEPTH) -> PipelineMode
 
 
 def fit_forest(
-    training: TrainingSet, trees: int = FOREST_TREES, max_depth: int = DEEPEST, max_leaves: int = MAX_LEAVES
+    training: TrainingSet, trees: int = FOREST_TREES, max_depth: int = DEEPEST, max_train_rows: int = FOREST_TRAIN_ROWS
 ) -> PipelineModel:
     """A class-balanced random forest: bootstrap samples, and the square root of the features at each split.
 
-    Where the rows alone cannot occupy the cluster, the trees are shared out among groves that grow at the same time.
-    Every leaf must hold ``1 / max_leaves`` of the total weight, so that the model does not grow with the data.
+    Its trees grow with the rows they are fitted on, so beyond ``max_train_rows`` those are a stratified sample. Where
+    the rows alone cannot occupy the cluster, several groves grow at the same time.
     """
+    training = training.at_most(max_train_rows)
     rows = training.balanced()
-    grove_trees = math.ceil(trees / training.parallel_fits)
-    sizes = [min(grove_trees, trees - grown) for grown in range(0, trees, grove_trees)]
+    sizes = [min(GROVE_TREES, trees - grown) for grown in range(0, trees, GROVE_TREES)]
     learners = [
         RandomForestRegressor(
             numTrees=size,
             maxDepth=max_depth,
             maxBins=BINS,
-            minWeightFractionPerNode=min(1 / max_leaves, _LARGEST_LEAF_SHARE),
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             weightCol="weight",
@@ -171,33 +167,6 @@ def fit_forest(
     return PipelineModel([*groves, _score_as(f"({votes}) / {trees}")])
 
 
-def fit_boosted(training: TrainingSet, setting: BoostingSetting = BoostingSetting()) -> PipelineModel:
-    """Gradient-boosted trees for log loss, with positives weighted up if both classes occur."""
-    classes = training.classes
-    if classes.ratio:
-        weight = classes.positive_weight(setting.weight_factor)
-        total_weight = classes.negatives * (1 + setting.weight_factor)
-    else:
-        weight, total_weight = F.lit(1.0), classes.rows
-
-    # Spark compares a node's mean gain, in squared gradients that are four times the residual. At even odds, a summed
-    # loss of one is eight of those units. The conversion is made for the root, so it is lenient in smaller nodes.
-    min_mean_gain = 8 * setting.min_gain / (total_weight * setting.row_share)
-    learner = GBTClassifier(
-        maxIter=setting.rounds,
-        maxDepth=setting.max_depth,
-        maxBins=BINS,
-        stepSize=setting.learning_rate,
-        subsamplingRate=setting.row_share,
-        featureSubsetStrategy=str(float(setting.column_share)),
-        minWeightFractionPerNode=min(setting.min_child_weight / total_weight, _LARGEST_LEAF_SHARE),
-        minInfoGain=min_mean_gain,
-        weightCol="weight",
-        seed=SEED,
-    )
-    return PipelineModel([learner.fit(training.rows.withColumn("weight", weight))])
-
-
 def _score_as(expression: str) -> SQLTransformer:
     """The last stage of a model. Sums of weights carry rounding errors, so a share is clamped to [0, 1]."""
     return SQLTransformer(statement=f"SELECT *, greatest(0D, least(1D, {expression})) AS score FROM __THIS__")

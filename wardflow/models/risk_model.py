@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from wardflow.models.boosting import BoostedTrees
 from wardflow.models.encoders import FeatureEncoder
-from wardflow.models.learners import TrainingSet, with_score
+from wardflow.models.learners import Classifier, TrainingSet, with_score
 from wardflow.operators.features import LABEL, with_label
 from wardflow.operators.splitting import TEST, TRAIN, stratified_split
 from wardflow.schema import ROW_ID
-from wardflow.session import concurrently, scratch_table
+from wardflow.session import concurrently, materialize, scratch_table
 from wardflow.sources.warehouse import MODELS, Warehouse
 
-Learner = Callable[[TrainingSet], PipelineModel]
+Learner = Callable[[TrainingSet], Classifier]
 
 # What is kept beside the score of a row of a holdout.
 SCORED_COLUMNS = (ROW_ID, LABEL, "split")
@@ -40,6 +41,10 @@ class Holdout:
     def of(cls, model_ready: DataFrame) -> "Holdout":
         return cls(stratified_split(labelled(model_ready)))
 
+    def encoded(self, encoder: FeatureEncoder) -> "Holdout":
+        """The same split with ``features`` in place of the predictors, computed once for training and scoring."""
+        return Holdout(materialize(encoder.vectors(self.rows, SCORED_COLUMNS)))
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(self.rows["split"] == TRAIN)
@@ -54,7 +59,7 @@ class RiskModel:
     """A classifier together with the fills and categories that it was trained on."""
 
     encoder: FeatureEncoder
-    classifier: PipelineModel
+    classifier: Classifier
 
     @classmethod
     def fit(cls, rows: DataFrame, learner: Learner, encoder: FeatureEncoder | None = None) -> "RiskModel":
@@ -78,6 +83,6 @@ class RiskModel:
         spark, path = warehouse.spark, warehouse.current(MODELS, name)
         loads = [
             partial(FeatureEncoder.load, spark, f"{path}/encoder"),
-            partial(PipelineModel.load, f"{path}/classifier"),
+            lambda: BoostedTrees.load(spark, f"{path}/classifier") or PipelineModel.load(f"{path}/classifier"),
         ]
         return cls(*concurrently(spark, loads))

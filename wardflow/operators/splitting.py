@@ -13,10 +13,13 @@ from fractions import Fraction
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.ranking import running_totals
 from wardflow.schema import ROW_ID
+from wardflow.session import materialize
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
@@ -26,6 +29,9 @@ TEST = "test"
 # Hashes are counted in 2**15 buckets per label. Only a bucket with a cut in it is sorted: 30 million of 10**12 rows.
 BUCKET_BITS = 15
 
+# Each pass of the search for a balanced run of groups narrows it down by this factor.
+_SEARCH_STEPS = 1000
+
 
 def stratified_split(
     df: DataFrame, keys: Sequence[str] = (ROW_ID,), test_share: Fraction | float = TEST_SHARE, seed: int = SEED
@@ -42,6 +48,22 @@ def stratified_split(
     return df.withColumn("split", F.when(in_test, TEST).otherwise(TRAIN))
 
 
+def grouped_split(df: DataFrame, group: Column, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Like :func:`stratified_split` for a 0/1 label, but rows with the same ``group`` stay on one side.
+
+    The groups are lined up in pseudo-random order, and a run with a fifth of all rows is the test set. Five such runs
+    cover the line, so one has at least a fifth of the positives and one at most, and some run between them has just
+    that. Only the groups at its two ends are rounded, so each label is off by no more than the largest group.
+    """
+    position = _position([group], "group", seed)
+    sizes = df.groupBy(position.alias("position")).agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+    line = materialize(running_totals(sizes, [], ["position"], ["rows", "positives"]))
+    start, end = _balanced_run(line, float(test_share))
+    chosen = line.where(F.expr("rows_before + rows / 2").between(start, math.nextafter(end, 0)))
+    first, last = chosen.agg(F.min("position"), F.max("position")).first()
+    return df.withColumn("split", F.when(position.between(F.lit(first), F.lit(last)), TEST).otherwise(TRAIN))
+
+
 def stratified_folds(
     df: DataFrame, fold_counts: Mapping[str, int], keys: Sequence[str] = (ROW_ID,), seed: int = SEED
 ) -> DataFrame:
@@ -62,7 +84,38 @@ def stratified_folds(
     )
 
 
-def _position(keys: Sequence[str], purpose: str, seed: int) -> Column:
+def stratified_sample(df: DataFrame, max_rows: int, keys: Sequence[str] = (ROW_ID,), seed: int = SEED) -> DataFrame:
+    """At most ``max_rows`` rows, with each of two labels in its share of the whole."""
+    # Half a row is left for rounding both labels up.
+    share = min(Fraction(2 * max_rows - 1, 2 * max(df.count(), 1)), Fraction(1))
+    position = _position(keys, "sample", seed)
+    return df.where(_before_cut(position, _find_cuts(df, position, [share])[share]))
+
+
+def _balanced_run(line: DataFrame, share: float) -> tuple[float, float]:
+    """The ends, counted in rows, of a run with that share of both the rows and the positives of a line of groups."""
+    rows, positives = line.select("rows_total", "positives_total").first() or (0, 0)
+    length = rows * share
+    start, low, high = 0.0, 0.0, rows - length
+    while high - low > 0.1:
+        starts = np.linspace(low, high, _SEARCH_STEPS + 1)
+        excess = _positives_up_to(line, starts + length) - _positives_up_to(line, starts) - positives * share
+        start = float(starts[np.abs(excess).argmin()])
+        crossings = np.flatnonzero(excess[:-1] * excess[1:] <= 0)
+        low, high = starts[crossings[0] : crossings[0] + 2] if len(crossings) else (start, start)
+    return start, start + length
+
+
+def _positives_up_to(line: DataFrame, points: np.ndarray) -> np.ndarray:
+    """The positives before each of some evenly spaced points, interpolated in the groups that hold the points."""
+    origin, step = float(points[0]), float(points[-1] - points[0]) / (len(points) - 1)
+    first = F.greatest(F.ceil((F.col("rows_before") - 1 - origin) / step), F.lit(0))
+    last = F.least(F.floor((F.col("rows_before") + F.col("rows") + 1 - origin) / step), F.lit(len(points) - 1))
+    ends = "stack(2, rows_before, positives_before, rows_before + rows, positives_before + positives)"
+    return np.interp(points, *zip(*sorted(line.where(first <= last).selectExpr(ends).collect())))
+
+
+def _position(keys: Sequence[Column | str], purpose: str, seed: int) -> Column:
     """A row's place in the pseudo-random order. For one bigint key the hash is one-to-one, so there are no ties."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
 

@@ -58,6 +58,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`fresh_folder`, but what is written there is removed when the application ends."""
+    return f"{Storage(spark).scratch_folder(shared_folder(spark), purpose)}/data"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
@@ -65,14 +70,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for wide tables of which later steps read a few columns at a time.
-
-    The files are removed when the application ends.
-    """
-    spark = df.sparkSession
-    path = f"{Storage(spark).scratch_folder(shared_folder(spark), 'table')}/rows"
+    """Like :func:`materialize`, but as Parquet: for wide tables of which later steps read a few columns at a time."""
+    path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
