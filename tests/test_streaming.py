@@ -54,6 +54,16 @@ def test_every_line_of_landing_files_ends_in_the_table_or_the_quarantine(spark,
     assert_matches_sql(warehouse.table("quarantine", "landed_lines"), awkward_data, loading_sql.LOAD_REJECTS)
 
 
+def test_a_restart_on_a_changed_extract_keeps_its_fences(spark, awkward_data, warehouse, tmp_path):
+    awkward = tables.awkward_tables()
+    for part, extract in enumerate([awkward["encounters"], [{"row_id": 1, **tables.record()}]]):
+        tables.write_tables(tmp_path, {"encounters": extract})
+        messages = awkward["encounter_feed"][part::2]
+        tables.write_table(tmp_path / f"encounter_feed.parquet/{part}.parquet", "encounter_feed", messages)
+        flags = ingest.stream_outlier_flags(spark, str(tmp_path), warehouse.root)
+    assert_matches_sql(flags, awkward_data, ingest_sql.STREAM_OUTLIER_FLAGS)
+
+
 def test_scoring_resumes_with_the_stored_model(spark, awkward_data, warehouse, tmp_path):
     awkward = tables.awkward_tables()
     feed = tmp_path / "encounter_feed.parquet"

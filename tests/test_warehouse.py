@@ -12,6 +12,7 @@ from wardflow.operators.keys import require_unique
 from wardflow.plans import cleaning, layers, loading, loading_sql, merging, merging_sql, profiling_sql
 from wardflow.sources import inputs
 from wardflow.sources import warehouse as warehouse_module
+from wardflow.sources.storage import Storage
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
@@ -52,6 +53,24 @@ def test_a_replayed_micro_batch_is_appended_once(spark, warehouse):
     assert warehouse.superseded("current", "t") == []
 
 
+def test_many_appends_leave_few_parts_and_a_read_opens_two_notes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PARTS_PER_MERGE", 3)
+    for micro_batch in range(23):
+        warehouse.append(spark.range(micro_batch, micro_batch + 1, numPartitions=1), "current", "t", micro_batch)
+    assert len(warehouse.superseded("current", "t")) == 23 - 5
+
+    opened, read_text = [], Storage.read_text
+    monkeypatch.setattr(Storage, "read_text", lambda storage, path: opened.append(path) or read_text(storage, path))
+    assert sorted(row.id for row in warehouse.table("current", "t").collect()) == list(range(23)) and len(opened) == 2
+
+
+def test_a_temporary_folder_goes_and_leaves_its_parent(spark, tmp_path):
+    (tmp_path / "mine.txt").write_text("stays")
+    with Storage(spark).temporary_folder(str(tmp_path), "work") as folder:
+        Storage(spark).write_text(f"{folder}/note.txt", "goes")
+    assert [path.name for path in tmp_path.iterdir()] == ["mine.txt"]
+
+
 def test_a_second_rebuild_leaves_the_same_tables_and_reports(spark, awkward_data, warehouse):
     first = layers.warehouse_rebuild(spark, awkward_data, warehouse.root).collect()
     audit = warehouse.read_report("layer_audit")

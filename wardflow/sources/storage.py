@@ -45,6 +45,12 @@ class Storage:
         matches = file_system.globStatus(location) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def find_last(self, folder: str, pattern: str) -> str | None:
+        """The last name in ``folder`` that matches the glob ``pattern``, without fetching the others."""
+        file_system, location = self._resolve(f"{escape_glob(folder)}/{pattern}")
+        matches = file_system.globStatus(location)
+        return matches[-1].getPath().getName() if matches else None
+
     def write_text(self, path: str, text: str = "") -> None:
         """Create a new file; it is an error if there is one already."""
         file_system, location = self._resolve(path)

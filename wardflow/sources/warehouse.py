@@ -43,6 +43,10 @@ CHECKPOINTS = "checkpoints"
 # After this many upserts a table is rewritten, so that readers have a bounded number of change sets to apply.
 MAX_CHANGE_SETS = 16
 
+# This many appended parts of one generation are merged into one of the next. So a table has few parts however long a
+# stream runs, and a row is rewritten only once per generation.
+PARTS_PER_MERGE = 16
+
 _PUBLISHED = "_PUBLISHED"
 _TABLE_NOTE = "_table.json"
 _REPORT = "report.json"
@@ -72,17 +76,14 @@ class Warehouse:
 
     def current(self, layer: str, name: str) -> str:
         """The path of the newest published version."""
-        versions = self.versions(layer, name)
-        if not versions:
+        if not (path := self._newest(layer, name)):
             raise FileNotFoundError(f"Nothing is published at {self.folder(layer, name)}")
-        return versions[-1]
+        return path
 
     @contextmanager
     def new_version(self, layer: str, name: str) -> Iterator[str]:
         """An unused path to write to, which is published if the block ends without an error."""
-        folder = self.folder(layer, name)
-        number = max((int(version[1:]) for version in self._storage.find(folder, "v[0-9]*")), default=0) + 1
-        path = f"{folder}/v{number:08d}"
+        path = self._version(layer, name, self._last_number(layer, name) + 1)
         yield path
         self._storage.write_text(f"{path}/{_PUBLISHED}")
 
@@ -101,23 +102,28 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, name: str, micro_batch: int) -> None:
         """Add one micro-batch of a stream to a table. A micro-batch that is replayed after a stop adds nothing."""
-        notes = map(self._note, reversed(self.versions(layer, name)))
-        if micro_batch != next((note["micro_batch"] for note in notes if note["mode"] == "append"), None):
-            with self.new_version(layer, name) as path:
-                self._write(df, path, mode="append", micro_batch=micro_batch)
+        newest = self._newest(layer, name)
+        if newest and self._note(newest).get("micro_batch") == micro_batch:
+            return
+        parts, generation = self._parts(newest) if newest else [], 0
+        while len(merged := [path for path, age in parts if age == generation]) >= PARTS_PER_MERGE - 1:
+            df = df.unionByName(self.spark.read.schema(df.schema).parquet(*merged))
+            parts, generation = [part for part in parts if part[0] not in merged], generation + 1
+        with self.new_version(layer, name) as path:
+            self._write(df, path, parts, mode="append", micro_batch=micro_batch, generation=generation)
 
     def upsert(self, changes: DataFrame, layer: str, name: str, key: str) -> None:
         """Insert or replace rows by ``key``, which must be unique in ``changes``.
 
         Only the changes are written; readers lay them over the last full version.
         """
-        if not self.versions(layer, name):
+        if not (newest := self._newest(layer, name)):
             self.replace_table(changes, layer, name)
             return
+        parts = self._parts(newest)
         with self.new_version(layer, name) as path:
-            self._write(changes, path, mode="upsert", key=key)
-        _, *change_sets = self._live_versions(layer, name)
-        if len(change_sets) > MAX_CHANGE_SETS:
+            self._write(changes, path, parts, mode="upsert", key=key)
+        if len(parts) > MAX_CHANGE_SETS:
             self.replace_table(self.table(layer, name), layer, name)
 
     def table(self, layer: str, name: str, if_absent: StructType | None = None) -> DataFrame:
@@ -125,7 +131,7 @@ class Warehouse:
         if self._storage.exists(f"{self.folder(layer, name)}/{_FILE_SINK_LOG}"):
             reader = self.spark.read.schema(if_absent) if if_absent else self.spark.read
             return reader.parquet(self.folder(layer, name))
-        if if_absent and not self.versions(layer, name):
+        if if_absent and not self._newest(layer, name):
             return self.spark.createDataFrame([], if_absent)
         paths = self._live_versions(layer, name)
         note = self._note(paths[-1])
@@ -137,7 +143,7 @@ class Warehouse:
     def superseded(self, layer: str, name: str) -> list[str]:
         """The versions that new readers no longer need, for a retention policy to expire."""
         live = set(self._live_versions(layer, name))
-        return [path for path in self.versions(layer, name) if path < min(live)]
+        return [path for path in self.versions(layer, name) if path < max(live) and path not in live]
 
     def create_views(self, layers: Sequence[str] = LAYERS) -> None:
         """Make every table available to ``spark.sql`` as the temporary view ``<layer>_<name>``."""
@@ -161,8 +167,9 @@ class Warehouse:
     def read_report(self, name: str) -> dict:
         return json.loads(self._storage.read_text(f"{self.current(REPORTS, name)}/{_REPORT}"))
 
-    def _write(self, df: DataFrame, path: str, **note: object) -> DataFrame:
+    def _write(self, df: DataFrame, path: str, builds_on: Sequence[tuple[str, int]] = (), **note: object) -> DataFrame:
         df.write.parquet(path)
+        note["builds_on"] = [(part.rpartition("/")[2], generation) for part, generation in builds_on]
         self._storage.write_text(f"{path}/{_TABLE_NOTE}", json.dumps({**note, "schema": df.schema.jsonValue()}))
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -171,13 +178,21 @@ class Warehouse:
         path = f"{version}/{_TABLE_NOTE}"
         return json.loads(self._storage.read_text(path)) if self._storage.exists(path) else {"mode": "replace"}
 
+    def _parts(self, version: str) -> list[tuple[str, int]]:
+        """The path and generation of each version that makes up the table as of this one. Its own note lists them."""
+        folder, note = version.rpartition("/")[0], self._note(version)
+        earlier = [(f"{folder}/{part}", generation) for part, generation in note.get("builds_on", [])]
+        return [*earlier, (version, note.get("generation", 0))]
+
     def _live_versions(self, layer: str, name: str) -> list[str]:
-        """The last full version and the appends or upserts since."""
-        live = []
-        for path in reversed(self.versions(layer, name)):
-            live.append(path)
-            if self._note(path)["mode"] == "replace":
-                break
-        if not live:
-            raise FileNotFoundError(f"Nothing is published at {self.folder(layer, name)}")
-        return live[::-1]
+        return [path for path, _ in self._parts(self.current(layer, name))]
+
+    def _version(self, layer: str, name: str, number: int) -> str:
+        return f"{self.folder(layer, name)}/v{number:08d}"
+
+    def _last_number(self, layer: str, name: str) -> int:
+        return int((self._storage.find_last(self.folder(layer, name), "v[0-9]*") or "v0")[1:])
+
+    def _newest(self, layer: str, name: str) -> str | None:
+        paths = (self._version(layer, name, number) for number in range(self._last_number(layer, name), 0, -1))
+        return next((path for path in paths if self._storage.exists(f"{path}/{_PUBLISHED}")), None)

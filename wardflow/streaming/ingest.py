@@ -9,12 +9,13 @@ from wardflow.models.risk_model import RiskModel, labelled
 from wardflow.operators import landing
 from wardflow.operators.encounters import clean_for_models, has_diagnoses, model_ready, stage
 from wardflow.operators.evaluation import apply_threshold
-from wardflow.operators.outliers import flag_outliers, learn_fences
+from wardflow.operators.outliers import Fence, flag_outliers, learn_fences
 from wardflow.schema import ENCOUNTER_ID, FIELDS, INPUT_SCHEMAS, MEASURES, MESSAGE_ID, RECORD_SCHEMA
 from wardflow.session import spread
 from wardflow.sources import inputs
 from wardflow.sources.csv import number_lines, with_file_position
-from wardflow.sources.warehouse import CURRENT, MODELS, QUARANTINE, SCORES, Warehouse
+from wardflow.sources.storage import escape_glob
+from wardflow.sources.warehouse import CURRENT, MODELS, QUARANTINE, REPORTS, SCORES, Warehouse
 from wardflow.streaming.messages import once_per_message
 from wardflow.streaming.runner import append_to_files, for_each_batch, read_stream, stream_reader
 
@@ -28,10 +29,11 @@ def stream_landing_ingest(
     if numbered:
         arrivals = read_stream(spark, data_dir, "landing_lines")
     else:
-        arrivals = with_file_position(stream_reader(spark).text(inputs.landing_pattern(data_dir)))
+        folder = escape_glob(inputs.landing_folder(data_dir))
+        arrivals = with_file_position(stream_reader(spark).text(folder, recursiveFileLookup=True))
 
     def store(batch: DataFrame, micro_batch: int) -> None:
-        lines = batch if numbered else inputs.as_landing_lines(number_lines(batch))
+        lines = batch if numbered else inputs.as_landing_lines(number_lines(batch), data_dir)
         good = landing.good_records(landing.check_lines(spread(lines, "line_no"), RECORD_SCHEMA), RECORD_SCHEMA)
         warehouse.append(good, CURRENT, "landed_encounters", micro_batch)
         warehouse.append(landing.find_bad_lines(lines, RECORD_SCHEMA), QUARANTINE, "landed_lines", micro_batch)
@@ -75,11 +77,15 @@ def stream_keep_first(
 def stream_outlier_flags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Flag outliers in each arriving message. The fences come from the staged extract, so the feed cannot move them."""
-    fences = learn_fences(inputs.encounters(spark, data_dir).where(has_diagnoses()), MEASURES)
+    """Flag outliers in each arriving message. The first run stores the fences of the staged extract for all others."""
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.versions(REPORTS, "stream_fences"):
+        staged = inputs.encounters(spark, data_dir).where(has_diagnoses())
+        warehouse.report("stream_fences", **learn_fences(staged, MEASURES))
+    fences = {name: Fence(*ends) for name, ends in warehouse.read_report("stream_fences").items()}
     messages = read_stream(spark, data_dir, "encounter_feed").select(MESSAGE_ID, ENCOUNTER_ID, *MEASURES)
     flags = once_per_message(flag_outliers(messages, fences).drop(*MEASURES))
-    return append_to_files(flags, Warehouse(spark, output_dir), CURRENT, "message_outliers", interval)
+    return append_to_files(flags, warehouse, CURRENT, "message_outliers", interval)
 
 
 def stream_risk_scoring(
