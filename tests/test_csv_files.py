@@ -1,20 +1,25 @@
 """Reading and writing real CSV files."""
 
+import bz2
 import csv
+import gzip
+import io
 import itertools
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from wardflow.errors import DataQualityError
 from wardflow.operators.cleaning import normalize_column_names
-from wardflow.plans import cleaning, cleaning_sql, layers, layers_sql
+from wardflow.plans import cleaning, cleaning_sql, layers, layers_sql, loading, profiling
 from wardflow.schema import FIELDS, INTEGER_PREDICTORS
 from wardflow.sources import inputs
-from wardflow.sources.csv import read_csv_inferred, read_csv_typed, read_export, read_lines, write_csv
+from wardflow.sources.csv import read_csv_inferred, read_csv_text, read_csv_typed, read_export, read_lines, write_csv
 
 
 @pytest.fixture
@@ -48,6 +53,75 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, tiny_splits):
     assert sorted(found) == [(name, *line) for name, lines in contents.items() for line in enumerate(lines, start=1)]
 
 
+def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path, tiny_splits):
+    chance, content = random.Random(1), io.StringIO()
+    rows = [["".join(chance.choices('ab ,""\n\r', k=chance.randint(1, 12))) for _ in "xy"] for _ in range(400)]
+    rows[200][0] = "longer than a split,\n" * 200
+    csv.writer(content).writerows([["x", "y"], *rows])
+    (tmp_path / "one.csv").write_bytes(content.getvalue().encode() + b'5" tall,last')
+
+    records = read_csv_text(spark, str(tmp_path / "one.csv"), numbered=True)
+    found = sorted(records.withColumn("task", F.spark_partition_id()).collect())
+    assert [row[:3] for row in found] == [(number, *row) for number, row in enumerate([*rows, ['5" tall', "last"]], 1)]
+    assert len({row.task for row in found}) > 10
+
+
+@pytest.mark.parametrize(("content", "error"), [("b,a\n3,4\n", "common header"), ('a,b\n3,"4\n', "2.csv ends inside")])
+def test_a_file_with_another_header_or_an_open_quote_is_an_error(spark, tmp_path, content, error):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text(content)
+    with pytest.raises(DataQualityError, match=error):
+        read_csv_inferred(spark, str(tmp_path))
+
+
+def land(folder: Path, files: dict[str, str]) -> None:
+    for name, text in files.items():
+        path = folder / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes({".gz": gzip.compress, ".bz2": bz2.compress}.get(path.suffix, bytes)(text.encode()))
+
+
+def test_every_landed_file_is_listed_whatever_its_name(spark, tmp_path):
+    names = ["1/a.csv", "1/B.CSV", "1/late/d.csv.gz", "batch_2/c", "loose.csv.bz2"]
+    land(tmp_path, dict.fromkeys(names, f"header\n{tables.line()}\n"))
+    listed = loading.load_manifest(spark, str(tmp_path)).collect()
+    assert sorted(f"1/{row.file_name}" if row.batch_id == 1 else row.file_name for row in listed) == sorted(names)
+    assert len({row.batch_id for row in listed}) == 3 and {row.data_lines for row in listed} == {1}
+
+
+def test_a_landing_area_loads_whole_or_not_at_all(spark, tmp_path, warehouse):
+    record = "7," + tables.line(race='"two\r\nlines"')
+    land(tmp_path, {"a b/c+d.gz": f"header\n{record}\n", "bare": "header\n", "x/empty.csv": ""})
+    (row,) = loading.landing_area_load(spark, str(tmp_path), warehouse.root).collect()
+    assert (row.row_id, row.folder, row.compression, row.race) == (7, "a b", "gzip", "two\r\nlines")
+    size = (tmp_path / "landing/a b/c+d.gz").stat().st_size
+    expected = [("a b/c+d.gz", size, 1), ("bare", 7, 0), ("x/empty.csv", 0, 0)]
+    assert_same_rows(warehouse.table("monitoring", "loaded_files").collect(), expected)
+
+    # The damage is made up for the test.
+    for name, content in (("short.csv", b"header\n1,2\n"), ("broken.csv.gz", b"not gzip")):
+        (tmp_path / "landing" / name).write_bytes(content)
+        with pytest.raises(Exception, match=name):
+            loading.landing_area_load(spark, str(tmp_path), warehouse.root)
+    assert warehouse.table("raw", "raw").collect() == [row]
+
+
+def test_an_extract_with_its_own_columns_is_cleaned_and_profiled(spark, tmp_path, warehouse):
+    header = "seq,encounter_id,ward.name,num_procedures,readmitted"
+    (tmp_path / "extract.csv").write_text(f"{header}\n2,5,B,1,NO\n1,5, A ,?,<30\n3,6,?,-2,NO")
+    cleaned = cleaning.clean_any_extract(spark, str(tmp_path), warehouse.root, order_by="seq")
+    assert_same_rows(cleaned.collect(), [(1, 5, "A", None, "<30", 1), (3, 6, None, -2.0, "NO", 0)])
+    report = warehouse.read_report("clean_extract")
+    assert report.pop("missing_shares")["ward.name"] == 0.5
+    assert report.pop("negative_measures") == {"num_procedures": 1}
+    assert report == {"distinct_ids": {"encounter_id": 2}, "removed_repeats": 1}
+    with pytest.raises(DataQualityError, match="lacks row_id"):
+        cleaning.clean_any_extract(spark, str(tmp_path))
+
+    profile = {row.column_name: row for row in profiling.profile_any_table(spark, str(tmp_path), ["extract"]).collect()}
+    assert (profile["seq"].median, profile["ward.name"].sentinel_count, profile["readmitted"].top_value) == (2, 1, "NO")
+
+
 def test_a_typed_read_checks_columns_that_nobody_selects(spark, tmp_path):
     schema = StructType.fromDDL("id bigint, name string")
     (tmp_path / "good.csv").write_text('ID,Name\n 1 , "a, b"\nNULL,?\n')

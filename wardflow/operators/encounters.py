@@ -12,15 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.errors import DataQualityError
 from wardflow.functions.clinical import NOT_TESTED, UNKNOWN, readmit_flag, recode_readmitted, standardize_gender
-from wardflow.functions.columns import all_of
+from wardflow.functions.columns import all_of, column
 from wardflow.functions.text import clean_category, strip
-from wardflow.operators.cleaning import sentinel_to_null, tidy_strings, trim_strings
+from wardflow.operators.cleaning import coerce_numeric, sentinel_to_null, tidy_strings, trim_strings
 from wardflow.operators.dedup import keep_first
 from wardflow.schema import (
     DIAGNOSES,
     ENCOUNTER_ID,
     LAB_RESULTS,
+    MEASURES,
     MESSAGE_ID,
     OUTCOME,
     PLACEHOLDER,
@@ -101,3 +103,12 @@ def clean_for_models(records: DataFrame, marks: Sequence[str] = (PLACEHOLDER,))
 def model_ready(raw: DataFrame) -> DataFrame:
     """The table that every model reads: the first record of each encounter, cleaned for models."""
     return clean_for_models(first_records(raw))
+
+
+def clean_extract(extract: DataFrame, order_by: str) -> DataFrame:
+    """:func:`model_ready` for an extract with any columns: measures become numbers, and all other text is tidied."""
+    if absent := [name for name in (ENCOUNTER_ID, OUTCOME, order_by) if name not in extract.columns]:
+        raise DataQualityError(f"The extract lacks {', '.join(absent)}; it has only {extract.columns}")
+    first = keep_first(extract, [ENCOUNTER_ID], [column(order_by).asc_nulls_last()])
+    cleaned = tidy_strings(coerce_numeric(first, MEASURES))
+    return cleaned.withColumn(TARGET, readmit_flag(F.col(OUTCOME).cast("string")))

@@ -4,11 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, MapType, StructField, StructType
 
-from wardflow.functions.columns import constant, quoted
-from wardflow.operators.cleaning import columns_of
-from wardflow.operators.frames import cells, column_list, per_column, top_rows, union_all
-from wardflow.operators.quantiles import describe_numeric
+from wardflow.functions.columns import column, constant, quoted
+from wardflow.functions.numbers import is_finite
+from wardflow.operators.cleaning import columns_of, map_columns
+from wardflow.operators.frames import cells, column_list, per_column, small_table, top_rows, union_all
+from wardflow.operators.quantiles import SUMMARY, describe_numeric
 from wardflow.operators.ranking import ranks
 from wardflow.schema import PLACEHOLDER
 
@@ -101,3 +103,55 @@ def describe_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The text summary of text columns and the numeric summary of numeric ones, in one table."""
     parts = [(describe_text, columns_of(df, "text", columns)), (describe_numeric, columns_of(df, "numeric", columns))]
     return union_all(describe(df, names) for describe, names in parts if names)
+
+
+def profile_table(df: DataFrame) -> DataFrame:
+    """One row per column of any table, with the counts and statistics that suit its ``kind``: number, text or other.
+
+    NaN counts as null. The statistics of a number column leave out its infinities.
+    """
+    numbers, texts = columns_of(df, "numeric"), columns_of(df, "text")
+    kinds = dict.fromkeys(numbers, "number") | dict.fromkeys(texts, "text")
+    listed = [
+        {"column_name": name, "ordinal": ordinal, "kind": kinds.get(name, "other")}
+        for ordinal, name in enumerate(df.columns, start=1)
+    ]
+    outline = small_table(df.sparkSession, listed, "column_name: string, ordinal: int, kind: string")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0))
+
+    value, kind = F.col("value"), F.max("kind")
+    is_negative = value.startswith("-") & (value != "-Infinity")
+    counts = value_counts(df.select(*map(_as_exact_text, df.schema)), df.columns)
+    profile = union_all([counts, outline]).groupBy("column_name").agg(
+        F.max("ordinal").alias("ordinal"),
+        kind.alias("kind"),
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.when(kind == "text", rows_where(value == PLACEHOLDER)).alias("sentinel_count"),
+        F.when(kind == "text", most_frequent()).alias("top_value"),
+        F.when(kind == "text", F.max(F.when(value.isNotNull(), F.col("row_count")))).alias("top_count"),
+        F.when(kind == "number", rows_where(is_negative)).alias("negative_count"),
+    )
+    if not numbers:
+        return profile.withColumns(dict.fromkeys(SUMMARY, F.lit(None).cast("double")))
+    finite = map_columns(df, numbers, lambda number: F.when(is_finite(number.cast("double")), number.cast("double")))
+    return profile.join(describe_numeric(finite, numbers).select("column_name", *SUMMARY), "column_name", "left")
+
+
+def _as_exact_text(field: StructField) -> Column:
+    """A column as text that is equal only for equal values, so that columns of all types can be counted together."""
+    value = column(field.name)
+    match field.dataType:
+        case DoubleType() | FloatType():
+            # Adding zero turns -0.0 into 0.0.
+            value = F.nanvl(value, F.lit(None)) + 0.0
+        case BinaryType():
+            value = F.hex(value)
+        case ArrayType() | MapType() | StructType():
+            value = F.to_json(value)
+        case data_type if data_type.typeName() == "timestamp":
+            value = F.unix_micros(value)
+    return value.cast("string").alias(field.name)

@@ -3,13 +3,14 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import parse_integer, range_midpoint
 from wardflow.operators import keys, landing, profiling
-from wardflow.operators.cleaning import coerce_numeric, map_columns, sentinel_to_null, tidy_strings
+from wardflow.operators.cleaning import coerce_numeric, columns_of, map_columns, sentinel_to_null, tidy_strings
 from wardflow.operators.encounters import (
+    clean_extract,
     clean_for_analysis,
     clean_for_models,
     first_records,
@@ -32,7 +33,7 @@ from wardflow.schema import (
     ROW_ID,
 )
 from wardflow.session import concurrently, materialize, scratch_table, spread
-from wardflow.sources import inputs
+from wardflow.sources import csv, inputs
 from wardflow.sources.warehouse import CURRENT, Warehouse
 
 MODEL_READY_EXPORT = "clean_model_ready"
@@ -56,21 +57,52 @@ def clean_flagged(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def clean_model_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the table that every model reads: one labelled row per encounter, with missing values as nulls."""
     raw = inputs.encounters(spark, data_dir)
-    cleaned = model_ready(raw)
+    # The figures are taken from the rows on their way into the files, so the deduplication runs once.
+    seen = Observation()
+    negatives = [F.count_if(F.col(name) < 0).alias(name) for name in MEASURES]
+    cleaned = model_ready(raw).observe(
+        seen, F.count("*").alias("rows"), F.count_if(F.isnull(ENCOUNTER_ID)).alias("null_ids"), *negatives
+    )
+    warehouse = Warehouse(spark, output_dir)
+    export = partial(warehouse.export_csv, cleaned, MODEL_READY_EXPORT)
+    written, before = concurrently(spark, [export, keys.key_integrity(raw, ENCOUNTER_ID).first])
+    after = seen.get
+    removed = before.row_count - after["rows"]
+    warehouse.report(
+        MODEL_READY_EXPORT,
+        removed_repeats=removed,
+        negative_measures={name: after[name] for name in MEASURES if after[name]},
+        null_ids=after["null_ids"],
+        repeated_ids=before.repeated_rows - removed,
+    )
+    return written
+
+
+def clean_any_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "extract", order_by: str = ROW_ID
+) -> DataFrame:
+    """Export the model-ready form of a Parquet or CSV ``table`` that has other columns than the usual 50 fields."""
+    return export_clean_extract(inputs.any_table(spark, data_dir, table), order_by, Warehouse(spark, output_dir))
+
+
+def export_clean_extract(extract: DataFrame, order_by: str, warehouse: Warehouse) -> DataFrame:
+    """Export :func:`clean_extract`, and report on whichever ids, measures and other columns it has."""
+    cleaned = scratch_table(clean_extract(extract, order_by))
 
     def figures() -> dict:
-        negatives = profiling.negative_counts(cleaned, MEASURES)
-        raw_rows, integrity, negative_counts = concurrently(
-            spark, [raw.count, keys.key_integrity(cleaned, ENCOUNTER_ID).first, negatives.collect]
-        )
+        ids = [name for name in IDS if name in extract.columns]
+        counts = keys.key_cardinality(map_columns(extract, ids, lambda key: key.cast("string")), ids).collect()
+        measures = columns_of(cleaned, "numeric", MEASURES)
+        negatives = profiling.negative_counts(cleaned, measures).collect() if measures else []
+        missing = profiling.missing_rates(cleaned, cleaned.columns).select("column_name", "missing_fraction")
         return {
-            "removed_repeats": raw_rows - integrity.row_count,
-            "negative_measures": dict(negative_counts),
-            "null_ids": integrity.null_keys,
-            "repeated_ids": integrity.repeated_rows,
+            "distinct_ids": {row.column_name: row.distinct_count for row in counts},
+            "removed_repeats": next(row.repeated_rows for row in counts if row.column_name == ENCOUNTER_ID),
+            "negative_measures": dict.fromkeys(measures, 0) | dict(negatives),
+            "missing_shares": dict(missing.collect()),
         }
 
-    return _export(Warehouse(spark, output_dir), cleaned, MODEL_READY_EXPORT, figures)
+    return _export(warehouse, cleaned, "clean_extract", figures)
 
 
 def model_ready_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,6 +137,17 @@ def clean_hospital_quality(spark: SparkSession, data_dir: str, output_dir: str |
     return Warehouse(spark, output_dir).export_csv(cleaned, "clean_hospital_quality")
 
 
+def clean_multiline_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export hospital quality files whose quoted values hold line breaks, with their records numbered in order."""
+    folder = inputs.hospital_folder(data_dir)
+    records = csv.read_records(spark, folder).withColumn("file_name", csv.path_below(spark, folder))
+    origin = ["file_name", "record_no"]
+    named = landing.records_by_header(records.select(*origin, "line_no", "line_text"), HOSPITAL_FIELDS).drop("line_no")
+    cleaned = tidy_strings(named, named.drop(*origin).columns, marks=())
+    numbered = cleaned.withColumn("record_no", F.col("record_no") - 1)
+    return Warehouse(spark, output_dir).export_csv(numbered, "clean_multiline_files")
+
+
 def cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the four routine exports side by side, and account for the records that each read and wrote.
 

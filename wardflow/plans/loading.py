@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import constant
 from wardflow.operators import cleaning, landing
+from wardflow.operators.frames import union_all
 from wardflow.operators.joins import join_lookup
-from wardflow.schema import FIELDS, LINE_ORIGIN, MEASURES, RECORD_SCHEMA
+from wardflow.schema import FIELDS, INPUT_SCHEMAS, LINE_ORIGIN, MEASURES, RECORD_SCHEMA, ROW_ID
 from wardflow.session import spread
-from wardflow.sources import inputs
-from wardflow.sources.warehouse import QUARANTINE, RAW, Warehouse
+from wardflow.sources import csv, inputs
+from wardflow.sources.warehouse import MONITORING, QUARANTINE, RAW, Warehouse
 
 RAW_TABLE = "raw"
 
+# The name endings that Spark decompresses, and their codecs.
+CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy", "zst": "zstd"}
+
 
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files with their lines and bytes, to compare with what the senders say they delivered."""
@@ -46,6 +51,35 @@ def load_batches(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace_table(landing.bind_fields(landing.split_lines(accepted), RECORD_SCHEMA), RAW, RAW_TABLE)
 
 
+def landing_area_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the raw table by all files below the landing folder, whatever their names, folders and compression.
+
+    The files hold ``row_id`` and the 50 fields, and quoted values may span lines. One bad record or unreadable file
+    stops the load, with an error that names the file, before anything is replaced. The table ``loaded_files`` lists
+    each file with its stored size and its records.
+    """
+    root, warehouse = inputs.landing_folder(data_dir), Warehouse(spark, output_dir)
+    path = csv.path_below(spark, root)
+    records = csv.read_records(spark, root)
+    codec = F.try_element_at(constant(CODECS, "map<string, string>"), F.lower(F.regexp_extract(path, r"\.(\w+)\z", 1)))
+    rows = csv.typed_records(records, INPUT_SCHEMAS["encounters"]).select(
+        ROW_ID,
+        F.regexp_replace(path, r"/?[^/]*\z", "").alias("folder"),
+        F.coalesce(codec, F.lit("none")).alias("compression"),
+        *FIELDS,
+    )
+    stored = warehouse.replace_table(rows, RAW, RAW_TABLE)
+
+    # An empty file gives no line, so only the listing knows of it.
+    listing = spark.createDataFrame([(file,) for file in csv.scan_files(spark, root).inputFiles()], "file_path string")
+    files = union_all([records.select("file_path", "file_size", "record_no"), listing]).groupBy(path.alias("path"))
+    sizes = files.agg(F.max("file_size").alias("stored_bytes"), F.count_if(F.col("record_no") > 1).alias("records"))
+    listed = warehouse.replace_table(sizes.fillna(0), MONITORING, "loaded_files")
+    totals = listed.selectExpr("count(*) AS files", "sum(stored_bytes) AS stored_bytes", "sum(records) AS records")
+    warehouse.report("landing_area_load", **totals.first().asDict())
+    return stored
+
+
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the eight measures from every complete landed line, with null for whatever is not a number."""
     records = landing.complete_records(spread(inputs.landing_lines(spark, data_dir), "line_no"), FIELDS)

@@ -1,5 +1,7 @@
 """Jobs that describe the columns of the extract: types, missing values, distributions and outliers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,14 @@ from wardflow.functions.columns import array_of
 from wardflow.functions.text import is_missing
 from wardflow.operators import outliers, profiling, quantiles, sketches
 from wardflow.operators.encounters import first_records, has_diagnoses, has_usable_diagnoses, staged_categories
+from wardflow.operators.frames import stack
 from wardflow.schema import FIELDS, INTEGER_FIELDS, MEASURES, ROW_ID, TEXT_FIELDS
-from wardflow.sources.inputs import encounters
+from wardflow.sources.inputs import any_table, encounters
 
 WORST_COLUMNS = 30
 
+SIDE_TABLES = ("encounter_feed", "risk_scores", "discharge_codes")
+
 
 def preview_encounters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the first records of the extract in file order."""
@@ -28,6 +33,11 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_all(encounters(spark, data_dir), FIELDS)
 
 
+def profile_any_table(spark: SparkSession, data_dir: str, tables: Sequence[str] = SIDE_TABLES) -> DataFrame:
+    """Profile every column of some Parquet or CSV tables, whatever their schemas."""
+    return stack({name: profiling.profile_table(any_table(spark, data_dir, name)) for name in tables}, "table_name")
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the eight measures, counting each encounter once."""
     return quantiles.describe_numeric(first_records(encounters(spark, data_dir)), MEASURES)

@@ -2,7 +2,7 @@
 
 from wardflow.plans import shared_sql as sql
 from wardflow.plans.cleaning_sql import CLEAN_FLAGGED
-from wardflow.schema import FIELDS, INTEGER_FIELDS, LAB_RESULTS, MEASURES, TEXT_FIELDS
+from wardflow.schema import FIELDS, INPUT_SCHEMAS, INTEGER_FIELDS, LAB_RESULTS, MEASURES, TEXT_FIELDS
 
 NUMBER_SUMMARY = """
     avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min_value, quantile_cont(v, 0.25) AS q1,
@@ -87,3 +87,29 @@ OUTLIER_SUMMARY = f"""
 OUTLIER_COUNTS = f"WITH t AS ({CLEAN_FLAGGED})" + sql.union(
     "SELECT '@' AS column_name, count(*) FILTER (outlier_@) AS outlier_count, count(*) AS total_rows FROM t", MEASURES
 )
+
+
+def _column_profile(table: str, name: str, ordinal: int, data_type: str) -> str:
+    kind = {"string": "text", "timestamp_ntz": "other"}.get(data_type, "number")
+    value = f"if(isnan({name}), NULL, {name})" if kind == "number" else name
+    text = name if kind == "text" else "NULL::VARCHAR"
+    number = f"if(isfinite({name}), {name}::DOUBLE, NULL)" if kind == "number" else "NULL::DOUBLE"
+    return f"""(
+        SELECT '{table}' AS table_name, '{name}' AS column_name, {ordinal} AS ordinal, '{kind}' AS kind,
+            count(*) AS row_count, count(*) - count(x) AS null_count, count(DISTINCT x) AS distinct_count,
+            if(kind = 'text', count(*) FILTER (t = '?'), NULL) AS sentinel_count,
+            first(t ORDER BY n DESC, t) AS top_value, nullif(max(n), 0) AS top_count,
+            if(kind = 'number', count(*) FILTER (v < 0), NULL) AS negative_count,
+            {NUMBER_SUMMARY.replace("stddev_samp(v)", "stddev_samp(v - low)")}
+        FROM (
+            SELECT {value} AS x, {text} AS t, {number} AS v, count(t) OVER (PARTITION BY t) AS n, min(v) OVER () AS low
+            FROM {table}
+        )
+    )"""
+
+
+PROFILE_ANY_TABLE = " UNION ALL ".join(
+    _column_profile(table, field.name, ordinal, field.dataType.simpleString())
+    for table in ("encounter_feed", "risk_scores", "discharge_codes")
+    for ordinal, field in enumerate(INPUT_SCHEMAS[table], start=1)
+)

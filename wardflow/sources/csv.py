@@ -1,18 +1,23 @@
 """Reading and writing CSV files, keeping the order of their records."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.errors import DataQualityError
+from wardflow.functions.columns import quoted
+from wardflow.functions.delimited import split_fields
 from wardflow.operators import landing
-from wardflow.operators.cleaning import apply_inferred_types, sentinel_to_null
+from wardflow.operators.cleaning import apply_inferred_types
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.ranking import running_totals
 from wardflow.schema import MISSING_MARKS, ROW_ID
 from wardflow.session import materialize
+from wardflow.sources.records import cut_records
+from wardflow.sources.storage import Storage, escape_glob
 
 # RFC 4180: quotes are doubled, a backslash is plain text, and white space is part of a value.
 _DIALECT = {
@@ -24,6 +29,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_SCHEME_AND_HOST = r"^\w+:(//[^/]*)?"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Null is an empty field."""
@@ -36,43 +43,73 @@ def read_export(spark: SparkSession, path: str, schema: StructType | None = None
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``file_path``, ``line_no`` (from 1) and ``line_text``. Large files are split."""
-    return number_lines(with_file_position(spark.read.text(path)))
+    """The lines of all files at or below ``path``, as ``file_path``, ``line_no`` (from 1) and ``line_text``."""
+    return number_lines(with_file_position(scan_files(spark, path)))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV records of all files at or below ``path``, as :func:`wardflow.sources.records.cut_records` gives them."""
+    return cut_records(scan_files(spark, path, line_end="\n"))
+
+
+def scan_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """A text scan of every file at or below ``path``, whatever its name, decompressed as its ending says.
+
+    Large files are split, unless their compression rules that out. As everywhere in Spark, names that start with a dot
+    or an underscore are markers and not data.
+    """
+    return spark.read.text(escape_glob(str(path)), lineSep=line_end, recursiveFileLookup=True)
+
+
+def path_below(spark: SparkSession, root: str) -> Column:
+    """The part of ``file_path`` below ``root``. Spark gives paths as URIs, in which a plus sign is not a space."""
+    inner = F.replace(F.regexp_replace("file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    root_length = len(re.sub(_SCHEME_AND_HOST, "", Storage(spark).qualified(str(root))))
+    return F.substr(F.url_decode(inner), F.lit(root_length + 2))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files whose fields bind by position to the bigint and string columns of ``schema``.
+    """Read files whose fields bind by position to the bigint and string columns of ``schema``."""
+    return typed_records(read_records(spark, path), schema).select(*map(quoted, schema.names))
 
-    Every field of every line is checked first, and one bad line raises. (Spark's ``FAILFAST`` only looks at the
-    columns that a query happens to use.) The result also has ``file_path`` and ``line_no``.
+
+def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The data records of :func:`read_records` with their origin and the columns of ``schema``.
+
+    Every field of every record is checked first, and one bad record raises. (Spark's ``FAILFAST`` only looks at the
+    columns that a query happens to use.)
     """
-    lines = read_lines(spark, path)
-    bad = landing.find_bad_lines(lines, schema).orderBy("file_path", "line_no").first()
+    bad = landing.find_bad_lines(records, schema).orderBy("file_path", "line_no").first()
     if bad:
         detail = bad.column_name or bad.field_count
         raise DataQualityError(f"{bad.file_path}, line {bad.line_no}: {bad.reason} ({detail})")
-    return landing.bind_fields(landing.split_lines(lines), schema)
+    return landing.bind_fields(landing.split_lines(records), schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, *, numbered: bool = False, multi_line: bool = True) -> DataFrame:
-    """Read files that share a header, all columns as text. ``numbered`` adds ``row_id``, the place in file order.
+def read_csv_text(
+    spark: SparkSession, path: str, *, numbered: bool = False, null_marks: Sequence[str] = ("",)
+) -> DataFrame:
+    """Read files with all columns as text. ``numbered`` adds ``row_id``, the place in file order.
 
-    A file whose values may hold line breaks has to be read by one task. Turn ``multi_line`` off to split large files.
+    It is an error if the files' headers differ. Empty lines are skipped, and absent fields are null.
     """
-    records = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
-    if not numbered or ROW_ID in records.columns:
-        return records
-    return _number_records(with_file_position(records), ROW_ID, per_file=False).drop("file_path")
+    records = read_records(spark, path)
+    names = _shared_header(records, path)
+    origin = []
+    if numbered and ROW_ID not in names:
+        sizes = records.groupBy("file_path").agg((F.max("record_no") - 1).alias("size"))
+        offsets = running_totals(sizes, [], ["file_path"], ["size"]).select("file_path", "size_before")
+        records = join_lookup(records, offsets, "file_path")
+        origin = [(F.col("size_before") + F.col("record_no") - 1).alias(ROW_ID)]
+    split = landing.split_lines(landing.data_lines(records, skip_empty=True), null_marks, trim=False)
+    return split.select(*origin, *(F.get("fields", place).alias(name) for place, name in enumerate(names)))
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, null_marks: Sequence[str] = MISSING_MARKS, **options: bool
+    spark: SparkSession, path: str, null_marks: Sequence[str] = MISSING_MARKS, *, numbered: bool = False
 ) -> DataFrame:
-    """Read files of unknown schema, with the ``options`` of :func:`read_csv_text`.
-
-    Marks are nulled before types are chosen, so ``N/A`` leaves a column numeric.
-    """
-    return apply_inferred_types(sentinel_to_null(read_csv_text(spark, path, **options), null_marks))
+    """Read files of unknown schema. Marks are nulled before types are chosen, so ``N/A`` leaves a column numeric."""
+    return apply_inferred_types(read_csv_text(spark, path, numbered=numbered, null_marks=null_marks))
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
@@ -81,21 +118,27 @@ def with_file_position(scan: DataFrame) -> DataFrame:
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
-    """Number the rows of a text scan :func:`with_file_position`, which must not have been shuffled since."""
-    numbered = _number_records(positioned, "line_no", per_file=True)
-    return numbered.selectExpr("file_path", "line_no", "value AS line_text")
+    """Number the rows of a text scan :func:`with_file_position`, which must not have been shuffled since.
 
-
-def _number_records(positioned: DataFrame, name: str, *, per_file: bool) -> DataFrame:
-    """A record's number is its place in its split plus the records in earlier splits, so no record is sorted."""
-    records = materialize(
+    A line's number is its place in its split plus the lines in earlier splits, so no line is sorted.
+    """
+    lines = materialize(
         positioned.withColumns(
             {"_split": F.struct("file_path", "_split_start"), "_serial": F.monotonically_increasing_id()}
         )
     )
-    splits = records.groupBy("file_path", "_split").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    offsets = running_totals(splits, ["file_path"] if per_file else [], ["_split"], ["size"]).select(
+    splits = lines.groupBy("file_path", "_split").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    offsets = running_totals(splits, ["file_path"], ["_split"], ["size"]).select(
         "_split", (F.col("size_before") - F.col("first") + 1).alias("_offset")
     )
-    numbered = join_lookup(records, offsets, "_split").select((F.col("_serial") + F.col("_offset")).alias(name), "*")
-    return numbered.drop("_split", "_split_start", "_serial", "_offset")
+    numbered = join_lookup(lines, offsets, "_split")
+    return numbered.selectExpr("file_path", "_serial + _offset AS line_no", "value AS line_text")
+
+
+def _shared_header(records: DataFrame, path: str) -> list[str]:
+    headers = records.where("line_no = 1").groupBy(split_fields("line_text", trim=False).alias("names"))
+    found = headers.agg(F.min("file_path").alias("example")).orderBy("example").take(2)
+    if len(found) != 1:
+        details = "; ".join(f"{header.example} has {header.names}" for header in found) or "there is none"
+        raise DataQualityError(f"The files at {path} need one common header, but {details}")
+    return [name or f"_c{place}" for place, name in enumerate(found[0].names)]

@@ -2,12 +2,12 @@
 
 A table is read from ``<name>.parquet``, a file or a folder. Where that is absent, these plain files stand in:
 
-===================  ===============================
-``encounters``       ``encounters.csv``
+===================  ==========================================================
+``encounters``       ``encounters.csv``, a file or a folder
 ``discharge_codes``  ``discharge_codes.csv``
-``landing_lines``    ``landing/<batch id>/*.csv``
-``hospital_lines``   ``hospital/*.csv``
-===================  ===============================
+``landing_lines``    every file below ``landing/``, with a folder for each batch
+``hospital_lines``   every file below ``hospital/``
+===================  ==========================================================
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +17,20 @@ from wardflow.errors import DataQualityError
 from wardflow.functions.numbers import parse_integer
 from wardflow.operators.cleaning import coerce_numeric, columns_of, map_columns, sentinel_to_null
 from wardflow.schema import IDS, INPUT_SCHEMAS, INTEGER_FIELDS, INTEGER_PREDICTORS, MISSING_MARKS, ROW_ID, TARGET
-from wardflow.sources.csv import read_csv_text, read_lines
-from wardflow.sources.storage import Storage, escape_glob
+from wardflow.sources.csv import path_below, read_csv_inferred, read_csv_text, read_lines
+from wardflow.sources.storage import Storage
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def landing_pattern(data_dir: str) -> str:
-    return f"{escape_glob(str(data_dir))}/landing/[0-9]*/*.csv"
+def landing_folder(data_dir: str) -> str:
+    return f"{data_dir}/landing"
+
+
+def hospital_folder(data_dir: str) -> str:
+    return f"{data_dir}/hospital"
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -39,6 +43,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name)).selectExpr(*declared)
 
 
+def any_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with whichever columns it has: ``<name>.parquet``, or else ``<name>.csv`` with inferred types."""
+    if has_table(spark, data_dir, name):
+        return spark.read.parquet(table_path(data_dir, name))
+    return read_csv_inferred(spark, f"{data_dir}/{name}.csv")
+
+
 def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract: ``row_id``, the record's place in file order, and the 50 fields, typed but not cleaned."""
     if has_table(spark, data_dir, "encounters"):
@@ -59,15 +70,15 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the landed encounter files. A batch is one delivery, and line 1 of each file is its header."""
     if has_table(spark, data_dir, "landing_lines"):
         return read_table(spark, data_dir, "landing_lines")
-    return as_landing_lines(read_lines(spark, landing_pattern(data_dir)))
+    return as_landing_lines(read_lines(spark, landing_folder(data_dir)), data_dir)
 
 
 def hospital_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hospital quality files."""
     if has_table(spark, data_dir, "hospital_lines"):
         return read_table(spark, data_dir, "hospital_lines")
-    lines = read_lines(spark, f"{escape_glob(str(data_dir))}/hospital/*.csv")
-    return lines.select(_path_part(-1).alias("file_name"), "line_no", "line_text")
+    folder = hospital_folder(data_dir)
+    return read_lines(spark, folder).select(path_below(spark, folder).alias("file_name"), "line_no", "line_text")
 
 
 def encounter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +98,23 @@ def model_ready_export(spark: SparkSession, path: str) -> DataFrame:
     return coerce_numeric(map_columns(text, integers, _lenient_integer), INTEGER_PREDICTORS)
 
 
-def as_landing_lines(lines: DataFrame) -> DataFrame:
-    """Name the batch and file of numbered lines after the last two parts of their path."""
+def as_landing_lines(lines: DataFrame, data_dir: str) -> DataFrame:
+    """Name the batch and file of numbered lines after their path below the landing folder.
+
+    A top folder whose name is a number is the batch of that id. Any other top folder or loose file is a batch too: its
+    id is a negative hash of its name, which then stays in ``file_name``.
+    """
+    path = path_below(lines.sparkSession, landing_folder(data_dir))
+    top = F.substring_index(path, "/", 1)
+    number = F.when(top != path, parse_integer(top))
     return lines.select(
-        _path_part(-2).cast("bigint").alias("batch_id"), _path_part(-1).alias("file_name"), "line_no", "line_text"
+        F.coalesce(number, -1 - F.shiftrightunsigned(F.xxhash64(top), 1)).alias("batch_id"),
+        F.when(number.isNull(), path).otherwise(F.substr(path, F.length(top) + 2)).alias("file_name"),
+        "line_no",
+        "line_text",
     )
 
 
-def _path_part(index: int) -> Column:
-    """A part of ``file_path``, which Spark gives as a URI, where a plus sign is not a space."""
-    part = F.element_at(F.split("file_path", "/"), index)
-    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
-
-
 def _lenient_integer(text: Column) -> Column:
     return parse_integer(F.trim(text.cast("string")))
 
