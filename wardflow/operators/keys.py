@@ -43,7 +43,12 @@ def key_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def key_integrity(df: DataFrame, key: str) -> DataFrame:
     """One row: all rows, those with a null key, those that repeat a key, and whether there are none of either."""
-    counts = _group_sizes(df, [key]).agg(
+    return integrity_of_sizes(_group_sizes(df, [key]), key)
+
+
+def integrity_of_sizes(sizes: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`key_integrity` for each group ``by``, from a table with the ``row_count`` of each key."""
+    counts = sizes.groupBy(*by).agg(
         _rows().alias("row_count"), _rows(F.isnull(column(key))).alias("null_keys"), _repeats().alias("repeated_rows")
     )
     return counts.withColumn("passed", F.expr("null_keys = 0 AND repeated_rows = 0"))
@@ -91,4 +96,4 @@ def _rows(where: Column | None = None) -> Column:
 
 
 def _repeats() -> Column:
-    return _rows() - F.count("row_count")
+    return _rows() - F.count_if(F.col("row_count") > 0)

@@ -55,7 +55,7 @@ def repeat_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         "time_in_hospital",
         F.count("*").alias("stays"),
         F.sum(LABEL).alias("readmissions"),
-        F.max("time_in_hospital").alias("days"),
+        F.sum(widened(F.col("time_in_hospital"))).alias("days"),
         F.min(ROW_ID).alias("first_row"),
         F.max(ROW_ID).alias("last_row"),
         F.min_by(ENCOUNTER_ID, ROW_ID).alias("first_id"),
@@ -64,7 +64,7 @@ def repeat_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = by_length.groupBy(PATIENT_ID).agg(
         F.sum("stays").alias("encounter_count"),
         F.sum("readmissions").alias("readmissions"),
-        F.sum(widened(F.col("days")) * F.col("frequency")).try_cast("bigint").alias("total_days"),
+        F.sum("days").try_cast("bigint").alias("total_days"),
         quantile(0.5).alias("median_days"),
         F.min_by("first_id", "first_row").alias("first_encounter_id"),
         F.max_by("last_id", "last_row").alias("last_encounter_id"),

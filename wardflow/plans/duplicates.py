@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from wardflow.operators import keys
 from wardflow.operators.dedup import keep_any
 from wardflow.operators.encounters import early_readmission, first_records, has_diagnoses, has_usable_diagnoses
-from wardflow.operators.frames import stack
+from wardflow.operators.frames import column_list, union_all
 from wardflow.operators.sketches import frequent_values
 from wardflow.schema import ENCOUNTER_ID, FIELDS, IDS, ROW_ID
 from wardflow.sources.inputs import encounters
 
+_CLEANED_TABLES = ["raw", "staging", "analytics", "model_ready"]
+
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the encounter ids that the extract holds more than once."""
@@ -35,10 +37,13 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str, min_share: float =
 
 def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the encounter id for nulls and repeats in the extract and in the rows that each cleaning keeps."""
-    raw = encounters(spark, data_dir)
-    staged = raw.where(has_diagnoses())
-    tables = {"raw": raw, "staging": staged, "analytics": first_records(staged), "model_ready": first_records(raw)}
-    return stack({name: keys.key_integrity(table, ENCOUNTER_ID) for name, table in tables.items()}, "table_name")
+    sizes = encounters(spark, data_dir).groupBy(ENCOUNTER_ID).agg(
+        F.count("*").alias("raw"), F.count_if(has_diagnoses()).alias("staging")
+    )
+    kept = sizes.withColumns({"analytics": F.least("staging", F.lit(1)), "model_ready": F.least("raw", F.lit(1))})
+    by_table = kept.unpivot(ENCOUNTER_ID, _CLEANED_TABLES, "column_name", "row_count")
+    tables = union_all([by_table, column_list(spark, _CLEANED_TABLES)]).withColumnRenamed("column_name", "table_name")
+    return keys.integrity_of_sizes(tables, ENCOUNTER_ID, ["table_name"])
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
