@@ -10,7 +10,9 @@ JOBS = jobs()
 
 
 @pytest.mark.parametrize(
-    "name", ["describe_all", "describe_scores", "roc_auc", "repeat_patients", "staging_value_counts", "label_encode"]
+    "name",
+    ["describe_all", "describe_scores", "roc_auc", "repeat_patients", "staging_value_counts", "label_encode"]
+    + ["patient_history_features", "paired_auc_test"],
 )
 def test_groups_cut_into_slices_give_the_same_result(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 17)

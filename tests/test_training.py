@@ -4,10 +4,14 @@ import numpy as np
 import pytest
 
 from tests import learning, tables
+from tests.comparison import connect
 from tests.runs import Run, runs
 from wardflow.errors import DataQualityError
-from wardflow.plans import training
+from wardflow.models.learners import MAX_FEATURES_SETTING
+from wardflow.models.risk_model import RiskModel
+from wardflow.plans import merging_sql, training, upkeep
 from wardflow.schema import INTEGER_PREDICTORS, TEXT_PREDICTORS
+from wardflow.streaming import ingest
 
 
 def by_row(scores):
@@ -99,6 +103,64 @@ def test_the_depth_sweep_equals_a_tree_grown_to_that_depth(spark, run, warehouse
     assert all(sweep[3][cell] == grown[cell] for cell in ("tn", "fp", "fn", "tp")) and sweep[3].test_f1 == grown["f1"]
 
 
+@runs(Run(training.tree_depth_sweep, "medium_data"))
+def test_trees_of_moderate_depth_beat_always_predicting_readmission(run):
+    constant = learning.f1_of_always_one(learning.model_ready_frame(run.data_dir))
+    assert all(row.test_f1 > constant + 0.03 for row in run.rows if 3 <= row.max_depth <= 7)
+
+
+@runs(Run(training.decision_tree_rules, "medium_data"))
+def test_the_leaves_of_the_rules_rank_better_than_earlier_stays(run):
+    leaves = [rule for rule in run.rows if rule.column_name is None]
+    labels = [int(place < leaf.positives) for leaf in leaves for place in range(leaf.row_count)]
+    scores = [leaf.positives / leaf.row_count for leaf in leaves for _ in range(leaf.row_count)]
+    to_beat = learning.auc_of_earlier_stays(learning.model_ready_frame(run.data_dir))
+    assert learning.pairwise_auc(labels, scores) > to_beat
+    assert "number_inpatient" in {rule.column_name for rule in run.rows}
+
+
+@runs(Run(ingest.stream_risk_scoring, "medium_data"))
+def test_streamed_scores_rank_better_than_earlier_stays(run):
+    messages = learning.message_frame(run.data_dir).dropna(subset="readmitted")
+    messages["readmit_30d"] = (messages.readmitted == "<30").astype(int)
+    scores = run.result.toPandas().set_index("message_id").score[messages.index]
+    assert learning.pairwise_auc(messages.readmit_30d, scores) > learning.auc_of_earlier_stays(messages) > 0.5
+
+
+@runs(Run(training.explain_risk_scores, "medium_data"), Run(training.explain_risk_scores, "awkward_data"))
+def test_contributions_add_up_to_the_log_odds(run):
+    explained, rows = by_row(run.result), learning.model_ready_frame(run.data_dir)
+    names = np.array([name for name in rows if name in (*INTEGER_PREDICTORS, *TEXT_PREDICTORS)])
+    parts, log_odds = np.stack(explained.contributions), np.log(explained.score / (1 - explained.score))
+    np.testing.assert_allclose(explained.base_value + parts.sum(axis=1), log_odds, atol=1e-8)
+    np.testing.assert_allclose(explained.base_value, log_odds[explained.split == "train"].mean(), atol=1e-8)
+    assert list(explained.top_reason) == list(np.where(parts.max(axis=1) > 0, names[parts.argmax(axis=1)], None))
+    assert not parts[:, rows[names].nunique() <= 1].any()
+    assert len(rows) < 10_000 or "number_inpatient" in names[np.argsort(-np.abs(parts).mean(axis=0))[:3]]
+
+
+@runs(Run(upkeep.retrain_and_promote, "small_data"))
+def test_the_model_that_ranks_the_newest_encounters_better_serves(run):
+    merged = connect(run.data_dir).sql(merging_sql.MERGE_ENCOUNTER_FEED).df().dropna(subset="readmitted")
+    inserted = merged[merged.action == "inserted"]
+    newest = inserted.nlargest(round(len(inserted) / 5), "message_id").sort_values("encounter_id")
+    found = run.result.toPandas().sort_values("encounter_id")
+    assert list(found.encounter_id) == list(newest.encounter_id)
+    assert set(found.candidate_rows) == {len(merged) - len(newest)}
+
+    for name, rows in (("current", learning.model_ready_frame(run.data_dir)), ("candidate", merged.drop(newest.index))):
+        optimum = learning.logistic_optimum(learning.design_matrix(rows, rows).to_numpy(), rows.readmit_30d.to_numpy())
+        exact = learning.sigmoid(learning.design_matrix(newest, rows).to_numpy() @ optimum)
+        assert np.abs(found[f"{name}_score"] - exact).mean() < 0.005
+        np.testing.assert_allclose(found[f"{name}_auc"], learning.pairwise_auc(found.label, found[f"{name}_score"]))
+
+    assert (found.promoted == (found.candidate_auc > found.current_auc)).all()
+    serving = RiskModel.published(run.warehouse, training.SERVING_MODEL)
+    scores = dict(serving.score(run.warehouse.table("current", "model_ready"), ["encounter_id"]).collect())
+    winning = found.candidate_score.where(found.promoted, found.current_score)
+    np.testing.assert_allclose(found.encounter_id.map(scores), winning)
+
+
 @runs(Run(training.model_leaderboard, "medium_data"))
 def test_every_family_beats_ranking_by_earlier_stays_on_held_out_rows(run):
     board = {row.model_name: row for row in run.rows}
@@ -139,3 +201,10 @@ def test_a_table_with_one_label_and_no_variety_can_be_modelled(spark, tmp_path):
 def test_training_on_nothing_is_an_error(spark, empty_data):
     with pytest.raises(DataQualityError, match="no labelled rows"):
         training.decision_tree_model(spark, empty_data)
+
+
+def test_the_limit_on_features_is_a_setting(spark, awkward_data):
+    session = spark.newSession()
+    session.conf.set(MAX_FEATURES_SETTING, 100)
+    with pytest.raises(DataQualityError, match="features are too many"):
+        training.decision_tree_model(session, awkward_data)

@@ -20,6 +20,7 @@ from wardflow.plans import (
     profiling,
     training,
     tuning,
+    upkeep,
 )
 from wardflow.session import build_session
 from wardflow.sources.warehouse import RESULTS, Warehouse
@@ -36,6 +37,7 @@ JOB_MODULES = (
     features,
     training,
     tuning,
+    upkeep,
     evaluation,
     ingest,
     monitors,

@@ -14,7 +14,7 @@ from wardflow.functions.metrics import CONFUSION, class_metrics, metrics
 from wardflow.functions.numbers import ratio_or_zero
 from wardflow.operators.dedup import keep_first
 from wardflow.operators.ranking import running_totals
-from wardflow.operators.sketches import QUANTILE_ACCURACY, in_few_tasks
+from wardflow.operators.sketches import QUANTILE_ACCURACY, in_bounded_tasks
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -116,6 +116,43 @@ def evaluate(
     return counts.select(*by, F.lit(threshold).alias("threshold"), *CONFUSION, *metrics(), "auc")
 
 
+def paired_auc(scored: DataFrame, model: str, case: str) -> DataFrame:
+    """For each two models, their AUCs on the cases they share and the standard error of the difference (DeLong, 1988).
+
+    ``scored`` has one row per model and case, so a case yields a row for each pair of its models and no more. A case's
+    placement is the share of the other label that it is rightly ranked against. Ranking with ties broken once each way
+    and taking the mean counts ties half, without a join on scores, which may all be equal.
+    """
+    named = scored.select(case, "label", model, "score")
+    left, right = (named.toDF(case, "label", f"model_{side}", side) for side in "ab")
+    pair = ["model_a", "model_b"]
+    rankings = (
+        left.join(right, [case, "label"])
+        .where("model_a < model_b")
+        .unpivot([*pair, case, "label"], ["a", "b"], "side", "score")
+        .selectExpr("*", "explode(array(1, -1)) AS tie_break", "label AS pos", "1 - label AS neg")
+    )
+    order = ["score", F.col("label") * F.col("tie_break"), case]
+    ranked = running_totals(rankings, [*pair, "side", "tie_break"], order, ["pos", "neg"])
+    placement = F.expr("if(label = 1, try_divide(neg_before, neg_total), 1 - try_divide(pos_before, pos_total))")
+    cases = ranked.groupBy(*pair, case, "label").agg(
+        *(F.avg(F.when(F.col("side") == side, placement)).alias(side) for side in "ab")
+    )
+
+    is_positive, is_negative = F.col("label") == 1, F.col("label") == 0
+    difference = F.col("a") - F.col("b")
+    spreads = [
+        F.try_divide(F.var_samp(F.when(of_label, difference)), F.count_if(of_label))
+        for of_label in (is_positive, is_negative)
+    ]
+    return cases.groupBy(*pair).agg(
+        F.count_if(is_positive).alias("positives"),
+        F.count_if(is_negative).alias("negatives"),
+        *(F.avg(F.when(is_positive, F.col(side))).alias(f"auc_{side}") for side in "ab"),
+        F.sqrt(spreads[0] + spreads[1]).alias("std_error"),
+    )
+
+
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact class sizes and an ``auc_estimate``, from one scan that shuffles only a quantile sketch per class.
 
@@ -123,7 +160,7 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     middles = constant([(point + 0.5) / AUC_SKETCH_POINTS for point in range(AUC_SKETCH_POINTS)], "array<double>")
     sketches = (
-        in_few_tasks(scored)
+        in_bounded_tasks(scored)
         .groupBy(*by, "label")
         .agg(F.count("*").alias("size"), F.percentile_approx("score", middles, QUANTILE_ACCURACY).alias("points"))
     )

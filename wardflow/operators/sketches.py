@@ -14,10 +14,13 @@ QUANTILE_ACCURACY = 4_000
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 
+# The most sketches of one column that are merged. It is above the cores of a large cluster, so it idles none of them.
+MAX_SKETCHES = 20_000
 
-def in_few_tasks(df: DataFrame) -> DataFrame:
-    """A few long tasks per core. Each sends a sketch to be merged, so their number must not grow with the data."""
-    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+def in_bounded_tasks(df: DataFrame) -> DataFrame:
+    """Each task sends a sketch to be merged, so their number is bounded. A scan of fewer splits is left as it is."""
+    return df.coalesce(MAX_SKETCHES)
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,7 +45,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     A first scan keeps ``2 / min_share`` Misra-Gries counters per column, which cannot miss such a value. A second
     counts only those candidates, so ``row_count`` and ``total_rows`` are exact.
     """
-    lists = in_few_tasks(df).freqItems([quoted(name) for name in columns], min_share / 2)
+    lists = in_bounded_tasks(df).freqItems([quoted(name) for name in columns], min_share / 2)
     candidates = cells(lists.toDF(*columns), columns).select(
         "column_name", F.explode(F.array_distinct("value")).alias("value"), F.lit(True).alias("is_candidate")
     )
@@ -58,7 +61,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
 
 def _by_column(df: DataFrame, columns: Sequence[str], *estimates: Column) -> DataFrame:
     """One row per column, in their order. Grouping cells lets each column's sketches be merged in a task of its own."""
-    values = union_all([cells(in_few_tasks(df), columns), column_list(df.sparkSession, columns)])
+    values = union_all([cells(in_bounded_tasks(df), columns), column_list(df.sparkSession, columns)])
     report = values.groupBy("column_name").agg(F.count("value").alias("non_null_count"), *estimates)
     place = F.array_position(constant(list(columns), "array<string>"), F.col("column_name"))
     return report.repartition(1).sortWithinPartitions(place)

@@ -7,6 +7,7 @@ from wardflow.functions.clinical import UNKNOWN
 from wardflow.functions.metrics import CONFUSION
 from wardflow.functions.numbers import is_finite
 from wardflow.operators import evaluation
+from wardflow.operators.dedup import keep_first
 from wardflow.operators.encounters import first_records, staged_categories
 from wardflow.operators.evaluation import ACCURACY_FLOOR, BASELINE_F1, DEFAULT_THRESHOLD
 from wardflow.operators.joins import join_lookup
@@ -16,6 +17,9 @@ from wardflow.sources import inputs
 
 PER_MODEL = ("model_name",)
 
+# The standard errors on either side of a 95% confidence interval.
+CONFIDENCE_REACH = 1.96
+
 
 def apply_threshold(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Turn every logged score into a prediction, whether or not the outcome is known yet."""
@@ -39,6 +43,15 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc(_scores(spark, data_dir), PER_MODEL)
 
 
+def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one model really ranks better than another, by their latest scores of the same encounters."""
+    identified = _scores(spark, data_dir).where(F.isnotnull(ENCOUNTER_ID))
+    latest = keep_first(identified, [*PER_MODEL, ENCOUNTER_ID], [F.desc("scored_at"), F.desc("score"), F.desc("label")])
+    difference, reach = F.col("auc_a") - F.col("auc_b"), CONFIDENCE_REACH * F.col("std_error")
+    pairs = evaluation.paired_auc(latest, *PER_MODEL, ENCOUNTER_ID)
+    return pairs.withColumns({"ci_low": difference - reach, "ci_high": difference + reach})
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's area under the ROC curve in one scan, without shuffling the scores."""
     return evaluation.approx_roc_auc(_scores(spark, data_dir), PER_MODEL)

@@ -90,3 +90,27 @@ METRICS_BY_SUBGROUP = f"""
     SELECT model_name, race, gender, tn, fp, fn, tp, "precision", recall, auc
     FROM {_evaluated(_WITH_TRAITS, "model_name, race, gender")}
 """
+
+_PLACEMENT = """
+    avg(CASE WHEN x.@ = y.@ THEN 0.5 WHEN (x.@ > y.@) = (x.label = 1) THEN 1 WHEN y.@ NOT NULL THEN 0 END::DOUBLE) AS @
+"""
+
+PAIRED_AUC_TEST = f"""
+    WITH latest AS (
+        SELECT * FROM {sql.SCORES} WHERE encounter_id IS NOT NULL
+        WINDOW newest AS (PARTITION BY model_name, encounter_id ORDER BY scored_at DESC, score DESC, label DESC)
+        QUALIFY row_number() OVER newest = 1
+    ), shared AS (
+        SELECT a.model_name AS model_a, b.model_name AS model_b, encounter_id, label, a.score AS a, b.score AS b
+        FROM latest a JOIN latest b USING (encounter_id, label) WHERE a.model_name < b.model_name
+    ), placed AS (
+        SELECT x.model_a, x.model_b, x.encounter_id, x.label, {sql.each(_PLACEMENT, "ab")}
+        FROM shared x LEFT JOIN shared y ON x.model_a = y.model_a AND x.model_b = y.model_b AND x.label = 1 - y.label
+        GROUP BY 1, 2, 3, 4
+    )
+    SELECT model_a, model_b, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+        avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
+        sqrt(var_samp(a - b) FILTER (label = 1) / positives + var_samp(a - b) FILTER (label = 0) / negatives) std_error,
+        auc_a - auc_b - 1.96 * std_error AS ci_low, auc_a - auc_b + 1.96 * std_error AS ci_high
+    FROM placed GROUP BY 1, 2
+"""

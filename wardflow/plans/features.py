@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.text import tidy
 from wardflow.models.encoders import MISSING_CATEGORY, FeatureEncoder
 from wardflow.models.risk_model import labelled
-from wardflow.operators import features, imputation, splitting
+from wardflow.operators import features, history, imputation, splitting
 from wardflow.operators.cleaning import map_columns, strip_strings, tidy_strings
 from wardflow.operators.encounters import distinct_messages, first_records, model_ready
 from wardflow.operators.features import LABEL, LEVELLED_DRUGS
@@ -23,6 +23,7 @@ from wardflow.schema import (
     PATIENT_ID,
     ROW_ID,
     TEXT_PREDICTORS,
+    UNIDENTIFIED_PATIENT,
 )
 from wardflow.session import materialize, spread
 from wardflow.sources.inputs import encounter_feed, encounters
@@ -47,6 +48,11 @@ def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_medication_features(strip_strings(encounters(spark, data_dir).select(ROW_ID, *LEVELLED_DRUGS)))
 
 
+def patient_history_features(spark: SparkSession, data_dir: str, placeholder: int = UNIDENTIFIED_PATIENT) -> DataFrame:
+    """Describe each encounter by the same patient's earlier stays, without looking ahead."""
+    return history.earlier_stays(model_ready(encounters(spark, data_dir)), placeholder)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how rare readmission within 30 days is."""
     return splitting.class_balance(_labels(spark, data_dir))
@@ -65,6 +71,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_split(materialize(_labels(spark, data_dir)))
 
 
+def patient_level_split(spark: SparkSession, data_dir: str, placeholder: int = UNIDENTIFIED_PATIENT) -> DataFrame:
+    """Set aside a fifth of each label's encounters so that no patient is on both sides; unidentified ones go singly."""
+    stays = first_records(features.with_label(encounters(spark, data_dir)))
+    rows = materialize(stays.select(ROW_ID, PATIENT_ID, history.is_identified(placeholder).alias("identified"), LABEL))
+    return splitting.grouped_split(rows, F.expr(f"struct(identified, if(identified, {PATIENT_ID}, {ROW_ID}))"))
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the encounters of each label evenly into three and into five cross-validation folds."""
     return splitting.stratified_folds(materialize(_labels(spark, data_dir)), {"fold_of_3": 3, "fold_of_5": 5})

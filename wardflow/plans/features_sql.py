@@ -115,3 +115,17 @@ ENGINEERED_FEATURES = f"""
         {", ".join(_replaced(_Z_SCORE if name in _NUMBERS else _SORTED_CODE, [name]) for name in _FEATURES)}
     FROM filled
 """
+
+PATIENT_HISTORY_FEATURES = f"""
+    SELECT row_id, patient_nbr, count(*) OVER earlier AS prior_stays,
+        coalesce(sum(readmit_30d) OVER earlier, 0)::BIGINT AS prior_readmissions,
+        avg(time_in_hospital) OVER earlier AS prior_mean_days,
+        coalesce(len(list_distinct(flatten(list([diag_1, diag_2, diag_3]) OVER earlier))), 0) AS prior_diagnoses,
+        last_value(row_id) OVER earlier AS previous_row_id,
+        last_value(discharge_disposition_id) OVER earlier AS previous_discharge_id
+    FROM {sql.MODEL_READY}
+    WINDOW earlier AS (
+        PARTITION BY patient_nbr, if(patient_nbr <> 9999999999, NULL, row_id)
+        ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+"""

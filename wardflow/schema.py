@@ -77,6 +77,9 @@ SPARSE_FIELDS = ("weight", "payer_code", "medical_specialty")
 # Where a landed record came from; sorting by these restores the order of delivery.
 LINE_ORIGIN = ("batch_id", "file_name", "line_no")
 
+# The number that is given to every patient who cannot be identified.
+UNIDENTIFIED_PATIENT = 9_999_999_999
+
 # What the hospital systems write in place of an unknown value.
 PLACEHOLDER = "?"
 
