@@ -13,7 +13,6 @@ from wardflow.llm.exact_dedup import remove_copies
 from wardflow.llm.packing import plan_batches
 from wardflow.llm.quality import QualityModel
 from wardflow.llm.simhash import remove_near_copies
-from wardflow.session import spread
 from wardflow.sources.warehouse import Warehouse
 
 CORPUS = "corpus"
@@ -21,7 +20,6 @@ CORPUS = "corpus"
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality model, learned from these same documents, rejects."""
-    docs = spread(docs, "doc_id")
     return QualityModel.fit(docs).keep_good(docs)
 
 

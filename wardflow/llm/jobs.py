@@ -11,7 +11,7 @@ from wardflow.llm.rows import shuffled_places
 from wardflow.llm.sharding import assign_shards
 from wardflow.llm.token_records import read_token_records, write_token_records
 from wardflow.llm.warc import read_warc, write_warc
-from wardflow.session import materialize, spread
+from wardflow.session import materialize
 from wardflow.sources.warehouse import EXPORTS, Warehouse
 
 SHARDS = 24
@@ -22,7 +22,7 @@ ID_BYTES = 8
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, having learned from four fifths of them."""
-    docs = _documents(spark, data_dir)
+    docs = tables.documents(spark, data_dir)
     is_held_out = _in_fold(0, of=5)
     predicted = LanguageModel.fit(docs.where(~is_held_out)).predict(docs)
     return predicted.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
@@ -50,7 +50,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """Count for every document the words that it shares with benchmark items, in runs of ``window`` words."""
-    findings = find_contamination(_documents(spark, data_dir), tables.benchmark(spark, data_dir), window, slop)
+    findings = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir), window, slop)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return findings.select(
         "doc_id",
@@ -71,7 +71,7 @@ def length_buckets(
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Place every document's tokens in batches by length, with as little padding as the buckets allow."""
-    return packing.plan_batches(_documents(spark, data_dir), max_length, buckets, token_budget, tokenizer_path)
+    return packing.plan_batches(tables.documents(spark, data_dir), max_length, buckets, token_budget, tokenizer_path)
 
 
 def near_duplicates(
@@ -81,7 +81,7 @@ def near_duplicates(
     max_distance: int = simhash.MAX_DISTANCE,
 ) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among the near copies that it is linked to."""
-    groups = simhash.find_near_copies(_documents(spark, data_dir), shingle_words, max_distance)
+    groups = simhash.find_near_copies(tables.documents(spark, data_dir), shingle_words, max_distance)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
 
@@ -109,7 +109,7 @@ def score_quality(
     max_train_rows: int = quality.MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Score the quality of every document with a model learned from the corpus itself, and decide which stay."""
-    docs = _documents(spark, data_dir)
+    docs = tables.documents(spark, data_dir)
     return quality.QualityModel.fit(docs, max_train_rows=max_train_rows).score(docs, min_score)
 
 
@@ -120,17 +120,13 @@ def score_toxicity(
     max_rows_per_class: int = toxicity.MAX_ROWS_PER_CLASS,
 ) -> DataFrame:
     """Score every document for toxicity, having learned from the labels of three quarters of them."""
-    docs = _documents(spark, data_dir)
+    docs = tables.documents(spark, data_dir)
     is_held_out = _in_fold(2, of=4)
     labels = tables.labels(spark, data_dir).where(~is_held_out)
     scored = toxicity.ToxicityModel.fit(docs, labels, max_rows_per_class=max_rows_per_class).score(docs, threshold)
     return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(tables.documents(spark, data_dir), "doc_id")
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Folds go by the CRC-32 of the id as text, which any tool can reproduce. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
