@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,11 +45,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session and a data folder."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -57,11 +58,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the start of its result."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one job of ``modules`` and show the start of its result."""
+    available = jobs(modules)
+    parser = _parser(available)
     options = parser.parse_args(arguments)
-    job, parameters = jobs()[options.job], dict(options.set)
+    job, parameters = available[options.job], dict(options.set)
     unknown = parameters.keys() - _settable(job).keys()
     if unknown:
         parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
@@ -78,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Callable]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="DIR", help="the folder of the input tables")
     common.add_argument("--output", metavar="DIR", help="the warehouse to store tables, models and reports in")
@@ -89,9 +91,9 @@ def _parser() -> argparse.ArgumentParser:
         "--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a parameter, as JSON"
     )
 
-    parser = argparse.ArgumentParser(prog="wardflow", description="Hospital encounter analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="wardflow", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         about = inspect.getdoc(job)
         defaults = ", ".join(f"{parameter}={json.dumps(value)}" for parameter, value in _settable(job).items())
         epilog = f"Parameters: {defaults}" if defaults else None
