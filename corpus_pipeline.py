@@ -1,8 +1,8 @@
 """From raw documents to training batches: drop junk, copies, near copies and benchmark leaks, then pack the rest.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-whole rows of their input, whatever its columns. The operators in ``wardflow.llm`` say what becomes of null, empty and
-repeated rows.
+whole rows of their input, whatever its columns are called. Texts are read whole, a row may lack its id, and a stage that
+is given no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,42 @@ CORPUS = "corpus"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality model, learned from these same documents, rejects."""
+    """Drop the documents that a quality model, learned from these same documents, rejects.
+
+    Null, empty and blank texts go. Repeated rows stay or go together.
+    """
     return QualityModel.fit(docs).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts are equal but for white space."""
+    """Keep one of the documents whose texts are equal but for white space: the longest, then the smallest id.
+
+    Null, empty and blank texts are copies of each other, and so are repeated rows.
+    """
     return remove_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by close SimHash fingerprints."""
+    """Keep one document of each group that is linked by close SimHash fingerprints: that with the smallest id.
+
+    Texts without words form one group, and a repeated row stays at most once.
+    """
     return remove_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Rows that share an id stay or go together.
+    """
     return remove_contaminated(docs, tables.benchmark(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in batches, with one row per sequence."""
+    """Place the tokens of every document in batches, with one row per sequence.
+
+    A null or empty text is a sequence of one end id, a long text gives several, and a repeated row is packed each time.
+    """
     return plan_batches(docs)
 
 

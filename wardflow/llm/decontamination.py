@@ -42,7 +42,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     ``spans`` are the maximal runs of words inside occurrences, as positions ``start`` and ``end`` (exclusive), and
     ``n_hit`` of the ``n_words`` lie in them. ``item_ids`` are the sorted ids of the items that occur. An item without
     an id is searched for but not listed, and items that share an id count as one. Rows that share a ``doc_id`` are
-    judged together, as one document; rows without one are told apart by their text.
+    judged together, as one document; rows without one are told apart by their text. A null or empty text has no words,
+    and a long one is indexed whole. An empty benchmark hits nothing. Other columns are left out.
     """
     with _temporary_index(docs) as index:
         occurrences = materialize(find_occurrences(index, benchmark, window, slop))

@@ -38,7 +38,8 @@ def find_copies(docs: DataFrame, normalize=without_white_space) -> DataFrame:
     Of each group, the row with the most code points in its original text stays, and then the smallest id. The result
     has ``doc_id``, that row's id as ``keep_id``, ``group_size``, ``kept``, the SHA-256 ``digest`` of the normalised
     text, and ``row_key``. Null, empty and blank texts form one group. Exactly one row of a group is ``kept``, even if
-    it is repeated.
+    it is repeated, and a null id ranks last. Texts of any length are compared whole. Other columns are left out, and no
+    rows give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     contents = docs.select(

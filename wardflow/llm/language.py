@@ -60,7 +60,8 @@ class LanguageModel:
         """``doc_id``, the likeliest language ``lang_pred`` and its posterior probability ``score``, for every row.
 
         A tie goes to the first language in code point order. A text without a letter gets ``und`` and 0, as does every
-        text if the model has seen no language.
+        text if the model has seen no language. A null text has no letter, and a long one is read whole. Repeated rows
+        and rows without an id get a row each, other columns are left out, and no rows give no rows.
         """
         names = [*self.languages, UNDETERMINED]
         shared = docs.sparkSession.sparkContext.broadcast((self.log_priors, self.log_probabilities))

@@ -65,7 +65,8 @@ def plan_batches(
     ``max_length`` ids is cut into several sequences, numbered by ``piece``; no id is dropped. A sequence holds
     ``n_tokens`` ids from ``token_start`` and is padded to the ``padded_length`` of its ``bucket``. It takes ``slot`` in
     batch ``batch_id``; both count from 0 without gaps. Only the last batch of a bucket is not full. A repeated row is
-    packed each time.
+    packed each time, a null text counts as empty, and a null id stays null. Sequences of equal length go by a hash of
+    their id. Other columns are left out, and no rows give no batches.
     """
     _check_sizes(max_length, buckets, token_budget)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)

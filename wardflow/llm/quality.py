@@ -81,7 +81,8 @@ class QualityModel:
     def score(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """For every row ``doc_id``, its ``score`` from 0 to 1, and ``kept`` if that is at least ``min_score``.
 
-        A text without words scores 0. Equal texts get equal scores.
+        A null, empty or blank text scores 0, and a long one is read whole. Equal texts get equal scores. Repeated rows
+        and rows without an id get a row each, other columns are left out, and no rows give no rows.
         """
         scored = docs.select("doc_id", self._scorer(docs.sparkSession).alias("score"))
         return scored.withColumn("kept", F.col("score") >= min_score)

@@ -44,7 +44,11 @@ def shard_of(key: str, shards: int) -> Column:
 
 
 def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", name: str = "shard") -> DataFrame:
-    """Every row with its shard in the column ``name``, which replaces any column of that name."""
+    """Every row with its shard in the column ``name``, which replaces any column of that name.
+
+    Only ``key`` is read, so null, empty and long texts and all other columns pass through. Repeated rows share a shard,
+    as do rows with a null key, and no rows give no rows.
+    """
     return df.withColumn(name, shard_of(key, shards))
 
 

@@ -46,7 +46,8 @@ def find_near_copies(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the smallest
     id that a document reaches over links, and ``kept`` marks the document with that id, along with any repeats of its
-    row. Texts without words are linked like any other. ``subtrie_keys`` bounds a task's memory and changes no result.
+    row. A null id ranks last. Null and empty texts are linked like any other, and long ones are read whole. Other
+    columns are left out, and no rows give no rows. ``subtrie_keys`` bounds a task's memory and changes no result.
     """
     prints = materialize(docs.select("doc_id", row_key(), fingerprint(F.col("text"), shingle_words).alias("key")))
     roots = connected_components(spanning_links(prints, max_distance, subtrie_keys)).withColumnRenamed("node", "key")

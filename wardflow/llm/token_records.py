@@ -56,7 +56,8 @@ def write_token_records(
     """Write a record per row of ``docs`` to the new ``folder``, in order of ``doc_id``, and return the manifest.
 
     A record holds the ids of the whole text and then ``end_id``. Rows with the same id follow each other in a fixed
-    order. Each file takes about ``range_bytes`` of text.
+    order, and rows without one come last. A null or empty text is ``end_id`` alone. Each file takes about
+    ``range_bytes`` of text. Other columns are ignored, and no rows give a committed folder without records.
     """
     keyed = docs.select(file_sets.sort_key("doc_id", "text"), "doc_id", whole_text().alias("text"))
     sizes = materialize(keyed.select("sort_key", F.octet_length("text").alias("size")))

@@ -74,8 +74,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """For every row ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` and else 0.
 
-        ``log_ratio`` is the toxic less the ordinary log-likelihood per token. A text without words has none, and
-        scores 0.
+        ``log_ratio`` is the toxic less the ordinary log-likelihood per token. A null text or one without words has
+        none and scores 0, and a long text is read whole. Repeated rows and rows without an id get a row each, other
+        columns are left out, and no rows give no rows.
         """
         log_odds = self.slope * F.asinh(F.col("log_ratio") / RATIO_SCALE) + self.intercept
         return (

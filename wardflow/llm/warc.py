@@ -64,7 +64,8 @@ def write_warc(
     The payload is the html in UTF-8, empty if null. Of equal payloads of at least ``min_revisit_bytes``, only the page
     with the largest id is stored, as a response, and the others are revisits of it; a null id counts as the smallest.
     A repeated row gets a record of its own each time. In a URL, characters that cannot stand in a header are
-    percent-encoded. A file is closed before it would exceed ``max_file_bytes``, unless it holds no page yet.
+    percent-encoded. A file is closed before it would exceed ``max_file_bytes``, unless it holds no page yet, so a page
+    of any size is stored whole. Other columns are ignored, and no rows give a committed folder without archives.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     keyed = pages.select(
