@@ -15,8 +15,7 @@ from wardflow.functions.columns import array_of, constant
 from wardflow.operators.cleaning import columns_of
 from wardflow.operators.features import engineer, predictors
 from wardflow.operators.frames import small_table, union_all
-from wardflow.operators.imputation import Scale, fill_numbers, learn_scales, standardize
-from wardflow.operators.quantiles import medians
+from wardflow.operators.imputation import Scale, fill_numbers, learn_medians_and_scales, standardize
 from wardflow.operators.vocabulary import TABLE_SCHEMA, Vocabulary
 from wardflow.session import concurrently
 from wardflow.sources.storage import Storage
@@ -46,7 +45,7 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, rows: DataFrame, *, one_hot: bool) -> "FeatureEncoder":
         """Fill numbers with medians and text with modes. Text becomes indicators, or else its sorted position."""
-        number_fills, vocabulary = _learn(rows)
+        number_fills, _, vocabulary = _learn(rows)
         return cls(vocabulary, number_fills, vocabulary.modes, one_hot=one_hot)
 
     @classmethod
@@ -54,9 +53,7 @@ class FeatureEncoder:
         """Derive the clinical features first. Numbers are median-filled z-scores, and null is a category of its own."""
         derived = engineer(rows)
         text_fills = dict.fromkeys(columns_of(derived, "text", predictors(derived)), MISSING_CATEGORY)
-        number_fills, vocabulary = _learn(derived.fillna(text_fills))
-        numbers = list(number_fills)
-        scales = learn_scales(fill_numbers(derived, numbers, number_fills), numbers)
+        number_fills, scales, vocabulary = _learn(derived.fillna(text_fills))
         return cls(vocabulary, number_fills, text_fills, engineered=True, scales=scales)
 
     @property
@@ -126,13 +123,13 @@ class FeatureEncoder:
         return cls(**settings)
 
 
-def _learn(rows: DataFrame) -> tuple[dict[str, float], Vocabulary]:
-    """The medians of the numeric predictors, 0 for one without values, and the vocabulary of the text predictors."""
+def _learn(rows: DataFrame) -> tuple[dict[str, float], dict[str, Scale], Vocabulary]:
+    """The medians and scales of the numeric predictors, 0 for one without values, and the vocabulary of the others."""
     numbers, texts = (columns_of(rows, kind, predictors(rows)) for kind in ("numeric", "text"))
-    found, vocabulary = concurrently(
-        rows.sparkSession, [partial(medians, rows, numbers), partial(Vocabulary.learn, rows, texts)]
+    (medians, scales), vocabulary = concurrently(
+        rows.sparkSession, [partial(learn_medians_and_scales, rows, numbers), partial(Vocabulary.learn, rows, texts)]
     )
-    return {name: found.get(name, 0.0) for name in numbers}, vocabulary
+    return dict.fromkeys(numbers, 0.0) | medians, dict.fromkeys(numbers, Scale(0.0, 0.0)) | scales, vocabulary
 
 
 def _sparse_vector() -> Column:

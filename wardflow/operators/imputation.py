@@ -1,5 +1,6 @@
 """Filling and scaling columns. What is learned is a number or two per column, so applying it is a plain projection."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import column, quoted
 from wardflow.operators.profiling import most_frequent
+from wardflow.operators.quantiles import describe_numeric
 
 
 class Scale(NamedTuple):
@@ -39,6 +41,18 @@ def learn_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     return {name: Scale(mean or 0.0, deviation or 0.0) for name, (mean, deviation) in zip(columns, row)}
 
 
+def learn_medians_and_scales(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, float], dict[str, Scale]]:
+    """The median of each column that has values, and its scale once nulls are filled with that, from one scan."""
+    found, scales, rows = {}, {}, df.count()
+    for summary in describe_numeric(df, columns).where("non_null_count > 0").collect() if columns else []:
+        present, offset = summary.non_null_count, summary.median - summary.mean
+        squares = (present - 1) * (summary.stddev or 0.0) ** 2 + offset**2 * present * (rows - present) / rows
+        deviation = math.sqrt(squares / rows) if summary.min_value < summary.max_value else 0.0
+        found[summary.column_name] = summary.median
+        scales[summary.column_name] = Scale(summary.mean + offset * (rows - present) / rows, deviation)
+    return found, scales
+
+
 def standardize(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Replace the scaled columns by z-scores. Nulls stay null, and a constant column gives 0."""
     return df.withColumns(
