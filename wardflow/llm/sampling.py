@@ -5,17 +5,30 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.dedup import keep_first
 from wardflow.session import materialize
 
 # The tasks that share the work on a sample. Its size is bounded, so their number need not grow.
 SAMPLE_PARTITIONS = 8
 
+_SHINGLE_WORDS = 5
+
 
 def thin_out(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     """All rows if there are at most ``max_rows``, and otherwise about that many, chosen by a hash of ``key``."""
     return df.where(_draw(key) * df.count() < max_rows)
 
 
+def one_per_family(texts: DataFrame) -> DataFrame:
+    """Of the rows that agree in their other columns, one for each smallest shingle hash of their ``text``.
+
+    Near copies mostly share that hash. Left in a sample, they would make their rare words look typical of their class.
+    """
+    shingles = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, _SHINGLE_WORDS)))
+    marked = texts.withColumn("words", F.split(F.lower("text"), r"\s+")).withColumn("family", F.array_min(shingles))
+    return keep_first(marked.drop("words"), ["family", *texts.drop("text").columns], [_draw("text")]).drop("family")
+
+
 def distinct_within(texts: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The distinct rows of a thinned-out table, in hash order of their ``text``, for as long as both bounds hold.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.kneser_ney import CLASSES, ORDER, ModelPair, fit_models, mean_log_ratios
 from wardflow.llm.label_model import logistic
 from wardflow.llm.rows import whole_text
-from wardflow.llm.sampling import distinct_within, thin_out
+from wardflow.llm.sampling import distinct_within, one_per_family, thin_out
 from wardflow.operators.frames import union_all
 from wardflow.operators.joins import join_lookup
 from wardflow.session import concurrently, materialize
@@ -58,10 +58,10 @@ class ToxicityModel:
         marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(*CLASSES))
         by_class = [F.col("label") == label for label in CLASSES]
         chosen = union_all(thin_out(marks.where(is_class), "doc_id", max_rows_per_class) for is_class in by_class)
-        texts = materialize(join_lookup(docs.select("doc_id", whole_text().alias("text")), chosen, "doc_id"))
+        labelled = join_lookup(docs.select("doc_id", whole_text().alias("text")), chosen, "doc_id")
+        texts = materialize(one_per_family(labelled.drop("doc_id")))
         examples = union_all(
-            distinct_within(texts.where(is_class).drop("doc_id"), max_rows_per_class, max_bytes_per_class)
-            for is_class in by_class
+            distinct_within(texts.where(is_class), max_rows_per_class, max_bytes_per_class) for is_class in by_class
         )
 
         is_set_aside = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
