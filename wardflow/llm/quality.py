@@ -21,7 +21,7 @@ from wardflow.llm.quality_signals import FEATURES_PER_WORD, LABELLERS, Labeller,
 from wardflow.llm.rows import whole_text
 from wardflow.llm.sampling import distinct_within, thin_out
 
-MIN_SCORE = 0.5
+MIN_SCORE = 0.7
 
 MAX_TRAIN_ROWS = 10_000
 MAX_TRAIN_BYTES = 64 * 1024 * 1024
@@ -35,6 +35,9 @@ ROWS_PER_PART = 1250
 # Posterior labels are kept this far from 0 and 1, since the labellers are less independent than their model assumes.
 LABEL_DOUBT = 0.005
 
+# The scorer's intercept is fixed: a text is presumed good, so one that is too short or unusual to judge is kept.
+PRESUMED_LOG_ODDS = 3.0
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -42,7 +45,6 @@ class QualityModel:
 
     label_model: LabelModel
     weights: np.ndarray
-    intercept: float
 
     @classmethod
     def fit(
@@ -55,16 +57,15 @@ class QualityModel:
     ) -> "QualityModel":
         """Estimate the accuracies from all of ``docs``, and train the scorer on a sample of their distinct texts.
 
-        The sample has at most ``max_train_rows`` texts and ``max_train_bytes`` bytes. If it is empty, the scorer gives
-        every text with words the estimated share of good documents.
+        The sample has at most ``max_train_rows`` texts and ``max_train_bytes`` bytes. If it is empty, the scorer keeps
+        every text with words.
         """
         texts = docs.select(whole_text().alias("text"))
         label_model = LabelModel.fit(*_count_vote_patterns(texts, labellers))
         sample = distinct_within(thin_out(texts, "text", max_train_rows), max_train_rows, max_train_bytes)
         rows = sample.count()
         if not rows:
-            odds = label_model.good_share / (1 - label_model.good_share)
-            return cls(label_model, np.zeros(1 << hash_bits), math.log(odds))
+            return cls(label_model, np.zeros(1 << hash_bits))
 
         def train(part: pa.Table) -> pa.Table:
             weights = _train(part["text"].sort().combine_chunks(), labellers, label_model, hash_bits)
@@ -74,9 +75,9 @@ class QualityModel:
         numbered = sample.withColumn("part", F.pmod(F.xxhash64("text"), count).cast("int"))
         parts = numbered.repartitionById(count, "part").groupBy("part")
         mean = parts.applyInArrow(train, "bucket bigint, weight double").groupBy("bucket").sum("weight").toArrow()
-        weights = np.zeros((1 << hash_bits) + 1)
+        weights = np.zeros(1 << hash_bits)
         weights[mean.column(0).to_numpy()] = mean.column(1).to_numpy()
-        return cls(label_model, weights[:-1], float(weights[-1]))
+        return cls(label_model, weights)
 
     def score(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """For every row ``doc_id``, its ``score`` from 0 to 1, and ``kept`` if that is at least ``min_score``.
@@ -92,11 +93,11 @@ class QualityModel:
         return docs.where(self._scorer(docs.sparkSession) >= min_score)
 
     def _scorer(self, spark: SparkSession) -> Column:
-        shared = spark.sparkContext.broadcast((self.weights, self.intercept))
+        shared = spark.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([_score(texts[part], *shared.value) for part in slices_of(texts)]))
+            return pa.array(np.concatenate([_score(texts[part], shared.value) for part in slices_of(texts)]))
 
         return quality(whole_text())
 
@@ -116,7 +117,7 @@ def _count_vote_patterns(texts: DataFrame, labellers: Sequence[Labeller]) -> tup
 
 
 def _train(texts: pa.Array, labellers: Sequence[Labeller], label_model: LabelModel, hash_bits: int) -> np.ndarray:
-    """The weights and, last, the intercept that minimise the log loss against the posterior labels of ``texts``.
+    """The weights that minimise the log loss against the posterior labels of ``texts``.
 
     A text on which all labellers abstain has no label and takes no part. The method is accelerated gradient descent;
     a text's features are shares of its words, which bounds the curvature.
@@ -134,20 +135,19 @@ def _train(texts: pa.Array, labellers: Sequence[Labeller], label_model: LabelMod
     is_labelled = (ballots != ABSTAIN).any(axis=1)
     rows, buckets = np.divmod(np.concatenate(cells), 1 << hash_bits)
 
-    weights = ahead = np.zeros((1 << hash_bits) + 1)
-    step_size = 4 / (FEATURES_PER_WORD + 1)
+    weights = ahead = np.zeros(1 << hash_bits)
+    step_size = 4 / FEATURES_PER_WORD
     for step in range(GRADIENT_STEPS):
-        log_odds = ahead[-1] + np.bincount(rows, ahead[buckets] * shares, len(targets))
+        log_odds = PRESUMED_LOG_ODDS + np.bincount(rows, ahead[buckets] * shares, len(targets))
         errors = (logistic(log_odds) - targets) * is_labelled
         gradient = np.bincount(buckets, errors[rows] * shares, len(ahead)) / len(targets) + REGULARIZATION * ahead
-        gradient[-1] = errors.mean()
         earlier, weights = weights, ahead - step_size * gradient
         ahead = weights + step / (step + 3) * (weights - earlier)
     return weights
 
 
-def _score(texts: pa.Array, weights: np.ndarray, intercept: float) -> np.ndarray:
+def _score(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     reading = read(texts)
     offsets = reading.words.offsets
     by_word = weights[feature_buckets(reading, len(weights).bit_length() - 1)].sum(axis=1)
-    return np.where(np.diff(offsets) > 0, logistic(intercept + segment_means(by_word, offsets)), 0.0)
+    return np.where(np.diff(offsets) > 0, logistic(PRESUMED_LOG_ODDS + segment_means(by_word, offsets)), 0.0)

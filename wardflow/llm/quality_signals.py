@@ -38,7 +38,7 @@ LABELLERS = (
     Labeller("distinct", good=0.4, bad=0.2, min_words=20),
     Labeller("function_words", good=0.15, bad=0.05, min_words=20),
     Labeller("sentence_ends", good=0.02, bad=0.005, min_words=50),
-    Labeller("fresh_prose", good=0.7, bad=0.55, min_words=4),
+    Labeller("fresh_prose", good=0.7, bad=0.55, min_words=20),
 )
 
 FEATURES_PER_WORD = 3
