@@ -109,7 +109,8 @@ def _subtrie_pairs(keys: DataFrame, budget: int, capacity: int) -> Iterator[Data
     spark = keys.sparkSession
     # The work lies in walking a pair, not in its bytes, so the pairs are dealt out over a fixed number of tasks.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    crowded = spark.range(1).selectExpr("0L AS left", "0L AS right")
+    # The root pair is stored, as Catalyst would turn a join on its constant key into a nested loop.
+    crowded = materialize(spark.range(1, numPartitions=1).selectExpr("id AS left", "id AS right"))
     for depth in range(STRIDE, 65, STRIDE):
         members = keys.select("key", F.shiftrightunsigned("key", 64 - depth).alias("node"))
         pairs = materialize(_descend(crowded, members.groupBy("node").count(), budget, capacity))
