@@ -4,6 +4,8 @@ import json
 import os
 import string
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,14 @@ _PIECES_PER_CALL = 512
 # In UTF-8, white space beyond ASCII is two bytes that start with the first of these, or three that start in the range.
 _SHORT_SPACE_LEAD, _LONG_SPACE_LEADS = 0xC2, (0xE1, 0xE3)
 
+# A piece that the byte-level splitting pattern leaves whole: Latin or Cyrillic letters, after at most one space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
+
+# A byte-level vocabulary writes these bytes, which are invisible in Latin-1, as the characters from U+0100 onwards.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = np.arange(256, dtype="<u2")
+_BYTE_SYMBOLS[_INVISIBLE_BYTES] = 0x100 + np.arange(len(_INVISIBLE_BYTES))
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file on this machine to the executors; by default the byte-level BPE in ``$TOKENIZER_DIR``."""
@@ -111,13 +121,24 @@ class Encoder:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
 
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._pieces) + np.arange(len(new))
-        unknown = pieces.take(new)
-        calls = [unknown[start : start + _PIECES_PER_CALL] for start in range(0, len(unknown), _PIECES_PER_CALL)]
-        self._pieces = pa.concat_arrays([self._pieces, unknown])
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        is_word = pc.match_substring_regex(pieces.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word &= self._closers is not None
+        for chosen, tokenize in ((new[is_word], self._merge), (new[~is_word], self._tokenize)):
+            places[chosen] = len(self._pieces) + np.arange(len(chosen))
+            unknown = pieces.take(chosen)
+            calls = [unknown[start : start + _PIECES_PER_CALL] for start in range(0, len(unknown), _PIECES_PER_CALL)]
+            self._pieces = pa.concat_arrays([self._pieces, unknown])
+            self._ids = pa.concat_arrays([self._ids, *map(tokenize, calls)])
         return self._ids.take(places)
 
+    def _merge(self, words: pa.Array) -> pa.LargeListArray:
+        """Plain words need no splitting, so they go straight to the tokenizer's model."""
+        data, offsets = bytes_of(words)
+        symbols, tokenize = _BYTE_SYMBOLS[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        by_word = [tokenize(symbols[start:stop]) for start, stop in pairwise(offsets.tolist())]
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(by_word)), np.int32)
+        return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, by_word), int)), ids)
+
     def _tokenize(self, pieces: pa.Array) -> pa.LargeListArray:
         strings = pieces.to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
@@ -131,10 +152,11 @@ def _word_closers(definition: dict) -> np.ndarray | None:
     added = definition.get("added_tokens") or []
     reserved = set("".join(token["content"] for token in added))
     is_plain_byte_level = (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].isalpha() for token in added)
         and not any(map(str.isspace, reserved))
     )
     return _byte_set(set(string.punctuation + string.whitespace) - reserved) if is_plain_byte_level else None
