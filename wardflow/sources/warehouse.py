@@ -181,7 +181,8 @@ class Warehouse:
     def _parts(self, version: str) -> list[tuple[str, int]]:
         """The path and generation of each version that makes up the table as of this one. Its own note lists them."""
         folder, note = version.rpartition("/")[0], self._note(version)
-        earlier = [(f"{folder}/{part}", generation) for part, generation in note.get("builds_on", [])]
+        builds_on = [] if note["mode"] == "replace" else note["builds_on"]
+        earlier = [(f"{folder}/{part}", generation) for part, generation in builds_on]
         return [*earlier, (version, note.get("generation", 0))]
 
     def _live_versions(self, layer: str, name: str) -> list[str]:
