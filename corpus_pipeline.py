@@ -1,8 +1,8 @@
 """From raw documents to training batches: drop junk, copies, near copies and benchmark leaks, then pack the rest.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-whole rows of their input, whatever its columns are called. Texts are read whole, a row may lack its id, and a stage that
-is given no rows returns none.
+whole rows of their input, whatever its columns are called. Texts are read whole, a row may lack its id, and a stage
+that is given no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession

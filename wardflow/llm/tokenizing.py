@@ -85,6 +85,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model's own cache of words outlives it, so a worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         self._end_id = end_id
         self._closers = _word_closers(json.loads(definition))
         self._forget()
