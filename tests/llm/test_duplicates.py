@@ -1,6 +1,7 @@
 """The content sort, the trie join and connected components where groups are larger than a task."""
 
 import random
+from itertools import combinations_with_replacement
 
 import pyarrow as pa
 import pytest
@@ -55,6 +56,21 @@ def test_the_trie_join_connects_what_comparing_all_pairs_does(spark, max_distanc
     assert close and brute_force.smallest_reachable(links) == brute_force.smallest_reachable(close)
 
 
+@pytest.mark.parametrize("max_distance", [0, 2, 3, 5])
+def test_a_close_pair_is_linked_in_whichever_blocks_it_differs(spark, max_distance):
+    chance = random.Random(max_distance)
+    keys, close = [], set()
+    for distance in range(1, max_distance + 2):
+        for blocks in combinations_with_replacement(range(4), distance):
+            bits = [16 * block + bit for block in range(4) for bit in chance.sample(range(16), blocks.count(block))]
+            key = chance.getrandbits(64)
+            keys += [key, key ^ sum(1 << bit for bit in bits)]
+            if distance <= max_distance:
+                close.add(frozenset(keys[-2:]))
+    table = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.uint64()).view(pa.int64())}))
+    assert {frozenset(end % 2**64 for end in link) for link in spanning_links(table, max_distance).collect()} == close
+
+
 def test_a_dense_cluster_gives_links_in_proportion_to_its_size(spark):
     assert spanning_links(spark.range(4096).toDF("key"), 3).count() == 4095
 

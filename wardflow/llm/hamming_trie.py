@@ -4,10 +4,17 @@ A node of the trie stands for the keys with one prefix. The walk keeps pairs of
 with itself, and replaces a pair by the pairs of its children. The bits in which two prefixes differ only accumulate,
 so a pair is dropped, with everything below it, as soon as they exceed the budget.
 
+With the whole budget to spend from the root, every node would meet hundreds of others. But seen as a ring of four
+blocks, two close keys always have a block from which on their differences never run ahead of an even share of the
+budget (the pigeonring principle of Qin and Xiao, 2018). So there is a trie for each turn of the ring, and the budget
+is released block by block: a budget of 3 allows 0, 1, 2 and 3 bits down to the depths 16, 32, 48 and 64. No pair is
+lost, and above depth 16 a node meets only itself.
+
 Spark walks the top of the trie, with node pairs as rows, until both nodes of a pair are small enough for a task. A
 crowded node is simply followed further down. Tasks then walk the remaining pairs of subtries to their leaves.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,6 +31,10 @@ from wardflow.session import materialize
 # The most keys of a subtrie that is handed to a task.
 SUBTRIE_KEYS = 2**19
 
+# A key is a ring of this many blocks, and each of them comes first in one trie.
+TURNS = 4
+BLOCK_BITS = 64 // TURNS
+
 # The levels that Spark descends in one step.
 STRIDE = 4
 
@@ -53,16 +64,21 @@ def spanning_links(keys: DataFrame, max_distance: int, subtrie_keys: int = SUBTR
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch["left_keys"], batch["right_keys"]):
-                nodes, others = _forest(left.values.to_numpy(), right.values.to_numpy(), max_distance)
+            for turn, left, right in zip(batch["turn"].to_pylist(), batch["left_keys"], batch["right_keys"]):
+                nodes, others = _forest(left.values.to_numpy(), right.values.to_numpy(), turn, max_distance)
                 if len(nodes):
                     yield pa.record_batch({"node": nodes, "other": others})
 
     distinct = materialize(keys.select("key").distinct())
-    work = union_all(_subtrie_pairs(distinct, max_distance, subtrie_keys))
+    work = union_all(_subtrie_pairs(_all_turns(distinct), max_distance, subtrie_keys))
     return work.mapInArrow(link, "node bigint, other bigint")
 
 
+def budget_at(depth: int, max_distance: int) -> int:
+    """The bits in which two prefixes of length ``depth`` may differ: a share for each block that they reach into."""
+    return math.ceil(depth / BLOCK_BITS) * max_distance // TURNS
+
+
 def build_trie(keys: np.ndarray) -> Trie:
     """The trie of sorted distinct unsigned ``keys``, built one generation of nodes at a time."""
     starts, stops, nodes, generations = np.array([0]), np.array([len(keys)]), 1, []
@@ -77,11 +93,12 @@ def build_trie(keys: np.ndarray) -> Trie:
     return Trie(*map(np.concatenate, zip(*generations)))
 
 
-def close_pairs(trie: Trie, left: np.ndarray, right: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The positions of all close pairs of keys under the given pairs of disjoint nodes.
+def close_pairs(trie: Trie, left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The positions of close keys under the given pairs of disjoint nodes, among them all that keep to the budget.
 
     The walk is depth first over bounded runs of node pairs, so its memory does not depend on how many there are.
     """
+    budgets = np.array([budget_at(64 - open_bits, max_distance) for open_bits in range(65)])
     pending = [(left, right)]
     while pending:
         left, right = pending.pop()
@@ -91,7 +108,7 @@ def close_pairs(trie: Trie, left: np.ndarray, right: np.ndarray, budget: int) ->
             continue
         left_open, right_open = trie.open_bits.take(left), trie.open_bits.take(right)
         undecided = np.maximum(left_open, right_open)
-        within = np.bitwise_count((trie.key.take(left) ^ trie.key.take(right)) >> undecided) <= budget
+        within = np.bitwise_count((trie.key.take(left) ^ trie.key.take(right)) >> undecided) <= budgets.take(undecided)
 
         leaves = np.flatnonzero(within & (undecided == 0))
         if len(leaves):
@@ -104,16 +121,27 @@ def close_pairs(trie: Trie, left: np.ndarray, right: np.ndarray, budget: int) ->
             pending.append((np.concatenate([child, child + 1]), np.concatenate([lower, lower])))
 
 
-def _subtrie_pairs(keys: DataFrame, budget: int, capacity: int) -> Iterator[DataFrame]:
-    """For each depth of the walk, the pairs of nodes that are ready for a task, as ``left_keys`` and ``right_keys``."""
+def _all_turns(keys: DataFrame) -> DataFrame:
+    """Each ``key`` once for every ``turn``, rotated to the left by that many blocks."""
+    turned = (
+        F.shiftleft("key", bits).bitwiseOR(F.shiftrightunsigned("key", -bits % 64)) for bits in range(0, 64, BLOCK_BITS)
+    )
+    return keys.select(F.posexplode(F.array(*turned)).alias("turn", "key")).selectExpr("bigint(turn) AS turn", "key")
+
+
+def _subtrie_pairs(keys: DataFrame, max_distance: int, capacity: int) -> Iterator[DataFrame]:
+    """For each depth, the pairs of nodes that are ready for a task, as ``turn``, ``left_keys`` and ``right_keys``.
+
+    A node's number is its turn followed by its prefix. One stride above the leaves, every node is ready.
+    """
     spark = keys.sparkSession
     # The work lies in walking a pair, not in its bytes, so the pairs are dealt out over a fixed number of tasks.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # The root pair is stored, as Catalyst would turn a join on its constant key into a nested loop.
-    crowded = materialize(spark.range(1, numPartitions=1).selectExpr("id AS left", "id AS right"))
-    for depth in range(STRIDE, 65, STRIDE):
-        members = keys.select("key", F.shiftrightunsigned("key", 64 - depth).alias("node"))
-        pairs = materialize(_descend(crowded, members.groupBy("node").count(), budget, capacity))
+    crowded = spark.range(TURNS, numPartitions=1).selectExpr("id AS left", "id AS right")
+    for depth in range(STRIDE, 64, STRIDE):
+        members = keys.withColumn("node", F.shiftleft("turn", depth).bitwiseOR(F.shiftrightunsigned("key", 64 - depth)))
+        sizes = members.groupBy("node").count()
+        pairs = materialize(_descend(crowded, sizes, budget_at(depth, max_distance), max(capacity, 2**STRIDE)))
         ready, crowded = pairs.where("ready").drop("ready"), pairs.where("NOT ready").drop("ready")
 
         subtries = _under(members, ready).groupBy("node").agg(F.collect_list("key").alias("keys"))
@@ -121,7 +149,7 @@ def _subtrie_pairs(keys: DataFrame, budget: int, capacity: int) -> Iterator[Data
             ready.join(subtries.toDF("left", "left_keys"), "left")
             .repartition(tasks, "right")
             .join(subtries.toDF("right", "right_keys"), "right")
-            .select("left_keys", "right_keys")
+            .select(F.shiftrightunsigned("left", depth).alias("turn"), "left_keys", "right_keys")
         )
         if crowded.isEmpty():
             return
@@ -137,7 +165,7 @@ def _descend(pairs: DataFrame, nodes: DataFrame, budget: int, capacity: int) ->
         .join(children.toDF("right_parent", "right", "right_size"), "right_parent")
         .where("left_parent != right_parent OR left <= right")
         .where(F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= budget)
-        .select("left", "right", (F.greatest("left_size", "right_size") <= max(capacity, 1)).alias("ready"))
+        .select("left", "right", (F.greatest("left_size", "right_size") <= capacity).alias("ready"))
     )
 
 
@@ -147,23 +175,44 @@ def _under(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return join_lookup(members, nodes, "node", "left_semi")
 
 
-def _forest(left_keys: np.ndarray, right_keys: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
-    """Walk two subtries against each other, or one against itself, and link each key to the first it is tied to."""
+def _forest(left_keys: np.ndarray, right_keys: np.ndarray, turn: int, max_distance: int) -> tuple[np.ndarray, ...]:
+    """Walk two subtries against each other, or one against itself, and link each key to the first it is tied to.
+
+    The links hold the keys as they were before their ``turn``.
+    """
     keys = np.union1d(left_keys.view(np.uint64), right_keys.view(np.uint64))
     trie = build_trie(keys)
     # Two different subtries are the children of their joint root. In a single one, any two keys part at some node.
     forks = trie.first_child[:1] if len(keys) > len(left_keys) else trie.first_child[trie.open_bits > 0]
 
     labels, found, waiting = np.arange(len(keys)), [], 0
-    for pairs in close_pairs(trie, forks, forks + 1, budget):
-        found.append(pairs)
-        waiting += len(pairs[0])
+    for left, right in close_pairs(trie, forks, forks + 1, max_distance):
+        is_new = ~_found_in_earlier_turn(keys[left] ^ keys[right], turn, max_distance)
+        found.append((left[is_new], right[is_new]))
+        waiting += is_new.sum()
         if waiting > len(keys):
             labels, found, waiting = merge_labels(labels, *np.hstack(found)), [], 0
     if found:
         labels = merge_labels(labels, *np.hstack(found))
     linked = np.flatnonzero(labels != np.arange(len(keys)))
-    return keys[linked].view(np.int64), keys[labels[linked]].view(np.int64)
+    originals = _turned_back(keys, turn).view(np.int64)
+    return originals[linked], originals[labels[linked]]
+
+
+def _found_in_earlier_turn(differences: np.ndarray, turn: int, max_distance: int) -> np.ndarray:
+    """Whether close keys with these differing bits keep to the budget in a trie before that of ``turn``."""
+    found = np.zeros(len(differences), bool)
+    for turns_ago in range(1, turn + 1):
+        earlier, within = _turned_back(differences, turns_ago), True
+        for depth in range(BLOCK_BITS, 64, BLOCK_BITS):
+            within &= np.bitwise_count(earlier >> (64 - depth)) <= budget_at(depth, max_distance)
+        found |= within
+    return found
+
+
+def _turned_back(keys: np.ndarray, turns: int) -> np.ndarray:
+    bits = turns * BLOCK_BITS
+    return keys >> bits | keys << (-bits % 64)
 
 
 def _bit_length(values: np.ndarray) -> np.ndarray:
