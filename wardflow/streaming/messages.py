@@ -1,10 +1,9 @@
 """Making each message of the feed count once, however often and however late it is delivered."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.schema import MESSAGE_ID
 
@@ -13,12 +12,14 @@ def once_per_message(deliveries: DataFrame) -> DataFrame:
     """Drop the redeliveries in a stream. Only ids are kept as state; select the columns that matter beforehand.
 
     A streaming ``dropDuplicates`` has no partial step, so a storm of retries would all be shuffled to one task. Each
-    Arrow batch is therefore reduced to its distinct messages first.
+    Arrow batch is therefore reduced to its distinct messages first, for which only the ids leave the JVM.
     """
 
-    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch[MESSAGE_ID].to_numpy(), return_index=True)
-            yield batch.take(first_places)
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return deliveries.mapInArrow(distinct_in_batch, deliveries.schema).dropDuplicates([MESSAGE_ID])
+    # The answer depends on a row's neighbours, so the optimiser must not move the filter.
+    return deliveries.where(first_in_batch.asNondeterministic()(MESSAGE_ID)).dropDuplicates([MESSAGE_ID])
