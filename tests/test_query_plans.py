@@ -12,6 +12,7 @@ from wardflow.operators.outliers import Fence, flag_outliers
 from wardflow.operators.splitting import stratified_split
 from wardflow.schema import MEASURES, RECORD_SCHEMA
 from wardflow.sources import inputs
+from wardflow.streaming.messages import once_per_message
 
 
 @pytest.fixture
@@ -63,6 +64,13 @@ def test_a_line_is_split_once_however_many_conditions_use_its_fields(spark, smal
     assert text.count("regexp_extract_all") == 1 and "Exchange" not in text
 
 
+def test_redeliveries_are_thinned_before_the_shuffle_by_their_ids_alone(spark, small_data, plan):
+    text = plan(once_per_message(inputs.encounter_feed(spark, small_data)))
+    steps = operators(text)
+    assert "Exchange" in steps[steps.index("ArrowEvalPython") :] and "MapInArrow" not in steps
+    assert re.search(r"Arguments: \[first_in_batch\(message_id#\w+\)", text)
+
+
 def test_assigning_the_split_needs_no_shuffle(spark, plan):
     assert "Exchange" not in plan(stratified_split(spark.range(100).selectExpr("id AS row_id", "id % 2 AS label")))
 
