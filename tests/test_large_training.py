@@ -1,9 +1,11 @@
 """Training on tables too large to shuffle and store as vectors, forced on small ones by lowering the limits."""
 
+import numpy as np
 import pytest
 
-from wardflow.models import explain, learners
-from wardflow.models.learners import fit_tree
+from tests.learning import logistic_optimum, sigmoid
+from wardflow.models import explain, learners, newton
+from wardflow.models.learners import fit_logistic, fit_tree
 from wardflow.models.risk_model import RiskModel, labelled
 
 
@@ -47,3 +49,17 @@ def test_tree_rules_are_grown_and_counted_without_vectors(rows, stored, monkeypa
     assert {rule.node_id: rule.row_count for rule in found} == {number: node.rows for number, node in nodes.items()}
     monkeypatch.setattr(explain, "MAX_INLINE_NODES", 0)
     assert found == sorted(explain.tree_rules(model, rows).collect())
+
+
+def test_a_stored_regression_is_the_exact_optimum_after_a_few_passes(rows, stored, monkeypatch, warehouse):
+    passes, sum_pass = [], newton._sum_pass
+    monkeypatch.setattr(newton, "_sum_pass", lambda *arguments: passes.append(1) or sum_pass(*arguments))
+    monkeypatch.setattr(newton, "_PIECE_CELLS", 1000)
+    RiskModel.fit(rows, fit_logistic).publish(warehouse, "logistic")
+    assert stored == [("block", 3)] and 0 < len(passes) < 8
+
+    model = RiskModel.published(warehouse, "logistic")
+    _, labels, vectors = zip(*sorted(model.encoder.vectors(rows, ["row_id", "label"]).collect()))
+    x = np.array([[*vector.toArray(), 1] for vector in vectors])
+    scores = [score for _, score in sorted(model.score(rows, ["row_id"]).collect())]
+    np.testing.assert_allclose(scores, sigmoid(x @ logistic_optimum(x, np.array(labels))), atol=1e-6)
