@@ -11,7 +11,7 @@ from wardflow.operators.encounters import model_ready, stage
 from wardflow.operators.outliers import Fence, flag_outliers
 from wardflow.operators.splitting import stratified_split
 from wardflow.schema import MEASURES, RECORD_SCHEMA
-from wardflow.sources import inputs
+from wardflow.sources import csv, inputs
 from wardflow.streaming.messages import once_per_message
 
 
@@ -64,6 +64,13 @@ def test_a_line_is_split_once_however_many_conditions_use_its_fields(spark, smal
     assert text.count("regexp_extract_all") == 1 and "Exchange" not in text
 
 
+def test_records_that_span_lines_are_joined_once_and_not_in_every_pass(spark, tmp_path, plan):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n2,"one"\n')
+    records = csv.read_records(spark, str(tmp_path)).select("record_no", "line_text")
+    assert "collect_list" not in plan(records)
+    assert sorted(records.collect()) == [(1, "id,note"), (2, '1,"two\nlines"'), (3, '2,"one"')]
+
+
 def test_redeliveries_are_thinned_before_the_shuffle_by_their_ids_alone(spark, small_data, plan):
     text = plan(once_per_message(inputs.encounter_feed(spark, small_data)))
     steps = operators(text)

@@ -8,7 +8,7 @@ from wardflow.operators import cleaning, landing
 from wardflow.operators.frames import union_all
 from wardflow.operators.joins import join_lookup
 from wardflow.schema import FIELDS, INPUT_SCHEMAS, LINE_ORIGIN, MEASURES, RECORD_SCHEMA, ROW_ID
-from wardflow.session import spread
+from wardflow.session import materialize, spread
 from wardflow.sources import csv, inputs
 from wardflow.sources.warehouse import MONITORING, QUARANTINE, RAW, Warehouse
 
@@ -62,18 +62,22 @@ def landing_area_load(spark: SparkSession, data_dir: str, output_dir: str | None
     path = csv.path_below(spark, root)
     records = csv.read_records(spark, root)
     codec = F.try_element_at(constant(CODECS, "map<string, string>"), F.lower(F.regexp_extract(path, r"\.(\w+)\z", 1)))
-    rows = csv.typed_records(records, INPUT_SCHEMAS["encounters"]).select(
-        ROW_ID,
+    counted = records.groupBy("file_path", "file_size").agg(F.count_if(F.col("record_no") > 1).alias("records"))
+    counted = materialize(counted)
+
+    # Taking a path apart is costly, so it is done once per file and not once per record.
+    places = counted.select(
+        "file_path",
         F.regexp_replace(path, r"/?[^/]*\z", "").alias("folder"),
         F.coalesce(codec, F.lit("none")).alias("compression"),
-        *FIELDS,
     )
-    stored = warehouse.replace_table(rows, RAW, RAW_TABLE)
+    rows = csv.typed_records(join_lookup(records, places, "file_path"), INPUT_SCHEMAS["encounters"])
+    stored = warehouse.replace_table(rows.select(ROW_ID, "folder", "compression", *FIELDS), RAW, RAW_TABLE)
 
     # An empty file gives no line, so only the listing knows of it.
     listing = spark.createDataFrame([(file,) for file in csv.scan_files(spark, root).inputFiles()], "file_path string")
-    files = union_all([records.select("file_path", "file_size", "record_no"), listing]).groupBy(path.alias("path"))
-    sizes = files.agg(F.max("file_size").alias("stored_bytes"), F.count_if(F.col("record_no") > 1).alias("records"))
+    files = union_all([counted, listing]).groupBy(path.alias("path"))
+    sizes = files.agg(F.max("file_size").alias("stored_bytes"), F.sum("records").alias("records"))
     listed = warehouse.replace_table(sizes.fillna(0), MONITORING, "loaded_files")
     totals = listed.selectExpr("count(*) AS files", "sum(stored_bytes) AS stored_bytes", "sum(records) AS records")
     warehouse.report("landing_area_load", **totals.first().asDict())
