@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.cli import jobs
 from wardflow.operators import joins, landing, ranking
-from wardflow.operators.encounters import model_ready, stage
+from wardflow.operators.encounters import clean_for_models, model_ready, stage
 from wardflow.operators.outliers import Fence, flag_outliers
 from wardflow.operators.splitting import stratified_split
 from wardflow.schema import MEASURES, RECORD_SCHEMA
@@ -58,6 +58,12 @@ def test_deduplication_prunes_columns_and_thins_keys_before_its_only_shuffle(spa
     assert "ReadSchema: struct<row_id:bigint,encounter_id:bigint,readmitted:string>" in text
 
 
+def test_cleaning_all_fields_generates_no_method_too_long_to_compile(spark, small_data, capsys):
+    clean_for_models(inputs.encounter_feed(spark, small_data)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_a_line_is_split_once_however_many_conditions_use_its_fields(spark, small_data, plan):
     checked = landing.check_lines(inputs.landing_lines(spark, small_data), RECORD_SCHEMA)
     text = plan(landing.good_records(checked, RECORD_SCHEMA).where("race = 'A' AND time_in_hospital > 1"))
