@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from tests.learning import logistic_optimum, sigmoid
-from wardflow.models import explain, learners, newton
+from tests.learning import design_matrix, logistic_optimum, model_ready_frame, sigmoid
+from wardflow.models import explain, learners, newton, risk_model
 from wardflow.models.learners import fit_logistic, fit_tree
 from wardflow.models.risk_model import RiskModel, labelled
+from wardflow.plans.training import baseline_models
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,14 @@ def test_a_stored_regression_is_the_exact_optimum_after_a_few_passes(rows, store
     x = np.array([[*vector.toArray(), 1] for vector in vectors])
     scores = [score for _, score in sorted(model.score(rows, ["row_id"]).collect())]
     np.testing.assert_allclose(scores, sigmoid(x @ logistic_optimum(x, np.array(labels))), atol=1e-6)
+
+
+def test_the_baselines_score_every_row_and_store_only_blocks(spark, small_data, stored, monkeypatch):
+    monkeypatch.setattr(risk_model, "materialize", learners.materialize)
+    scored = baseline_models(spark, small_data).where("model_name = 'logistic'").toPandas().set_index("row_id")
+    assert [column for column, _ in stored] == ["block"]
+
+    encounters = model_ready_frame(small_data).join(scored)
+    train = encounters[encounters.split == "train"]
+    optimum = logistic_optimum(design_matrix(train, train).to_numpy(), train.readmit_30d.to_numpy())
+    np.testing.assert_allclose(encounters.score, sigmoid(design_matrix(encounters, train) @ optimum), atol=1e-5)
