@@ -5,8 +5,9 @@ import pytest
 
 from tests.learning import design_matrix, logistic_optimum, model_ready_frame, sigmoid
 from wardflow.models import explain, learners, newton, risk_model
-from wardflow.models.learners import fit_logistic, fit_tree
-from wardflow.models.risk_model import RiskModel, labelled
+from wardflow.models.encoders import FeatureEncoder
+from wardflow.models.learners import fit_forest, fit_logistic, fit_tree
+from wardflow.models.risk_model import RiskModel, labelled, training_set
 from wardflow.plans.training import baseline_models
 
 
@@ -75,3 +76,11 @@ def test_the_baselines_score_every_row_and_store_only_blocks(spark, small_data,
     train = encounters[encounters.split == "train"]
     optimum = logistic_optimum(design_matrix(train, train).to_numpy(), train.readmit_30d.to_numpy())
     np.testing.assert_allclose(encounters.score, sigmoid(design_matrix(encounters, train) @ optimum), atol=1e-5)
+
+
+def test_a_forest_stores_only_the_rows_that_it_is_fitted_on(rows, stored):
+    training = training_set(FeatureEncoder.fit(rows, one_hot=True), rows)
+    forest = fit_forest(training, trees=2, max_depth=3, max_train_rows=500)
+    assert len(stored) == 1 and stored[0][1] <= 500
+    of_arranged = fit_forest(training.arranged(), trees=2, max_depth=3, max_train_rows=500)
+    assert forest.stages[0].featureImportances == of_arranged.stages[0].featureImportances
