@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, statement_of
 from wardflow.cli import jobs
 from wardflow.operators import dedup
-from wardflow.operators.dedup import drop_repeats, keep_first
+from wardflow.operators.dedup import drop_repeats, keep_first, overlay
 from wardflow.sources import inputs
 
 
@@ -34,6 +34,26 @@ def test_null_keys_exact_copies_and_shared_marks_give_the_first_row_of_each_key(
     assert sorted_rows[0] > 28 if words == 1 else sorted_rows == [28]
 
 
+@pytest.mark.parametrize("words", [1, dedup.BITMAP_WORDS])
+def test_changes_are_joined_only_to_the_rows_that_they_may_replace(spark, monkeypatch, words):
+    base = spark.range(1000).selectExpr("nullif(id, 0) AS k", "'old' AS v")
+    first = spark.createDataFrame([(None, "a"), (5, "a"), (2000, "a")], base.schema)
+    second = spark.createDataFrame([(5, "b"), (6, "b")], base.schema)
+    joined, join = [], type(base).join
+
+    def count_and_join(df, other, on, how):
+        if how == "left_anti":
+            joined.append(df.count())
+        return join(df, other, on, how)
+
+    monkeypatch.setattr(dedup, "MAX_SORTED_ROWS", 0)
+    monkeypatch.setattr(dedup, "BITMAP_WORDS", words)
+    monkeypatch.setattr(type(base), "join", count_and_join)
+    found = overlay(base, [first, second], "k").collect()
+    assert len(found) == 1001 and dict(found) == dict(base.collect()) | {None: "a", 5: "b", 6: "b", 2000: "a"}
+    assert 3 < joined[0] < 200 if words == 1 else joined == [3]
+
+
 @pytest.mark.parametrize(
     "name",
     [
