@@ -1,5 +1,7 @@
 """Vectors that are put together in batches, against the encoder's plain expressions."""
 
+import re
+
 import pytest
 
 from wardflow.models.encoders import FeatureEncoder
@@ -17,3 +19,14 @@ def test_vectors_hold_the_sparse_entries_without_a_detour_through_text(spark, mo
     assert sorted(found) == sorted(encoder.sparse(rows, ["row_id"]).collect())
     vectors.explain()
     assert "json" not in capsys.readouterr().out.lower()
+
+
+@pytest.mark.parametrize("columns", [["a", "b"], ["c", "d"], ["a", "b", "c", "d"]])
+def test_predictors_of_either_kind_reach_python_in_lists(spark, capsys, columns):
+    records = [(1, 5, None, "x", "p"), (2, 6, 8, "y", None)]
+    rows = spark.createDataFrame(records, "row_id long, a long, b long, c string, d string").select("row_id", *columns)
+    vectors = FeatureEncoder.fit(rows, one_hot=False).vectors(rows, ["row_id"])
+    expected = {"a": (5, 6), "b": (8, 8), "c": (0, 1), "d": (0, 0)}
+    assert list(zip(*(vector.toArray() for _, vector in sorted(vectors.collect())))) == [*map(expected.get, columns)]
+    vectors.explain()
+    assert re.search(r"assemble\((array\(|\[\])", capsys.readouterr().out)
