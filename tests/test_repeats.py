@@ -34,6 +34,21 @@ def test_null_keys_exact_copies_and_shared_marks_give_the_first_row_of_each_key(
     assert sorted_rows[0] > 28 if words == 1 else sorted_rows == [28]
 
 
+@pytest.mark.parametrize("key", ["id % 2000", "if(id % 4 = 0, id, NULL)"])
+def test_no_task_sorts_a_whole_split_when_most_keys_repeat(spark, monkeypatch, key):
+    rows, task_sizes = spark.range(4000, numPartitions=1).selectExpr("id", f"{key} AS k", "map(id, 1) AS notes"), []
+
+    def measure_and_keep_first(df, keys, order_by):
+        task_sizes.extend(df.rdd.glom().map(len).collect())
+        return keep_first(df, keys, order_by)
+
+    monkeypatch.setattr(dedup, "MAX_SORTED_ROWS", 0)
+    monkeypatch.setattr(dedup, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(dedup, "keep_first", measure_and_keep_first)
+    assert sorted(drop_repeats(rows, ["k"], ["id"]).collect()) == sorted(keep_first(rows, ["k"], ["id"]).collect())
+    assert sum(task_sizes) >= 3000 and max(task_sizes) < 600
+
+
 @pytest.mark.parametrize("words", [1, dedup.BITMAP_WORDS])
 def test_changes_are_joined_only_to_the_rows_that_they_may_replace(spark, monkeypatch, words):
     base = spark.range(1000).selectExpr("nullif(id, 0) AS k", "'old' AS v")
