@@ -18,6 +18,7 @@ from wardflow.errors import DataQualityError
 from wardflow.operators.cleaning import normalize_column_names
 from wardflow.plans import cleaning, cleaning_sql, layers, layers_sql, loading, profiling
 from wardflow.schema import FIELDS, INTEGER_PREDICTORS
+from wardflow.session import scratch_table
 from wardflow.sources import inputs
 from wardflow.sources.csv import read_csv_inferred, read_csv_text, read_csv_typed, read_export, read_lines, write_csv
 
@@ -89,6 +90,30 @@ def test_every_landed_file_is_listed_whatever_its_name(spark, tmp_path):
     assert len({row.batch_id for row in listed}) == 3 and {row.data_lines for row in listed} == {1}
 
 
+def test_compressed_files_are_shared_out_among_tasks_beside_a_large_plain_file(spark, tmp_path, monkeypatch):
+    names = [f"{number}.csv.{ending}" for ending in ("bz2", "gz") for number in range(4)]
+    land(tmp_path, {**dict.fromkeys(names, "a,b\n" + "1,2\n" * 500), "plain.csv": "a,b\n" + "3,4\n" * 5000})
+    tasks = {}
+
+    def note_tasks_and_store(lines):
+        placed = lines.select(F.substring_index("split.file_path", ".", -1).alias("ending"), F.spark_partition_id())
+        for ending, task in placed.distinct().collect():
+            tasks.setdefault(ending, set()).add(task)
+        return scratch_table(lines)
+
+    monkeypatch.setattr("wardflow.sources.records.scratch_table", note_tasks_and_store)
+    settings = {"spark.sql.files.openCostInBytes": 1, "spark.sql.files.minPartitionNum": 4}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        counts = read_csv_text(spark, str(tmp_path / "landing")).groupBy("a", "b").count().collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted(counts) == [("1", "2", 4000), ("3", "4", 5000)]
+    assert tasks["bz2"] == {0, 1, 2, 3} and tasks["gz"] == {4, 5, 6, 7}
+
+
 def test_a_landing_area_loads_whole_or_not_at_all(spark, tmp_path, warehouse):
     record = "7," + tables.line(race='"two\r\nlines"')
     land(tmp_path, {"a b/c+d.gz": f"header\n{record}\n", "bare": "header\n", "x/empty.csv": ""})

@@ -77,6 +77,13 @@ def test_records_that_span_lines_are_joined_once_and_not_in_every_pass(spark, tm
     assert sorted(records.collect()) == [(1, "id,note"), (2, '1,"two\nlines"'), (3, '2,"one"')]
 
 
+def test_counting_records_does_not_read_their_text(spark, tmp_path, capsys):
+    (tmp_path / "notes.csv").write_text("id,note\n1,one\n")
+    csv.read_records(spark, str(tmp_path)).groupBy("file_path").agg({"record_no": "max"}).explain("formatted")
+    (columns,) = re.findall("ReadSchema: (.*)", capsys.readouterr().out)
+    assert "records_begun" in columns and "line:" not in columns
+
+
 def test_redeliveries_are_thinned_before_the_shuffle_by_their_ids_alone(spark, small_data, plan):
     text = plan(once_per_message(inputs.encounter_feed(spark, small_data)))
     steps = operators(text)

@@ -10,13 +10,11 @@ from wardflow.operators.joins import join_lookup
 from wardflow.schema import FIELDS, INPUT_SCHEMAS, LINE_ORIGIN, MEASURES, RECORD_SCHEMA, ROW_ID
 from wardflow.session import materialize, spread
 from wardflow.sources import csv, inputs
+from wardflow.sources.records import CODECS
 from wardflow.sources.warehouse import MONITORING, QUARANTINE, RAW, Warehouse
 
 RAW_TABLE = "raw"
 
-# The name endings that Spark decompresses, and their codecs.
-CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy", "zst": "zstd"}
-
 
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files with their lines and bytes, to compare with what the senders say they delivered."""
